@@ -12,11 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid import schemas
 from beatgrid.operators import clean as clean_ops
 from beatgrid.operators import crime_marts, effectiveness, merge, quality, search_marts
 from beatgrid.operators import requests as request_ops
+from beatgrid.plans import bronze as bronze_plan
+from beatgrid.plans import gold as gold_plan
+from beatgrid.operators import model as model_ops
+from beatgrid.plans import ingest as ingest_plan
+from beatgrid.plans import quarantine as quarantine_plan
+from beatgrid.plans import silver as silver_plan
+from beatgrid.sources import raw as raw_source
 from beatgrid.sources import responses as response_ops
-from beatgrid.sources.tables import read_table
+from beatgrid.sources.tables import new_work_dir, read_table
 
 DEFAULT_LOOKUP_ID = 100000000000
 
@@ -223,3 +231,128 @@ def parse_force_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_category_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parse(spark, tables_dir, "Crime_Categories")
+
+
+# Jobs that store tables -------------------------------------------------------------------
+# Each run writes under a fresh folder in the shared spark.checkpoint.dir.
+
+def _refresh(spark: SparkSession, tables_dir: str, table: str, data_type: str, job: str) -> DataFrame:
+    root = new_work_dir(spark, job)
+    landed = read_table(spark, tables_dir, table)
+    return silver_plan.refresh_silver(spark, landed, data_type, f"{root}/bronze", f"{root}/silver")
+
+
+def refresh_silver_crimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _refresh(spark, tables_dir, "crime_records", schemas.CRIMES, "refresh_silver_crimes")
+
+
+def refresh_silver_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _refresh(spark, tables_dir, "stop_searches", schemas.STOPS, "refresh_silver_stops")
+
+
+def refresh_silver_forces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _refresh(spark, tables_dir, "force_profiles", schemas.FORCES, "refresh_silver_forces")
+
+
+def refresh_silver_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _refresh(spark, tables_dir, "crime_categories", schemas.CATEGORIES, "refresh_silver_categories")
+
+
+def _bronze(spark: SparkSession, tables_dir: str, table: str, collapse: bool, job: str) -> DataFrame:
+    path = f"{new_work_dir(spark, job)}/bronze"
+    landed = read_table(spark, tables_dir, table)
+    bronze_plan.load_bronze(spark, landed, path, collapse_repeats=collapse)
+    return bronze_plan.read_bronze(spark, path, landed.columns)
+
+
+def bronze_load_crimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bronze(spark, tables_dir, "crime_records", True, "bronze_load_crimes")
+
+
+def bronze_load_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bronze(spark, tables_dir, "stop_searches", False, "bronze_load_stops")
+
+
+def incremental_silver_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "incremental_silver_replay")
+    return silver_plan.replay_batches(
+        spark, landed_crimes(spark, tables_dir), schemas.CRIMES, f"{root}/bronze", f"{root}/silver"
+    )
+
+
+def _stored_silver(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    crimes = silver_plan.refresh_silver(
+        spark, landed_crimes(spark, tables_dir), schemas.CRIMES,
+        f"{root}/bronze/crimes", f"{root}/silver/crimes")
+    stops = silver_plan.refresh_silver(
+        spark, landed_stops(spark, tables_dir), schemas.STOPS,
+        f"{root}/bronze/stops", f"{root}/silver/stops")
+    return crimes, stops
+
+
+def build_crime_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "build_crime_marts")
+    crimes = silver_plan.refresh_silver(
+        spark, landed_crimes(spark, tables_dir), schemas.CRIMES,
+        f"{root}/bronze/crimes", f"{root}/silver/crimes")
+    paths = gold_plan.build_crime_marts(spark, crimes, f"{root}/gold")
+    return gold_plan.crime_marts_summary(spark, paths)
+
+
+def build_search_outcome_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "build_search_outcome_mart")
+    stops = silver_plan.refresh_silver(
+        spark, landed_stops(spark, tables_dir), schemas.STOPS,
+        f"{root}/bronze/stops", f"{root}/silver/stops")
+    return gold_plan.build_search_outcome_mart(
+        spark, stops, f"{root}/gold/search_outcome_analysis", f"{root}/staging/search_outcome_analysis")
+
+
+def build_search_effectiveness_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "build_search_effectiveness_mart")
+    crimes, stops = _stored_silver(spark, tables_dir, root)
+    return gold_plan.build_search_effectiveness_mart(
+        spark, stops, crimes, f"{root}/gold/search_effectiveness")
+
+
+def build_gold_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "build_gold_all")
+    crimes, stops = _stored_silver(spark, tables_dir, root)
+    return gold_plan.build_gold_all(spark, crimes, stops, f"{root}/gold", f"{root}/staging")
+
+
+def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill into a fresh raw folder, starting from a copy of the given fetch log."""
+    root = new_work_dir(spark, "ingest_backfill")
+    log_path = f"{root}/fetch_log"
+    read_table(spark, tables_dir, "fetch_log").write.parquet(log_path)
+    return ingest_plan.ingest_backfill(
+        spark, plan_requests(spark, tables_dir), read_table(spark, tables_dir, "api_responses"),
+        f"{root}/raw", log_path, f"{root}/staging/batches")
+
+
+def read_raw_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the pending crime responses, then read the raw crime batches by inference."""
+    root = new_work_dir(spark, "read_raw_inferred")
+    ingest_plan.ingest_backfill(
+        spark, plan_requests(spark, tables_dir), read_table(spark, tables_dir, "api_responses"),
+        f"{root}/raw", f"{root}/fetch_log", f"{root}/staging/batches")
+    return raw_source.read_raw_inferred(spark, ingest_plan.raw_dataset_path(f"{root}/raw", schemas.CRIMES))
+
+
+def crime_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine problem crimes into a fresh table; return the stored problems."""
+    path = f"{new_work_dir(spark, 'crime_quality_report')}/quarantine"
+    stored, _passed = quarantine_plan.quarantine_crimes(spark, landed_crimes(spark, tables_dir), path)
+    return stored
+
+
+def stop_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine problem stops into a fresh table; return the stored problems."""
+    path = f"{new_work_dir(spark, 'stop_quality_report')}/quarantine"
+    stored, _passed = quarantine_plan.quarantine_stops(spark, landed_stops(spark, tables_dir), path)
+    return stored
+
+
+def arrest_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_ops.arrest_likelihood_report(silver_stops(spark, tables_dir))

@@ -28,7 +28,7 @@ def null_blank_profile(df: DataFrame) -> DataFrame:
 def _problems(rows: DataFrame, checks: list[tuple[str, object]], keep: list) -> DataFrame:
     """One row per (input row, failed check); rows passing every check give nothing."""
     flagged = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
+        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]),
         lambda p: p.isNotNull(),
     )
     return rows.select(*keep, F.explode(flagged).alias("problem"))
@@ -41,19 +41,51 @@ def _coordinates_invalid() -> object:
     )
 
 
-def crime_problems(landed: DataFrame) -> DataFrame:
-    """Format problems of landed crimes, one row per (record, problem).
-
-    Checks: ``id_missing``, ``month_invalid``, ``location_missing``,
-    ``coordinates_invalid`` and ``category_missing``.
-    """
-    checks = [
+def crime_checks() -> list[tuple[str, object]]:
+    """Named format checks of a landed crime; each is true when the row fails it."""
+    return [
         ("id_missing", F.col("id").isNull()),
         ("month_invalid", month_year("month").isNull()),
         ("location_missing", F.col("location").isNull()),
         ("coordinates_invalid", _coordinates_invalid()),
         ("category_missing", is_blank("category")),
     ]
+
+
+def stop_checks() -> list[tuple[str, object]]:
+    """Named checks of a landed stop; each is true when the row fails it."""
+    return [
+        ("datetime_invalid", leading_date("datetime").isNull()),
+        ("location_missing", F.col("location").isNull()),
+        ("coordinates_invalid", _coordinates_invalid()),
+        ("outcome_missing", F.col("outcome").isNull()),
+    ]
+
+
+def _passes(checks: list[tuple[str, object]]):
+    failed = F.lit(False)
+    for _, cond in checks:
+        failed = failed | F.coalesce(cond, F.lit(False))
+    return ~failed
+
+
+def crimes_without_problems(landed: DataFrame) -> DataFrame:
+    """Landed crimes passing every check, unchanged."""
+    return landed.where(_passes(crime_checks()))
+
+
+def stops_without_problems(landed: DataFrame) -> DataFrame:
+    """Landed stops passing every check, unchanged."""
+    return landed.where(_passes(stop_checks()))
+
+
+def crime_problems(landed: DataFrame) -> DataFrame:
+    """Format problems of landed crimes, one row per (record, problem).
+
+    Checks: ``id_missing``, ``month_invalid``, ``location_missing``,
+    ``coordinates_invalid`` and ``category_missing``.
+    """
+    checks = crime_checks()
     keep = [
         "id", "ingestion_time", "month",
         F.col("location.latitude").alias("latitude"),
@@ -70,12 +102,7 @@ def stop_problems(landed: DataFrame) -> DataFrame:
     Checks: ``datetime_invalid``, ``location_missing``,
     ``coordinates_invalid`` and ``outcome_missing``.
     """
-    checks = [
-        ("datetime_invalid", leading_date("datetime").isNull()),
-        ("location_missing", F.col("location").isNull()),
-        ("coordinates_invalid", _coordinates_invalid()),
-        ("outcome_missing", F.col("outcome").isNull()),
-    ]
+    checks = stop_checks()
     keep = [
         "ingestion_time", "datetime",
         F.col("location.latitude").alias("latitude"),
