@@ -1,11 +1,16 @@
 """Bronze: landed batches appended once each, under the declared schema.
 
-A batch is every landed row sharing one ``ingestion_time``. Bronze is laid
-out with one partition per batch, and loading uses dynamic partition
-overwrite, so replaying a batch replaces its own partition instead of
-adding rows: a rerun, or a restart after a failed load, leaves each batch
-exactly once. Batches already in bronze are skipped by a left anti join on
-the batch id, which reads only the partition column of bronze.
+A batch is every landed row sharing one ``ingestion_time``; its id is that
+time in UTC microseconds, kept in a ``batch_id`` column. Bronze is laid out
+by landing month (``landed_month``), so the number of folders grows with
+calendar time, not with the number of fetches: one fetch per area, month and
+dataset would otherwise give a folder (and small files) per batch.
+
+Loading appends only the batches bronze does not hold yet: a left anti
+join against the stored ``batch_id`` column (a one-column scan). Spark's
+commit protocol publishes an append only when the whole job succeeds, so a
+failed load adds nothing and its rerun appends the missing batches; a
+rerun after success appends nothing.
 """
 
 from __future__ import annotations
@@ -13,18 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.sources.tables import overwrite_partitioned, path_exists
+from beatgrid.functions.columns import utc_date
+from beatgrid.sources.tables import path_exists
 
 BATCH_COLUMN = "batch_id"
+MONTH_COLUMN = "landed_month"
 
 
 def batch_id(ts_col: str = "ingestion_time"):
-    """A batch's id: its landing time in UTC microseconds, as a partition value."""
+    """A batch's id: its landing time in UTC microseconds."""
     return F.unix_micros(F.col(ts_col))
 
 
+def landed_month(ts_col: str = "ingestion_time"):
+    """UTC ``yyyy-MM`` of the landing, the bronze folder layout."""
+    return F.date_format(utc_date(ts_col), "yyyy-MM")
+
+
 def loaded_batches(spark: SparkSession, bronze_path: str) -> DataFrame | None:
-    """Batch ids already in bronze (a partition-column-only scan)."""
+    """Batch ids already in bronze."""
     if not path_exists(spark, bronze_path):
         return None
     return spark.read.parquet(bronze_path).select(BATCH_COLUMN).distinct()
@@ -37,17 +49,23 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
     ``collapse_repeats`` removes rows repeated with every column equal within
     a batch: for crimes such a repeat is one batch landed twice. Stops keep
     repeats, since identical stop rows can be different people searched
-    together.
+    together. The ``rebalance`` hint clusters rows by landing month before
+    the write, and adaptive execution splits a month that exceeds the
+    advisory partition size over several writers and merges small ones: a
+    month gets files of a sensible size, instead of every task writing a
+    small file into every month, and a month or batch holding a large share
+    of all rows is still written in parallel.
     """
-    rows = landed.withColumn(BATCH_COLUMN, batch_id())
+    rows = landed.withColumns({BATCH_COLUMN: batch_id(), MONTH_COLUMN: landed_month()})
     done = loaded_batches(spark, bronze_path)
     if done is not None:
         rows = rows.join(done, BATCH_COLUMN, "left_anti")
     if collapse_repeats:
         rows = rows.distinct()
-    overwrite_partitioned(rows, bronze_path, [BATCH_COLUMN], dynamic=True)
+    (rows.hint("rebalance", MONTH_COLUMN)
+        .write.mode("append").partitionBy(MONTH_COLUMN).parquet(bronze_path))
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:
-    """Bronze rows with the landed columns, the batch partition column dropped."""
+    """Bronze rows with the landed columns (layout and batch columns dropped)."""
     return spark.read.parquet(bronze_path).select(*columns)

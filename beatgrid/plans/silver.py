@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from beatgrid import schemas
 from beatgrid.operators.merge import dataset
-from beatgrid.plans.bronze import BATCH_COLUMN, batch_id, load_bronze
+from beatgrid.plans.bronze import BATCH_COLUMN, MONTH_COLUMN, batch_id, load_bronze
 from beatgrid.sources.tables import (
     committed_versions,
     path_exists,
@@ -57,7 +57,7 @@ def merge_bronze_into_silver(spark: SparkSession, data_type: str, bronze_path: s
     """
     spec = dataset(data_type)
     bronze = spark.read.parquet(bronze_path)
-    landed_columns = [c for c in bronze.columns if c != BATCH_COLUMN]
+    landed_columns = [c for c in bronze.columns if c not in (BATCH_COLUMN, MONTH_COLUMN)]
     versions = committed_versions(spark, silver_root)
     previous = versions[-1] if versions else None
     batch_ids = bronze.select(BATCH_COLUMN).distinct()

@@ -106,10 +106,13 @@ def overwrite_partitioned(df: DataFrame, path: str, by: list[str], dynamic: bool
 
     Static (the default) replaces the whole table and its schema. Dynamic
     replaces only the partitions that ``df`` holds rows for and leaves the
-    others as stored.
+    others as stored. The ``rebalance`` hint clusters rows by the layout
+    columns and lets adaptive execution split oversized and merge small
+    partitions, so each folder gets a few well-sized files rather than one
+    small file per task.
     """
     mode = "dynamic" if dynamic else "static"
-    (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", mode)
        .partitionBy(*by).parquet(path))
 
 
