@@ -127,3 +127,20 @@ def test_silver_sql_on_odd_tables(spark):
 
     got = merge.silver_categories(read_table(spark, tables_dir(ODD), "crime_categories"))
     assert_same_rows(got, ODD, SILVER_CATEGORIES_SQL)
+
+
+def test_incremental_trend_clears_a_month_left_empty(spark, scratch):
+    from tests.fixtures import T0, T1, crime
+
+    # Made-up crimes: p9 is the only crime of 2024-03 and is re-landed under 2024-04.
+    first = [crime(9, "p9", "drugs", "2024-03", "51.5", "-0.1", "High St", None, ts=T0),
+             crime(8, "p8", "drugs", "2024-04", "51.5", "-0.1", "High St", None, ts=T0)]
+    second = [crime(9, "p9", "drugs", "2024-04", "51.5", "-0.1", "High St", None, ts=T1)]
+    schema = schemas.landed(schemas.CRIME)
+    early, late = spark.createDataFrame(first, schema), spark.createDataFrame(second, schema)
+    before = silver.refresh_silver(spark, early, schemas.CRIMES, f"{scratch}/bronze", f"{scratch}/silver")
+    trend_path = f"{scratch}/trend"
+    gold.overwrite_partitioned(crime_marts.crime_trend(before), trend_path, ["year", "month_num"])
+    after = silver.refresh_silver(spark, late, schemas.CRIMES, f"{scratch}/bronze", f"{scratch}/silver")
+    got = incremental.refresh_trend_partitions(spark, trend_path, before, after, clean.clean_crimes(late))
+    assert sorted(tuple(r) for r in got.collect()) == [(2024, 4, "drugs", 2)]
