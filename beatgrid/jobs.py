@@ -356,3 +356,19 @@ def stop_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrest_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_ops.arrest_likelihood_report(silver_stops(spark, tables_dir))
+
+
+def silver_crimes_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End to end from the API: land pending crime responses as raw JSON,
+    load the raw batches into bronze under the declared schema, and refresh
+    silver crimes from them."""
+    root = new_work_dir(spark, "silver_crimes_from_responses")
+    log_path = f"{root}/fetch_log"
+    read_table(spark, tables_dir, "fetch_log").write.parquet(log_path)
+    ingest_plan.ingest_backfill(
+        spark, plan_requests(spark, tables_dir), read_table(spark, tables_dir, "api_responses"),
+        f"{root}/raw", log_path, f"{root}/staging/batches")
+    landed = bronze_plan.landed_from_raw(
+        spark, ingest_plan.raw_dataset_path(f"{root}/raw", schemas.CRIMES),
+        ingest_plan.read_fetch_log(spark, log_path), schemas.CRIMES)
+    return silver_plan.refresh_silver(spark, landed, schemas.CRIMES, f"{root}/bronze", f"{root}/silver")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.functions.columns import utc_date
+from beatgrid.sources.raw import read_raw
 from beatgrid.sources.tables import path_exists
 
 BATCH_COLUMN = "batch_id"
@@ -69,3 +70,20 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
 def read_bronze(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:
     """Bronze rows with the landed columns (layout and batch columns dropped)."""
     return spark.read.parquet(bronze_path).select(*columns)
+
+
+def landed_from_raw(spark: SparkSession, raw_dataset_path: str, log: DataFrame,
+                    data_type: str) -> DataFrame:
+    """Records of the raw JSON batches of one dataset, stamped with their landing time.
+
+    Raw batches sit in ``file_name=...`` folders and are read with the
+    dataset's declared schema. Each record's ``ingestion_time`` is the
+    ``timestamp_fetched`` of the log row naming its batch; the log has one
+    row per landed batch, so the join never repeats a record, and batches
+    not in the log (landed but not yet logged) are left for the next load.
+    """
+    records = read_raw(spark, raw_dataset_path, data_type)
+    stamps = log.where(F.col("file_name").isNotNull()).select(
+        "file_name", F.col("timestamp_fetched").alias("ingestion_time"))
+    fields = [f.name for f in records.schema.fields if f.name != "file_name"]
+    return records.join(stamps, "file_name", "inner").select(*fields, "ingestion_time")

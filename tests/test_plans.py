@@ -144,3 +144,25 @@ def test_incremental_trend_clears_a_month_left_empty(spark, scratch):
     after = silver.refresh_silver(spark, late, schemas.CRIMES, f"{scratch}/bronze", f"{scratch}/silver")
     got = incremental.refresh_trend_partitions(spark, trend_path, before, after, clean.clean_crimes(late))
     assert sorted(tuple(r) for r in got.collect()) == [(2024, 4, "drugs", 2)]
+
+
+def test_raw_batches_reach_silver_like_parsed_responses(spark, scratch):
+    from beatgrid.sources import responses as resp
+
+    d = tables_dir(ODD)
+    plan = request_ops.plan_requests(read_table(spark, d, "areas"))
+    responses = read_table(spark, d, "api_responses")
+    log = os.path.join(scratch, "log")
+    new_rows = ingest.ingest_backfill(spark, plan, responses, f"{scratch}/raw", log, f"{scratch}/s")
+    landed = bronze.landed_from_raw(spark, ingest.raw_dataset_path(f"{scratch}/raw", schemas.CRIMES),
+                                    ingest.read_fetch_log(spark, log), schemas.CRIMES)
+    crime_batches = new_rows.where(F.col("data_type") == schemas.CRIMES)
+    assert landed.count() == crime_batches.agg(F.sum("record_count")).first()[0]
+    # The landed records equal the parsed records of the responses the backfill chose.
+    chosen = responses.join(
+        crime_batches.select("city", "year", "month", "data_type",
+                             F.col("timestamp_fetched").alias("fetched_at")),
+        ["city", "year", "month", "data_type", "fetched_at"], "left_semi")
+    want = resp.parse_records(chosen.dropDuplicates(["city", "year", "month", "data_type", "fetched_at"]),
+                              schemas.CRIMES)
+    assert spark_rows(landed) == spark_rows(want)
