@@ -259,4 +259,9 @@ GROUP BY ALL
 
 DEDUP_STOP_ROWS_SQL = "SELECT DISTINCT * FROM stop_searches"
 
+# Bronze holds each landed crime row once (a batch landed twice adds nothing)
+# and every landed stop row with its multiplicity.
+BRONZE_LOAD_CRIMES_SQL = "SELECT DISTINCT * FROM crime_records"
+BRONZE_LOAD_STOPS_SQL = "SELECT * FROM stop_searches"
+
 CRIME_LOOKUP_BY_ID_SQL = "SELECT * FROM crime_records WHERE id = 100000000000"
