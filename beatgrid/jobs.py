@@ -67,11 +67,11 @@ def clean_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_ops.clean_categories(read_table(spark, tables_dir, "crime_categories"))
 
 
-def merge_crimes_reference_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_crimes_on_persistent_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_crimes_on_persistent_id(clean_crimes(spark, tables_dir))
 
 
-def merge_stops_reference_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stop_merge_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = clean_ops.clean_stops(landed_stops(spark, tables_dir), keep_datetime=True)
     return merge.stop_key_groups(cleaned)
 

@@ -155,7 +155,7 @@ def clean_categories(landed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests to
+# Equivalent SQL (DuckDB dialect) over the landed tables, used by the tests to
 # check the Spark results independently.
 
 def _blank_to_sql(column: str, value: str) -> str:

@@ -143,7 +143,7 @@ def approx_top_streets(crimes: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("crime_count") >= total * share).select("street_name", "crime_count")
 
 
-# Reference SQL (DuckDB dialect) for the marts, used by the tests.
+# Equivalent SQL (DuckDB dialect) for the marts, used by the tests.
 
 CRIME_TREND_SQL = f"""
 SELECT year, month_num, category, count(*) AS crime_count

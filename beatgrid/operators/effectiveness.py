@@ -87,7 +87,7 @@ def stop_crime_pair_counts(stops: DataFrame, crimes: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect). It joins the rows themselves, which is the
+# Equivalent SQL (DuckDB dialect). It joins the rows themselves, which is the
 # plain definition of a pair count, and so checks the pre-aggregated plan.
 
 _PAIRS_SQL = f"""

@@ -152,7 +152,7 @@ def stop_key_groups(cleaned_with_datetime: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the silver tables, used by the tests.
+# Equivalent SQL (DuckDB dialect) for the silver tables, used by the tests.
 
 def _survivor_order_sql(columns: tuple[str, ...]) -> str:
     rest = ", ".join(f"{c} ASC NULLS FIRST" for c in columns if c != "ingestion_time")
@@ -180,7 +180,7 @@ QUALIFY row_number() OVER (
   ORDER BY ingestion_time DESC, url ASC NULLS FIRST, name ASC NULLS FIRST) = 1
 """
 
-MERGE_STOPS_REFERENCE_KEY_SQL = f"""
+STOP_MERGE_KEY_GROUPS_SQL = f"""
 SELECT datetime, gender, object_of_search, street_name,
        count(*) AS merged_rows, max(ingestion_time) AS newest_ingestion
 FROM ({CLEAN_STOPS_WITH_DATETIME_SQL})

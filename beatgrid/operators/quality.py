@@ -178,7 +178,7 @@ def lookup_by_id(landed: DataFrame, record_id: int) -> DataFrame:
     return landed.where(F.col("id") == F.lit(record_id).cast("long"))
 
 
-# Reference SQL (DuckDB dialect), used by the tests.
+# Equivalent SQL (DuckDB dialect), used by the tests.
 
 def _profile_sql(source_sql: str, columns: list[tuple[str, bool]]) -> str:
     parts = []

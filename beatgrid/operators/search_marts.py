@@ -58,7 +58,7 @@ GROUP BY gender, outcome_friendly
 """
 
 
-# Reference SQL (DuckDB dialect), used by the tests.
+# Equivalent SQL (DuckDB dialect), used by the tests.
 
 SEARCH_COUNTS_SQL = f"""
 SELECT gender, officer_ethnicity, self_ethnicity, object_of_search, outcome,

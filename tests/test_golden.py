@@ -73,8 +73,8 @@ def test_crime_merge_keeps_newest_and_missing_ids_apart(spark):
     silver = merge.silver_crimes(golden_crimes(spark, resent))
     assert silver.count() == 5
     assert silver.where("id = 1").first().outcome_category == "Charged"
-    reference = merge.merge_crimes_on_persistent_id(clean.clean_crimes(golden_crimes(spark, resent)))
-    assert reference.count() == 3
+    persistent_only = merge.merge_crimes_on_persistent_id(clean.clean_crimes(golden_crimes(spark, resent)))
+    assert persistent_only.count() == 3
 
 
 def test_stop_merge_and_time_zone(spark):
