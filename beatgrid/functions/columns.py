@@ -95,14 +95,18 @@ def round_grid(c: ColumnOrName, digits: int = 3) -> Column:
     return F.when(r == 0.0, F.lit(0.0)).otherwise(r)
 
 
-def percent_of(part: ColumnOrName, total: ColumnOrName) -> Column:
+def percent_of(part: str, total: str) -> Column:
     """``part * 100 / total`` rounded to 2 decimals, halves up, on the exact fraction.
 
-    Integer arithmetic avoids the binary error of a double division before
-    rounding: floor((part * 20000 + total) / (2 * total)) / 100.
+    Exact integer arithmetic, (part * 20000 + total) div (2 * total), gives
+    the share in hundredths of a percent rounded half up; only the final
+    scaling to percent is a double division. ``part`` and ``total`` name
+    non-negative integer columns.
     """
-    part, total = _col(part).cast("long"), _col(total).cast("long")
-    return (F.floor((part * 20000 + total) / (total * 2)) / 100.0).cast("double")
+    hundredths = F.expr(
+        f"(CAST({part} AS BIGINT) * 20000 + CAST({total} AS BIGINT)) div (CAST({total} AS BIGINT) * 2)"
+    )
+    return (hundredths / 100.0).cast("double")
 
 
 def json_array_texts(body: ColumnOrName) -> Column:

@@ -68,7 +68,7 @@ FROM ({SILVER_STOPS_SQL}) GROUP BY ALL
 
 SEARCH_SHARE_SQL = f"""
 SELECT gender, officer_ethnicity, self_ethnicity, object_of_search, outcome, total_searches,
-       CAST(floor((total_searches * 20000 + t) / (2 * t)) / 100.0 AS DOUBLE) AS percent
+       CAST(((total_searches * 20000 + t) // (2 * t)) / 100.0 AS DOUBLE) AS percent
 FROM (SELECT *, sum(total_searches) OVER (PARTITION BY object_of_search) AS t
       FROM ({SEARCH_COUNTS_SQL}))
 """

@@ -107,3 +107,16 @@ def test_malformed_text_becomes_null(spark):
     c = clean.clean_crimes(golden_crimes(spark, bad)).where("id >= 9").orderBy("id").collect()
     assert c[0].latitude is None and c[0].longitude is None and c[0].year is None
     assert c[1].year is None and c[1].month_num is None
+
+
+def test_percent_rounds_half_up_exactly(spark):
+    from beatgrid.functions.columns import percent_of
+
+    rows = [(2, 3), (1, 8), (1, 1), (1, 3), (5, 7), (123456789012, 370370367037), (1, 200000)]
+    df = spark.createDataFrame(rows, "n long, t long").select("n", "t", percent_of("n", "t").alias("p"))
+    from fractions import Fraction
+
+    for r in df.collect():
+        exact = Fraction(r.n * 100, r.t)
+        hundredths = (exact * 100 + Fraction(1, 2)).__floor__()
+        assert r.p == float(hundredths) / 100.0, (r.n, r.t, r.p)
