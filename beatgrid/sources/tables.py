@@ -186,6 +186,12 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -
     return path
 
 
+def remove_version(spark: SparkSession, root: str, version: int) -> None:
+    """Delete one version folder. Callers only remove versions they wrote in the same run."""
+    fs, p = _fs_path(spark, f"{root}/{_version_name(version)}")
+    fs.delete(p, True)
+
+
 def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
     path = latest_version_path(spark, root)
     if path is None:

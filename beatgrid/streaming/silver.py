@@ -13,6 +13,11 @@ Every micro-batch also maintains optional count marts by deltas: it counts
 the new survivors of the touched keys and subtracts the rows they replaced,
 instead of recounting all of silver. Groups whose count reaches zero are
 dropped.
+
+A running stream keeps the two newest versions it wrote (the previous one
+is what a replayed epoch reads) and removes its own older ones, so a long
+stream does not accumulate a full copy of silver per micro-batch. Versions
+from earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beatgrid import schemas
 from beatgrid.operators.merge import dataset
-from beatgrid.sources.tables import latest_version_path, read_parquet, write_version
+from beatgrid.sources.tables import latest_version_path, read_parquet, remove_version, write_version
 
 
 @dataclass(frozen=True)
@@ -94,9 +99,16 @@ def start_silver_stream(spark: SparkSession, source_dir: str, data_type: str, si
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
+    written: list[int] = []
 
     def each(batch: DataFrame, epoch: int) -> None:
-        upsert_batch(batch.sparkSession, batch, epoch, data_type, silver_root, marts)
+        session = batch.sparkSession
+        upsert_batch(session, batch, epoch, data_type, silver_root, marts)
+        written.append(epoch + 1)
+        for old in [v for v in written if v < epoch]:
+            for root in [silver_root, *[m.root for m in marts]]:
+                remove_version(session, root, old)
+            written.remove(old)
 
     return (stream.writeStream.foreachBatch(each)
             .option("checkpointLocation", checkpoint)
