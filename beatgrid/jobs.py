@@ -372,3 +372,17 @@ def silver_crimes_from_responses(spark: SparkSession, tables_dir: str) -> DataFr
         spark, ingest_plan.raw_dataset_path(f"{root}/raw", schemas.CRIMES),
         ingest_plan.read_fetch_log(spark, log_path), schemas.CRIMES)
     return silver_plan.refresh_silver(spark, landed, schemas.CRIMES, f"{root}/bronze", f"{root}/silver")
+
+
+def fetch_responses_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every pending request from the executors and store the attempts.
+
+    Each attempt gives one row (status, body, error). Fetching is not
+    repeatable, so the responses are written once and the stored copy is
+    returned; a request that gets no response is a row with its error.
+    """
+    path = f"{new_work_dir(spark, 'fetch_responses_live')}/responses"
+    fetched = response_ops.fetch_responses(
+        pending_requests(spark, tables_dir), response_ops.http_transport(timeout=10.0))
+    fetched.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
