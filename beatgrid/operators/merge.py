@@ -86,10 +86,6 @@ class Dataset:
     clean: Callable[[DataFrame], DataFrame]
     key: Callable[[], list[Column]]
 
-    def to_silver_rows(self, landed: DataFrame) -> DataFrame:
-        """Cleaned rows of a landed batch, before merging."""
-        return self.clean(landed)
-
     def merge(self, *parts: DataFrame) -> DataFrame:
         """Union cleaned parts by name and keep one survivor per key."""
         rows = parts[0]

@@ -191,9 +191,3 @@ def remove_version(spark: SparkSession, root: str, version: int) -> None:
     fs, p = _fs_path(spark, f"{root}/{_version_name(version)}")
     fs.delete(p, True)
 
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
-    path = latest_version_path(spark, root)
-    if path is None:
-        return None
-    return read_parquet(spark, path, schema)

@@ -120,3 +120,9 @@ def test_percent_rounds_half_up_exactly(spark):
         exact = Fraction(r.n * 100, r.t)
         hundredths = (exact * 100 + Fraction(1, 2)).__floor__()
         assert r.p == float(hundredths) / 100.0, (r.n, r.t, r.p)
+
+
+def test_presented_order_is_by_measure_descending(spark):
+    silver = merge.silver_crimes(golden_crimes(spark))
+    shown = crime_marts.sort_by_measure(crime_marts.outcome_stats(silver), "outcome_count").collect()
+    assert [r.outcome_count for r in shown] == [2, 1, 1, 1]
