@@ -26,6 +26,7 @@ from beatgrid.sources.tables import (
     committed_versions,
     path_exists,
     read_parquet,
+    remove_version,
     write_version,
 )
 
@@ -39,8 +40,17 @@ def version_path(silver_root: str, version: int) -> str:
     return f"{silver_root}/version={version:010d}"
 
 
+def manifests_root(silver_root: str) -> str:
+    return f"{silver_root}/_manifests"
+
+
 def manifest_path(silver_root: str, version: int) -> str:
-    return f"{silver_root}/_manifests/version={version:010d}"
+    return f"{manifests_root(silver_root)}/version={version:010d}"
+
+
+def newest_version(spark: SparkSession, silver_root: str) -> int | None:
+    versions = committed_versions(spark, silver_root)
+    return versions[-1] if versions else None
 
 
 def latest_silver(spark: SparkSession, silver_root: str) -> DataFrame | None:
@@ -111,11 +121,26 @@ def replay_batches(spark: SparkSession, landed: DataFrame, data_type: str,
     the newest silver version are skipped, so after a stop the replay
     resumes from the last written silver. Only the batch ids (one row per
     landing) are brought to the driver to order the steps.
+
+    A replay keeps the two newest versions it wrote (the newest, and the
+    one a repeated step reads) and removes its own older ones with their
+    manifests, so storage stays at two copies of silver however many
+    batches are replayed. Versions from earlier runs are never touched.
     """
     batch_micros = [r[0] for r in landed.select(batch_id().alias("b")).distinct()
                     .orderBy("b").collect()]
     result = latest_silver(spark, silver_root)
+    newest = newest_version(spark, silver_root)
+    written: list[int] = []
     for micros in batch_micros:
         batch = landed.where(batch_id() == F.lit(micros))
         result = refresh_silver(spark, batch, data_type, bronze_path, silver_root)
+        version = newest_version(spark, silver_root)
+        if version != newest:
+            written.append(version)
+            newest = version
+        for old in written[:-2]:
+            remove_version(spark, silver_root, old)
+            remove_version(spark, manifests_root(silver_root), old)
+        del written[:-2]
     return result

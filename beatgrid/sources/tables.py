@@ -80,14 +80,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record a finished step)."""
     fs, p = _fs_path(spark, path)
@@ -160,11 +152,19 @@ def _version_name(n: int) -> str:
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of a versioned table whose write finished, oldest first."""
+    """Versions of a versioned table whose write finished, oldest first.
+
+    One glob over the finish markers lists them all, so finding the newest
+    version costs one listing call however many versions are kept.
+    """
+    fs, pattern = _fs_path(spark, f"{root}/{VERSION_PREFIX}*/{DONE_MARKER}")
+    markers = fs.globStatus(pattern) or []
     out = []
-    for name in list_children(spark, root):
-        if name.startswith(VERSION_PREFIX) and path_exists(spark, f"{root}/{name}/{DONE_MARKER}"):
-            out.append(int(name[len(VERSION_PREFIX):]))
+    for status in markers:
+        name = status.getPath().getParent().getName()
+        digits = name[len(VERSION_PREFIX):]
+        if digits.isdigit():
+            out.append(int(digits))
     return sorted(out)
 
 
@@ -187,7 +187,14 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -
 
 
 def remove_version(spark: SparkSession, root: str, version: int) -> None:
-    """Delete one version folder. Callers only remove versions they wrote in the same run."""
-    fs, p = _fs_path(spark, f"{root}/{_version_name(version)}")
-    fs.delete(p, True)
+    """Delete one version folder. Callers only remove versions they wrote in the same run.
+
+    The finish marker goes first, so a version whose files are half deleted
+    (a recursive delete is not atomic on object stores) is never taken for
+    a finished one.
+    """
+    path = f"{root}/{_version_name(version)}"
+    fs, marker = _fs_path(spark, f"{path}/{DONE_MARKER}")
+    fs.delete(marker, False)
+    fs.delete(_fs_path(spark, path)[1], True)
 

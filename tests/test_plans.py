@@ -73,8 +73,28 @@ def test_replay_of_small_batches_equals_full_refresh(spark, scratch):
     root = os.path.join(scratch, "replay")
     got = silver.replay_batches(spark, subset, schemas.CRIMES, f"{root}/bronze", f"{root}/silver")
     assert spark_rows(got) == spark_rows(merge.silver_crimes(subset))
-    versions = [n for n in os.listdir(f"{root}/silver") if n.startswith("version=")]
-    assert len(versions) == len(first)
+    # One version per batch, numbered from 1; only the two newest are kept.
+    assert _stored_versions(f"{root}/silver") == [len(first) - 1, len(first)]
+    assert _stored_versions(f"{root}/silver/_manifests") == [len(first) - 1, len(first)]
+
+
+def test_replay_resumes_after_a_stop(spark, scratch):
+    """A replay stopped after three batches: the next run applies only the rest."""
+    landed = read_table(spark, tables_dir("sf0.001"), "crime_records")
+    first = sorted({r[0] for r in landed.select("ingestion_time").distinct().collect()})[:6]
+    subset = landed.where(F.col("ingestion_time").isin(first))
+    root = os.path.join(scratch, "replay")
+    silver.replay_batches(spark, subset.where(F.col("ingestion_time").isin(first[:3])),
+                          schemas.CRIMES, f"{root}/bronze", f"{root}/silver")
+    assert _stored_versions(f"{root}/silver") == [2, 3]
+    got = silver.replay_batches(spark, subset, schemas.CRIMES, f"{root}/bronze", f"{root}/silver")
+    assert spark_rows(got) == spark_rows(merge.silver_crimes(subset))
+    # The second run wrote versions 4 to 6 and removed only its own version 4.
+    assert _stored_versions(f"{root}/silver") == [2, 3, 5, 6]
+
+
+def _stored_versions(root: str) -> list[int]:
+    return sorted(int(n.split("=")[1]) for n in os.listdir(root) if n.startswith("version="))
 
 
 def test_gold_laws(spark, scratch):
