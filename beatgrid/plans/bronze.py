@@ -7,7 +7,8 @@ calendar time, not with the number of fetches: one fetch per area, month and
 dataset would otherwise give a folder (and small files) per batch.
 
 Loading appends only the batches bronze does not hold yet: a left anti
-join against the stored ``batch_id`` column (a one-column scan). Spark's
+join against the stored ``batch_id`` column of the incoming rows' landing
+months (a one-column scan of a few folders). Spark's
 commit protocol publishes an append only when the whole job succeeds, so a
 failed load adds nothing and its rerun appends the missing batches; a
 rerun after success appends nothing.
@@ -36,17 +37,50 @@ def landed_month(ts_col: str = "ingestion_time"):
     return F.date_format(utc_date(ts_col), "yyyy-MM")
 
 
-def loaded_batches(spark: SparkSession, bronze_path: str) -> DataFrame | None:
-    """Batch ids already in bronze."""
+def batch_month(batch_col: str = BATCH_COLUMN):
+    """Landing month of a batch id, the same value ``landed_month`` gives its rows."""
+    return F.date_format(utc_date(F.timestamp_micros(F.col(batch_col))), "yyyy-MM")
+
+
+def loaded_batches(spark: SparkSession, bronze_path: str,
+                   months: list[str] | None = None) -> DataFrame | None:
+    """Batch ids already in bronze, optionally only those landed in ``months``.
+
+    Naming the months prunes the scan to their folders.
+    """
     if not path_exists(spark, bronze_path):
         return None
-    return spark.read.parquet(bronze_path).select(BATCH_COLUMN).distinct()
+    stored = spark.read.parquet(bronze_path)
+    if months is not None:
+        stored = stored.where(F.col(MONTH_COLUMN).isin(months))
+    return stored.select(BATCH_COLUMN).distinct()
+
+
+def batch_months(batch_ids: DataFrame) -> list[str]:
+    """Distinct landing months of a set of batch ids (one row per batch, so few)."""
+    return [r[0] for r in batch_ids.select(batch_month().alias("m")).distinct().collect()]
+
+
+def read_batches(spark: SparkSession, bronze_path: str, batch_ids: DataFrame,
+                 months: list[str]) -> DataFrame:
+    """Bronze rows of the given batches, landed in ``months`` (see ``batch_months``).
+
+    Filtering the layout column by the months prunes the scan to their
+    folders, so picking new batches costs the size of their months, not of
+    all of bronze.
+    """
+    stored = spark.read.parquet(bronze_path).where(F.col(MONTH_COLUMN).isin(months))
+    return stored.join(batch_ids, BATCH_COLUMN, "left_semi")
 
 
 def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
                 collapse_repeats: bool) -> None:
     """Append the batches of ``landed`` that bronze lacks.
 
+    Which batches bronze holds is read from the landing-month folders of
+    the incoming rows only, so a load scans what it adds to, not all of
+    bronze.
+
     ``collapse_repeats`` removes rows repeated with every column equal within
     a batch: for crimes such a repeat is one batch landed twice. Stops keep
     repeats, since identical stop rows can be different people searched
@@ -58,9 +92,12 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
     of all rows is still written in parallel.
     """
     rows = landed.withColumns({BATCH_COLUMN: batch_id(), MONTH_COLUMN: landed_month()})
-    done = loaded_batches(spark, bronze_path)
-    if done is not None:
-        rows = rows.join(done, BATCH_COLUMN, "left_anti")
+    if path_exists(spark, bronze_path):
+        # Only the landing months of the incoming rows can hold their batches.
+        months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
+        if not months:
+            return
+        rows = rows.join(loaded_batches(spark, bronze_path, months), BATCH_COLUMN, "left_anti")
     if collapse_repeats:
         rows = rows.distinct()
     (rows.hint("rebalance", MONTH_COLUMN)

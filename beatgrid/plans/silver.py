@@ -9,7 +9,9 @@ manifest lists the bronze batch ids it absorbed, so batches that reached
 bronze before a crash are still merged by the next run.
 
 For crimes, stops and forces the cleaning is row by row, so only the new
-batches are cleaned and merged into the previous version. Category cleaning
+batches are cleaned and merged into the previous version; their rows are
+read from the bronze folders of their landing months alone, so a refresh
+scans what was added, plus the batch-id column, not all of bronze. Category cleaning
 first reduces rows by name across all landings, so categories (a list of
 fixed size) are rebuilt from the whole of bronze on every refresh.
 """
@@ -21,7 +23,14 @@ from pyspark.sql import functions as F
 
 from beatgrid import schemas
 from beatgrid.operators.merge import dataset
-from beatgrid.plans.bronze import BATCH_COLUMN, MONTH_COLUMN, batch_id, load_bronze
+from beatgrid.plans.bronze import (
+    BATCH_COLUMN,
+    MONTH_COLUMN,
+    batch_id,
+    batch_months,
+    load_bronze,
+    read_batches,
+)
 from beatgrid.sources.tables import (
     committed_versions,
     path_exists,
@@ -32,6 +41,7 @@ from beatgrid.sources.tables import (
 
 ROW_WISE_CLEANING = {schemas.CRIMES: True, schemas.STOPS: True, schemas.FORCES: True,
                      schemas.CATEGORIES: False}
+ABSORBED_IN = "absorbed_in"
 COLLAPSE_REPEATS = {schemas.CRIMES: True, schemas.STOPS: False, schemas.FORCES: False,
                     schemas.CATEGORIES: False}
 
@@ -72,23 +82,29 @@ def merge_bronze_into_silver(spark: SparkSession, data_type: str, bronze_path: s
     previous = versions[-1] if versions else None
     batch_ids = bronze.select(BATCH_COLUMN).distinct()
 
-    if previous is None:
-        absorbed = None
-        pending = batch_ids
-    else:
-        absorbed = spark.read.parquet(manifest_path(silver_root, previous))
-        pending = batch_ids.join(absorbed, BATCH_COLUMN, "left_anti")
-    if pending.isEmpty():
-        return latest_silver(spark, silver_root)
-
+    # The next manifest is written first and read back, so the merge below
+    # absorbs exactly the batches it lists, whatever lands meanwhile. Each
+    # batch id carries the version that absorbed it, so this version's new
+    # batches are a filter on the stored manifest. When there are none, the
+    # next refresh simply writes the manifest again.
     version = (previous or 0) + 1
-    manifest = pending if absorbed is None else absorbed.unionByName(pending)
+    pending = batch_ids
+    if previous is not None:
+        absorbed = spark.read.parquet(manifest_path(silver_root, previous))
+        pending = batch_ids.join(absorbed.select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
+    manifest = pending.withColumn(ABSORBED_IN, F.lit(version))
+    if previous is not None:
+        manifest = absorbed.unionByName(manifest)
     manifest.write.mode("overwrite").parquet(manifest_path(silver_root, version))
+    new_ids = (spark.read.parquet(manifest_path(silver_root, version))
+               .where(F.col(ABSORBED_IN) == version).select(BATCH_COLUMN))
+    months = batch_months(new_ids)
+    if not months:
+        return latest_silver(spark, silver_root)
 
     if ROW_WISE_CLEANING[data_type]:
-        stored = spark.read.parquet(manifest_path(silver_root, version))
-        new_ids = stored if absorbed is None else stored.join(absorbed, BATCH_COLUMN, "left_anti")
-        incoming = spec.clean(bronze.join(new_ids, BATCH_COLUMN, "left_semi").select(*landed_columns))
+        new_rows = read_batches(spark, bronze_path, new_ids, months)
+        incoming = spec.clean(new_rows.select(*landed_columns))
         parts = [incoming]
         if previous is not None:
             parts.insert(0, read_parquet(spark, version_path(silver_root, previous)))
@@ -133,7 +149,8 @@ def replay_batches(spark: SparkSession, landed: DataFrame, data_type: str,
     newest = newest_version(spark, silver_root)
     written: list[int] = []
     for micros in batch_micros:
-        batch = landed.where(batch_id() == F.lit(micros))
+        # A comparison on the column itself, so the scan skips other batches' row groups.
+        batch = landed.where(F.col("ingestion_time") == F.timestamp_micros(F.lit(micros)))
         result = refresh_silver(spark, batch, data_type, bronze_path, silver_root)
         version = newest_version(spark, silver_root)
         if version != newest:
