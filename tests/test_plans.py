@@ -56,6 +56,41 @@ def test_refresh_resumes_after_bronze_was_written(spark, scratch):
     assert spark_rows(got) == spark_rows(merge.silver_stops(landed))
 
 
+def test_refresh_merges_batches_of_other_months_left_in_bronze(spark, scratch):
+    """A stop left old-month batches in bronze only; a refresh with a new month's batch takes both."""
+    landed = read_table(spark, tables_dir(ODD), "crime_records")
+    stamps = sorted({r[0] for r in landed.select("ingestion_time").distinct().collect()})
+    months = sorted({(t.year, t.month) for t in stamps})
+    assert len(months) >= 3
+    first = [t for t in stamps if (t.year, t.month) == months[0]]
+    middle = [t for t in stamps if (t.year, t.month) == months[1]]
+    last = [t for t in stamps if (t.year, t.month) == months[-1]]
+    root = os.path.join(scratch, "stopped")
+    silver.refresh_silver(spark, landed.where(F.col("ingestion_time").isin(first)), schemas.CRIMES,
+                          f"{root}/bronze", f"{root}/silver")
+    bronze.load_bronze(spark, landed.where(F.col("ingestion_time").isin(middle)), f"{root}/bronze",
+                       collapse_repeats=True)
+    got = silver.refresh_silver(spark, landed.where(F.col("ingestion_time").isin(last)), schemas.CRIMES,
+                                f"{root}/bronze", f"{root}/silver")
+    want = merge.silver_crimes(landed.where(F.col("ingestion_time").isin(first + middle + last)))
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_new_batches_are_read_from_their_month_folders_only(spark, scratch):
+    landed = read_table(spark, tables_dir(ODD), "crime_records")
+    path = os.path.join(scratch, "bronze")
+    bronze.load_bronze(spark, landed, path, collapse_repeats=True)
+    newest = spark.read.parquet(path).select(F.max(bronze.BATCH_COLUMN).alias(bronze.BATCH_COLUMN))
+    months = bronze.batch_months(newest)
+    assert len(months) == 1
+    rows = bronze.read_batches(spark, path, newest, months)
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
+    assert f"PartitionFilters: [isnotnull({bronze.MONTH_COLUMN}" in plan
+    stamp = landed.select(F.max("ingestion_time")).first()[0]
+    want = landed.where(F.col("ingestion_time") == stamp).distinct()
+    assert spark_rows(rows.select(*landed.columns)) == spark_rows(want)
+
+
 def test_categories_refresh_from_whole_bronze(spark, scratch):
     landed = read_table(spark, tables_dir(ODD), "crime_categories")
     cut = landed.select(F.max("ingestion_time")).first()[0]
