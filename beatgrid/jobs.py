@@ -22,6 +22,7 @@ from beatgrid.operators import model as model_ops
 from beatgrid.plans import ingest as ingest_plan
 from beatgrid.plans import quarantine as quarantine_plan
 from beatgrid.plans import silver as silver_plan
+from beatgrid.plans.together import run_together
 from beatgrid.sources import raw as raw_source
 from beatgrid.sources import responses as response_ops
 from beatgrid.sources.tables import new_work_dir, read_table
@@ -281,12 +282,16 @@ def incremental_silver_replay(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _stored_silver(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    crimes = silver_plan.refresh_silver(
-        spark, landed_crimes(spark, tables_dir), schemas.CRIMES,
-        f"{root}/bronze/crimes", f"{root}/silver/crimes")
-    stops = silver_plan.refresh_silver(
-        spark, landed_stops(spark, tables_dir), schemas.STOPS,
-        f"{root}/bronze/stops", f"{root}/silver/stops")
+    """Refresh silver crimes and silver stops (independent, so submitted together)."""
+    crimes, stops = run_together(
+        spark,
+        lambda: silver_plan.refresh_silver(
+            spark, landed_crimes(spark, tables_dir), schemas.CRIMES,
+            f"{root}/bronze/crimes", f"{root}/silver/crimes"),
+        lambda: silver_plan.refresh_silver(
+            spark, landed_stops(spark, tables_dir), schemas.STOPS,
+            f"{root}/bronze/stops", f"{root}/silver/stops"),
+    )
     return crimes, stops
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.operators import crime_marts, effectiveness, search_marts
+from beatgrid.plans.together import run_together
 from beatgrid.sources.tables import (
     overwrite_merge_schema,
     overwrite_partitioned,
@@ -57,10 +58,14 @@ def build_crime_marts(spark: SparkSession, crimes: DataFrame, gold_root: str) ->
     stored path of each mart.
     """
     paths = {m: f"{gold_root}/{m}" for m in ("crime_trend", "crime_heatmap", "top_streets", "outcome_stats")}
-    overwrite_partitioned(crime_marts.crime_trend(crimes), paths["crime_trend"], MONTH_LAYOUT)
-    overwrite_partitioned(crime_marts.crime_heatmap(crimes), paths["crime_heatmap"], MONTH_LAYOUT)
-    overwrite_partitioned(crime_marts.street_month_counts(crimes), paths["top_streets"], MONTH_LAYOUT)
-    overwrite_table(crime_marts.outcome_stats(crimes), paths["outcome_stats"])
+    run_together(
+        spark,
+        lambda: overwrite_partitioned(crime_marts.crime_trend(crimes), paths["crime_trend"], MONTH_LAYOUT),
+        lambda: overwrite_partitioned(crime_marts.crime_heatmap(crimes), paths["crime_heatmap"], MONTH_LAYOUT),
+        lambda: overwrite_partitioned(crime_marts.street_month_counts(crimes), paths["top_streets"],
+                                      MONTH_LAYOUT),
+        lambda: overwrite_table(crime_marts.outcome_stats(crimes), paths["outcome_stats"]),
+    )
     return paths
 
 
@@ -87,12 +92,20 @@ def build_search_effectiveness_mart(spark: SparkSession, stops: DataFrame, crime
 
 def build_gold_all(spark: SparkSession, crimes: DataFrame, stops: DataFrame, gold_root: str,
                    staging: str) -> DataFrame:
-    """One gold run: all six marts, each from its proper input; one summary row per mart."""
-    paths = build_crime_marts(spark, crimes, gold_root)
-    paths["search_outcome_analysis"] = f"{gold_root}/search_outcome_analysis"
-    build_search_outcome_mart(spark, stops, paths["search_outcome_analysis"], staging)
-    paths["search_effectiveness"] = f"{gold_root}/search_effectiveness"
-    build_search_effectiveness_mart(spark, stops, crimes, paths["search_effectiveness"])
+    """One gold run: all six marts, each from its proper input; one summary row per mart.
+
+    The three builds are independent and are submitted together.
+    """
+    outcome_path = f"{gold_root}/search_outcome_analysis"
+    effectiveness_path = f"{gold_root}/search_effectiveness"
+    crime_paths, _, _ = run_together(
+        spark,
+        lambda: build_crime_marts(spark, crimes, gold_root),
+        lambda: build_search_outcome_mart(spark, stops, outcome_path, staging),
+        lambda: build_search_effectiveness_mart(spark, stops, crimes, effectiveness_path),
+    )
+    paths = {**crime_paths, "search_outcome_analysis": outcome_path,
+             "search_effectiveness": effectiveness_path}
     return _union([mart_summary(spark, m, p) for m, p in paths.items()])
 
 
