@@ -11,9 +11,10 @@ bronze before a crash are still merged by the next run.
 For crimes, stops and forces the cleaning is row by row, so only the new
 batches are cleaned and merged into the previous version; their rows are
 read from the bronze folders of their landing months alone, so a refresh
-scans what was added, plus the batch-id column, not all of bronze. Category cleaning
-first reduces rows by name across all landings, so categories (a list of
-fixed size) are rebuilt from the whole of bronze on every refresh.
+scans what was added, plus the batch-id column, not all of bronze.
+Category cleaning first reduces rows by name across all landings, so
+categories (a list of fixed size) are rebuilt from the whole of bronze on
+every refresh.
 """
 
 from __future__ import annotations
@@ -41,9 +42,10 @@ from beatgrid.sources.tables import (
 
 ROW_WISE_CLEANING = {schemas.CRIMES: True, schemas.STOPS: True, schemas.FORCES: True,
                      schemas.CATEGORIES: False}
-ABSORBED_IN = "absorbed_in"
 COLLAPSE_REPEATS = {schemas.CRIMES: True, schemas.STOPS: False, schemas.FORCES: False,
                     schemas.CATEGORIES: False}
+# Manifest column: the silver version that absorbed each bronze batch.
+ABSORBED_IN = "absorbed_in"
 
 
 def version_path(silver_root: str, version: int) -> str:
@@ -88,13 +90,12 @@ def merge_bronze_into_silver(spark: SparkSession, data_type: str, bronze_path: s
     # batches are a filter on the stored manifest. When there are none, the
     # next refresh simply writes the manifest again.
     version = (previous or 0) + 1
-    pending = batch_ids
-    if previous is not None:
+    if previous is None:
+        manifest = batch_ids.withColumn(ABSORBED_IN, F.lit(version))
+    else:
         absorbed = spark.read.parquet(manifest_path(silver_root, previous))
         pending = batch_ids.join(absorbed.select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
-    manifest = pending.withColumn(ABSORBED_IN, F.lit(version))
-    if previous is not None:
-        manifest = absorbed.unionByName(manifest)
+        manifest = absorbed.unionByName(pending.withColumn(ABSORBED_IN, F.lit(version)))
     manifest.write.mode("overwrite").parquet(manifest_path(silver_root, version))
     new_ids = (spark.read.parquet(manifest_path(silver_root, version))
                .where(F.col(ABSORBED_IN) == version).select(BATCH_COLUMN))
