@@ -326,6 +326,26 @@ def build_gold_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_plan.build_gold_all(spark, crimes, stops, f"{root}/gold", f"{root}/staging")
 
 
+def build_gold(spark: SparkSession, tables_dir: str, task: str = "all") -> DataFrame:
+    """One gold run for a selected task: ``all``, ``search_outcome``,
+    ``crime_heatmap`` or ``search_effectiveness``. Only the silver tables
+    the task reads are refreshed."""
+    needs = set().union(*[gold_plan.GOLD_INPUTS[t] for t in gold_plan.selected_tasks(task)])
+    root = new_work_dir(spark, "build_gold")
+    refresh = {
+        "crimes": lambda: silver_plan.refresh_silver(
+            spark, landed_crimes(spark, tables_dir), schemas.CRIMES,
+            f"{root}/bronze/crimes", f"{root}/silver/crimes"),
+        "stops": lambda: silver_plan.refresh_silver(
+            spark, landed_stops(spark, tables_dir), schemas.STOPS,
+            f"{root}/bronze/stops", f"{root}/silver/stops"),
+    }
+    names = sorted(needs)
+    silvers = dict(zip(names, run_together(spark, *[refresh[n] for n in names])))
+    return gold_plan.build_gold(spark, silvers.get("crimes"), silvers.get("stops"),
+                                f"{root}/gold", f"{root}/staging", task)
+
+
 def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill into a fresh raw folder, starting from a copy of the given fetch log."""
     root = new_work_dir(spark, "ingest_backfill")

@@ -90,23 +90,66 @@ def build_search_effectiveness_mart(spark: SparkSession, stops: DataFrame, crime
     return spark.read.parquet(path)
 
 
-def build_gold_all(spark: SparkSession, crimes: DataFrame, stops: DataFrame, gold_root: str,
-                   staging: str) -> DataFrame:
-    """One gold run: all six marts, each from its proper input; one summary row per mart.
+# Gold tasks a run can select, and the stored marts each one builds.
+GOLD_TASKS = {
+    "search_outcome": ["search_outcome_analysis"],
+    "crime_heatmap": ["crime_trend", "crime_heatmap", "top_streets", "outcome_stats"],
+    "search_effectiveness": ["search_effectiveness"],
+}
+# The silver tables each gold task reads.
+GOLD_INPUTS = {
+    "search_outcome": {"stops"},
+    "crime_heatmap": {"crimes"},
+    "search_effectiveness": {"stops", "crimes"},
+}
+
 
-    The three builds are independent and are submitted together.
+def selected_tasks(task: str) -> list[str]:
+    """The gold tasks of a run: ``all`` or one task name."""
+    if task == "all":
+        return list(GOLD_TASKS)
+    if task in GOLD_TASKS:
+        return [task]
+    raise ValueError(f"unknown gold task: {task!r}; choose all or one of {sorted(GOLD_TASKS)}")
+
+
+def build_gold(spark: SparkSession, crimes: DataFrame | None, stops: DataFrame | None,
+               gold_root: str, staging: str, task: str = "all") -> DataFrame:
+    """Build one gold task, or all of them; one summary row per stored mart.
+
+    ``task`` is ``all`` or a key of ``GOLD_TASKS``: ``search_outcome`` (the
+    search-outcome mart, stored and registered), ``crime_heatmap`` (the four
+    crime marts) or ``search_effectiveness`` (the co-occurrence mart). Only
+    the silver inputs the selected tasks read (``GOLD_INPUTS``) are needed.
+    The selected builds are independent and are submitted together.
     """
+    selected = selected_tasks(task)
     outcome_path = f"{gold_root}/search_outcome_analysis"
     effectiveness_path = f"{gold_root}/search_effectiveness"
-    crime_paths, _, _ = run_together(
-        spark,
-        lambda: build_crime_marts(spark, crimes, gold_root),
-        lambda: build_search_outcome_mart(spark, stops, outcome_path, staging),
-        lambda: build_search_effectiveness_mart(spark, stops, crimes, effectiveness_path),
-    )
-    paths = {**crime_paths, "search_outcome_analysis": outcome_path,
-             "search_effectiveness": effectiveness_path}
-    return _union([mart_summary(spark, m, p) for m, p in paths.items()])
+
+    def search_outcome() -> dict[str, str]:
+        build_search_outcome_mart(spark, stops, outcome_path, staging)
+        return {"search_outcome_analysis": outcome_path}
+
+    def crime_heatmap() -> dict[str, str]:
+        return build_crime_marts(spark, crimes, gold_root)
+
+    def search_effectiveness() -> dict[str, str]:
+        build_search_effectiveness_mart(spark, stops, crimes, effectiveness_path)
+        return {"search_effectiveness": effectiveness_path}
+
+    builds = {"search_outcome": search_outcome, "crime_heatmap": crime_heatmap,
+              "search_effectiveness": search_effectiveness}
+    paths: dict[str, str] = {}
+    for built in run_together(spark, *[builds[t] for t in selected]):
+        paths.update(built)
+    return _union([mart_summary(spark, m, paths[m]) for t in selected for m in GOLD_TASKS[t]])
+
+
+def build_gold_all(spark: SparkSession, crimes: DataFrame, stops: DataFrame, gold_root: str,
+                   staging: str) -> DataFrame:
+    """One gold run: all six marts, each from its proper input; one summary row per mart."""
+    return build_gold(spark, crimes, stops, gold_root, staging, "all")
 
 
 def crime_marts_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

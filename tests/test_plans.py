@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from beatgrid import schemas
+from beatgrid import jobs, schemas
 from beatgrid.operators import clean, crime_marts, merge
 from beatgrid.operators import requests as request_ops
 from beatgrid.plans import bronze, gold, incremental, ingest, silver
@@ -148,6 +149,28 @@ def test_gold_laws(spark, scratch):
         crime_marts.crime_trend(crimes))
 
 
+def test_gold_task_builds_only_its_marts(spark, scratch):
+    stops = merge.silver_stops(read_table(spark, tables_dir(ODD), "stop_searches"))
+    gold_root = os.path.join(scratch, "gold")
+    summary = gold.build_gold(spark, None, stops, gold_root, os.path.join(scratch, "staging"),
+                              "search_outcome").collect()
+    assert [r.mart for r in summary] == ["search_outcome_analysis"]
+    assert summary[0].measure_total == stops.count()
+    assert os.listdir(gold_root) == ["search_outcome_analysis"]
+
+
+def test_gold_job_refreshes_only_the_silver_its_task_reads(spark):
+    summary = {r.mart: r for r in jobs.build_gold(spark, tables_dir("sf0.001"), "crime_heatmap").collect()}
+    assert set(summary) == {"crime_trend", "crime_heatmap", "top_streets", "outcome_stats"}
+    n_crimes = jobs.silver_crimes(spark, tables_dir("sf0.001")).count()
+    assert all(r.measure_total == n_crimes for r in summary.values())
+
+
+def test_unknown_gold_task_fails_before_any_work(spark):
+    with pytest.raises(ValueError, match="unknown gold task"):
+        jobs.build_gold(spark, "/no/such/folder", "heatmaps")
+
+
 def test_ingest_rerun_lands_nothing_new(spark, scratch):
     d = tables_dir(ODD)
     plan = request_ops.plan_requests(read_table(spark, d, "areas"))
