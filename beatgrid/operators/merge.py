@@ -93,6 +93,25 @@ class Dataset:
             rows = rows.unionByName(part)
         return keep_newest(rows, self.key())
 
+    def merge_into(self, existing: DataFrame, incoming: DataFrame) -> DataFrame:
+        """Merge cleaned ``incoming`` rows into ``existing`` silver (one row per key).
+
+        Equal to ``merge(existing, incoming)``, but only the keys that
+        received rows are aggregated again: existing rows of other keys
+        pass through unchanged, selected by an anti join with the incoming
+        keys (usually far fewer than silver, so adaptive execution can
+        broadcast them). A refresh then shuffles the new rows and the rows
+        they compete with, not all of silver.
+        """
+        keys = self.key()
+        names = [f"_key{i}" for i in range(len(keys))]
+        arriving = incoming.select(*[k.alias(f"_in{i}") for i, k in enumerate(keys)]).distinct()
+        keyed = existing.select("*", *[k.alias(n) for k, n in zip(keys, names)])
+        same_key = [keyed[n].eqNullSafe(arriving[f"_in{i}"]) for i, n in enumerate(names)]
+        untouched = keyed.join(arriving, same_key, "left_anti").select(*existing.columns)
+        competing = keyed.join(arriving, same_key, "left_semi").select(*existing.columns)
+        return untouched.unionByName(self.merge(competing, incoming))
+
 
 DATASETS = {
     schemas.CRIMES: Dataset(schemas.CRIMES, clean_crimes, crime_key),

@@ -106,10 +106,10 @@ def merge_bronze_into_silver(spark: SparkSession, data_type: str, bronze_path: s
     if ROW_WISE_CLEANING[data_type]:
         new_rows = read_batches(spark, bronze_path, new_ids, months)
         incoming = spec.clean(new_rows.select(*landed_columns))
-        parts = [incoming]
-        if previous is not None:
-            parts.insert(0, read_parquet(spark, version_path(silver_root, previous)))
-        merged = spec.merge(*parts)
+        if previous is None:
+            merged = spec.merge(incoming)
+        else:
+            merged = spec.merge_into(read_parquet(spark, version_path(silver_root, previous)), incoming)
     else:
         merged = spec.merge(spec.clean(bronze.select(*landed_columns)))
     path = write_version(spark, merged, silver_root, version)

@@ -79,7 +79,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, epoch: int, data_type: s
     incoming = spec.clean(batch)
     previous_path = latest_version_path(spark, silver_root, before=version)
     previous = read_parquet(spark, previous_path) if previous_path else None
-    merged = spec.merge(incoming) if previous is None else spec.merge(previous, incoming)
+    merged = spec.merge(incoming) if previous is None else spec.merge_into(previous, incoming)
     current = read_parquet(spark, write_version(spark, merged, silver_root, version))
 
     for mart in marts:

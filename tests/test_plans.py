@@ -48,6 +48,23 @@ def test_refresh_in_any_batch_split_equals_full_merge(spark, scratch):
     assert spark_rows(again) == want
 
 
+@pytest.mark.parametrize("table, data_type", [("crime_records", schemas.CRIMES),
+                                              ("stop_searches", schemas.STOPS)])
+def test_merging_into_silver_equals_a_full_merge(spark, table, data_type):
+    """Only keys with new rows are aggregated again; the result is the full merge's."""
+    landed = read_table(spark, tables_dir(ODD), table)
+    spec = merge.dataset(data_type)
+    cut = landed.select(F.percentile_approx(F.unix_micros("ingestion_time"), 0.5)).first()[0]
+    early = landed.where(F.unix_micros("ingestion_time") <= cut)
+    late = landed.where(F.unix_micros("ingestion_time") > cut)
+    existing = spec.merge(spec.clean(early))
+    got = spec.merge_into(existing, spec.clean(late))
+    assert got.columns == existing.columns
+    assert spark_rows(got) == spark_rows(spec.merge(spec.clean(landed)))
+    # Merging the same rows again changes nothing.
+    assert spark_rows(spec.merge_into(got, spec.clean(late))) == spark_rows(got)
+
+
 def test_refresh_resumes_after_bronze_was_written(spark, scratch):
     """A stop after the bronze load but before silver: the next run still merges the batches."""
     landed = read_table(spark, tables_dir(ODD), "stop_searches")
