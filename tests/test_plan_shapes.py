@@ -12,7 +12,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from beatgrid import jobs
+from beatgrid import jobs, schemas
+from beatgrid.operators import merge
 from tests.conftest import tables_dir
 
 SCALE = "sf0.001"
@@ -89,3 +90,17 @@ def test_lookup_and_batch_selection_reach_the_scan(spark):
     stamp = landed.select(F.max("ingestion_time")).first()[0]
     one_batch = _plan(landed.where(F.col("ingestion_time") == F.lit(stamp)))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(ingestion_time", one_batch)
+
+
+def test_merging_a_small_batch_does_not_shuffle_existing_silver(spark, scratch):
+    """Existing rows of keys without new rows leave through a broadcast anti join."""
+    landed = jobs.landed_crimes(spark, tables_dir(SCALE))
+    last = landed.select(F.max("ingestion_time")).first()[0]
+    spec = merge.dataset(schemas.CRIMES)
+    path = f"{scratch}/silver"
+    spec.merge(spec.clean(landed.where(F.col("ingestion_time") < last))).write.parquet(path)
+    merged = spec.merge_into(spark.read.parquet(path),
+                             spec.clean(landed.where(F.col("ingestion_time") == last)))
+    merged.collect()
+    final = _plan(merged, "simple")
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", final)
