@@ -103,16 +103,23 @@ class Dataset:
         broadcast them). A refresh then shuffles the new rows and the rows
         they compete with, not all of silver.
         """
-        keys = self.key()
-        names = [f"_key{i}" for i in range(len(keys))]
-        arriving = incoming.select(*[k.alias(f"_in{i}") for i, k in enumerate(keys)]).distinct()
-        keyed = existing.select("*", *[k.alias(n) for k, n in zip(keys, names)])
-        same_key = [keyed[n].eqNullSafe(arriving[f"_in{i}"]) for i, n in enumerate(names)]
-        untouched = keyed.join(arriving, same_key, "left_anti").select(*existing.columns)
-        competing = keyed.join(arriving, same_key, "left_semi").select(*existing.columns)
+        untouched = rows_by_key(existing, incoming, self.key, "left_anti")
+        competing = rows_by_key(existing, incoming, self.key, "left_semi")
         return untouched.unionByName(self.merge(competing, incoming))
 
 
+def rows_by_key(rows: DataFrame, incoming: DataFrame, key: Callable[[], list[Column]],
+                how: str) -> DataFrame:
+    """Rows of ``rows`` whose merge key occurs (``left_semi``) or does not occur
+    (``left_anti``) in ``incoming``; keys compare null-safely."""
+    keys = key()
+    names = [f"_key{i}" for i in range(len(keys))]
+    arriving = incoming.select(*[k.alias(f"_in{i}") for i, k in enumerate(keys)]).distinct()
+    keyed = rows.select("*", *[k.alias(n) for k, n in zip(keys, names)])
+    same_key = [keyed[n].eqNullSafe(arriving[f"_in{i}"]) for i, n in enumerate(names)]
+    return keyed.join(arriving, same_key, how).select(*rows.columns)
+
+
 DATASETS = {
     schemas.CRIMES: Dataset(schemas.CRIMES, clean_crimes, crime_key),
     schemas.STOPS: Dataset(schemas.STOPS, lambda df: clean_stops(df, keep_datetime=True), stop_key),

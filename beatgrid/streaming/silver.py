@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatgrid import schemas
-from beatgrid.operators.merge import dataset
+from beatgrid.operators.merge import dataset, rows_by_key
 from beatgrid.sources.tables import latest_version_path, read_parquet, remove_version, write_version
 
 
@@ -43,17 +43,9 @@ class CountMart:
     measure: str
 
 
-def _keyed(rows: DataFrame, key: Callable[[], list[Column]]) -> DataFrame:
-    return rows.select("*", *[k.alias(f"_k{i}") for i, k in enumerate(key())])
-
-
 def changed_rows(rows: DataFrame, incoming: DataFrame, key: Callable[[], list[Column]]) -> DataFrame:
     """Rows of ``rows`` whose merge key occurs in ``incoming`` (null-safe match)."""
-    n = len(key())
-    keys = _keyed(incoming, key).select(*[F.col(f"_k{i}").alias(f"_in{i}") for i in range(n)]).distinct()
-    keyed = _keyed(rows, key)
-    cond = [keyed[f"_k{i}"].eqNullSafe(keys[f"_in{i}"]) for i in range(n)]
-    return keyed.join(keys, cond, "left_semi").drop(*[f"_k{i}" for i in range(n)])
+    return rows_by_key(rows, incoming, key, "left_semi")
 
 
 def apply_count_delta(old: DataFrame | None, added: DataFrame, removed: DataFrame | None,
