@@ -101,7 +101,10 @@ class Dataset:
         pass through unchanged, selected by an anti join with the incoming
         keys (usually far fewer than silver, so adaptive execution can
         broadcast them). A refresh then shuffles the new rows and the rows
-        they compete with, not all of silver.
+        they compete with, not all of silver. When the incoming keys are
+        too many to broadcast, the anti and the semi join share one shuffle
+        of silver (Spark reuses the identical exchange), which costs about
+        what the full merge did.
         """
         untouched = rows_by_key(existing, incoming, self.key, "left_anti")
         competing = rows_by_key(existing, incoming, self.key, "left_semi")
