@@ -16,6 +16,8 @@ rerun after success appends nothing.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,20 +58,37 @@ def loaded_batches(spark: SparkSession, bronze_path: str,
     return stored.select(BATCH_COLUMN).distinct()
 
 
-def batch_months(batch_ids: DataFrame) -> list[str]:
-    """Distinct landing months of a set of batch ids (one row per batch, so few)."""
-    return [r[0] for r in batch_ids.select(batch_month().alias("m")).distinct().collect()]
+@dataclass(frozen=True)
+class BatchSpan:
+    """Where a set of batches lies in bronze: their landing months and id range."""
+
+    months: list[str]
+    first: int | None
+    last: int | None
+
+
+def batch_span(batch_ids: DataFrame) -> BatchSpan:
+    """Landing months and smallest and largest id of a set of batch ids (one small aggregate)."""
+    row = batch_ids.agg(
+        F.collect_set(batch_month()).alias("months"),
+        F.min(BATCH_COLUMN).alias("first"),
+        F.max(BATCH_COLUMN).alias("last"),
+    ).first()
+    return BatchSpan(sorted(row["months"] or []), row["first"], row["last"])
 
 
 def read_batches(spark: SparkSession, bronze_path: str, batch_ids: DataFrame,
-                 months: list[str]) -> DataFrame:
-    """Bronze rows of the given batches, landed in ``months`` (see ``batch_months``).
+                 span: BatchSpan) -> DataFrame:
+    """Bronze rows of the given batches, whose layout is ``span`` (see ``batch_span``).
 
-    Filtering the layout column by the months prunes the scan to their
-    folders, so picking new batches costs the size of their months, not of
-    all of bronze.
+    The months prune the scan to their folders, and the id range is pushed
+    to the Parquet reader, whose footer statistics skip the files and row
+    groups of other batches in those months. Picking new batches so costs
+    about their own size, not that of their months or of all of bronze.
     """
-    stored = spark.read.parquet(bronze_path).where(F.col(MONTH_COLUMN).isin(months))
+    stored = (spark.read.parquet(bronze_path)
+              .where(F.col(MONTH_COLUMN).isin(span.months))
+              .where(F.col(BATCH_COLUMN).between(span.first, span.last)))
     return stored.join(batch_ids, BATCH_COLUMN, "left_semi")
 
 

@@ -10,8 +10,9 @@ bronze before a crash are still merged by the next run.
 
 For crimes, stops and forces the cleaning is row by row, so only the new
 batches are cleaned and merged into the previous version; their rows are
-read from the bronze folders of their landing months alone, so a refresh
-scans what was added, plus the batch-id column, not all of bronze.
+read from the bronze folders of their landing months alone, with their id
+range pushed to the Parquet reader, so a refresh scans about what was
+added, plus the batch-id column, not all of bronze.
 Category cleaning first reduces rows by name across all landings, so
 categories (a list of fixed size) are rebuilt from the whole of bronze on
 every refresh.
@@ -28,7 +29,7 @@ from beatgrid.plans.bronze import (
     BATCH_COLUMN,
     MONTH_COLUMN,
     batch_id,
-    batch_months,
+    batch_span,
     load_bronze,
     read_batches,
 )
@@ -99,12 +100,12 @@ def merge_bronze_into_silver(spark: SparkSession, data_type: str, bronze_path: s
     manifest.write.mode("overwrite").parquet(manifest_path(silver_root, version))
     new_ids = (spark.read.parquet(manifest_path(silver_root, version))
                .where(F.col(ABSORBED_IN) == version).select(BATCH_COLUMN))
-    months = batch_months(new_ids)
-    if not months:
+    span = batch_span(new_ids)
+    if not span.months:
         return latest_silver(spark, silver_root)
 
     if ROW_WISE_CLEANING[data_type]:
-        new_rows = read_batches(spark, bronze_path, new_ids, months)
+        new_rows = read_batches(spark, bronze_path, new_ids, span)
         incoming = spec.clean(new_rows.select(*landed_columns))
         if previous is None:
             merged = spec.merge(incoming)

@@ -94,16 +94,17 @@ def test_refresh_merges_batches_of_other_months_left_in_bronze(spark, scratch):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_new_batches_are_read_from_their_month_folders_only(spark, scratch):
+def test_new_batches_are_read_from_their_month_folders_and_id_range_only(spark, scratch):
     landed = read_table(spark, tables_dir(ODD), "crime_records")
     path = os.path.join(scratch, "bronze")
     bronze.load_bronze(spark, landed, path, collapse_repeats=True)
     newest = spark.read.parquet(path).select(F.max(bronze.BATCH_COLUMN).alias(bronze.BATCH_COLUMN))
-    months = bronze.batch_months(newest)
-    assert len(months) == 1
-    rows = bronze.read_batches(spark, path, newest, months)
+    span = bronze.batch_span(newest)
+    assert len(span.months) == 1 and span.first == span.last
+    rows = bronze.read_batches(spark, path, newest, span)
     plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
     assert f"PartitionFilters: [isnotnull({bronze.MONTH_COLUMN}" in plan
+    assert f"GreaterThanOrEqual({bronze.BATCH_COLUMN},{span.first})" in plan
     stamp = landed.select(F.max("ingestion_time")).first()[0]
     want = landed.where(F.col("ingestion_time") == stamp).distinct()
     assert spark_rows(rows.select(*landed.columns)) == spark_rows(want)
