@@ -7,8 +7,8 @@ calendar time, not with the number of fetches: one fetch per area, month and
 dataset would otherwise give a folder (and small files) per batch.
 
 Loading appends only the batches bronze does not hold yet: a left anti
-join against the stored ``batch_id`` column of the incoming rows' landing
-months (a one-column scan of a few folders). Spark's
+join against the stored ``batch_id`` column within the incoming rows'
+landing months and id range (a one-column scan of a few files). Spark's
 commit protocol publishes an append only when the whole job succeeds, so a
 failed load adds nothing and its rerun appends the missing batches; a
 rerun after success appends nothing.
@@ -44,18 +44,6 @@ def batch_month(batch_col: str = BATCH_COLUMN):
     return F.date_format(utc_date(F.timestamp_micros(F.col(batch_col))), "yyyy-MM")
 
 
-def loaded_batches(spark: SparkSession, bronze_path: str,
-                   months: list[str] | None = None) -> DataFrame | None:
-    """Batch ids already in bronze, optionally only those landed in ``months``.
-
-    Naming the months prunes the scan to their folders.
-    """
-    if not path_exists(spark, bronze_path):
-        return None
-    stored = spark.read.parquet(bronze_path)
-    if months is not None:
-        stored = stored.where(F.col(MONTH_COLUMN).isin(months))
-    return stored.select(BATCH_COLUMN).distinct()
 
 
 @dataclass(frozen=True)
@@ -77,6 +65,22 @@ def batch_span(batch_ids: DataFrame) -> BatchSpan:
     return BatchSpan(sorted(row["months"] or []), row["first"], row["last"])
 
 
+def loaded_batches(spark: SparkSession, bronze_path: str,
+                   span: BatchSpan | None = None) -> DataFrame | None:
+    """Batch ids already in bronze, optionally only those within ``span``.
+
+    A span prunes the scan to its months' folders and, through Parquet
+    footer statistics, to the files holding ids in its range.
+    """
+    if not path_exists(spark, bronze_path):
+        return None
+    stored = spark.read.parquet(bronze_path)
+    if span is not None:
+        stored = (stored.where(F.col(MONTH_COLUMN).isin(span.months))
+                  .where(F.col(BATCH_COLUMN).between(span.first, span.last)))
+    return stored.select(BATCH_COLUMN).distinct()
+
+
 def read_batches(spark: SparkSession, bronze_path: str, batch_ids: DataFrame,
                  span: BatchSpan) -> DataFrame:
     """Bronze rows of the given batches, whose layout is ``span`` (see ``batch_span``).
@@ -96,9 +100,9 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
                 collapse_repeats: bool) -> None:
     """Append the batches of ``landed`` that bronze lacks.
 
-    Which batches bronze holds is read from the landing-month folders of
-    the incoming rows only, so a load scans what it adds to, not all of
-    bronze.
+    Which batches bronze holds is read only from the landing-month folders
+    and batch-id range of the incoming rows, so a load scans what it adds
+    to, not all of bronze.
 
     ``collapse_repeats`` removes rows repeated with every column equal within
     a batch: for crimes such a repeat is one batch landed twice. Stops keep
@@ -112,11 +116,11 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
     """
     rows = landed.withColumns({BATCH_COLUMN: batch_id(), MONTH_COLUMN: landed_month()})
     if path_exists(spark, bronze_path):
-        # Only the landing months of the incoming rows can hold their batches.
-        months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
-        if not months:
+        # Only the landing months and id range of the incoming rows can hold their batches.
+        span = batch_span(rows.select(BATCH_COLUMN))
+        if not span.months:
             return
-        rows = rows.join(loaded_batches(spark, bronze_path, months), BATCH_COLUMN, "left_anti")
+        rows = rows.join(loaded_batches(spark, bronze_path, span), BATCH_COLUMN, "left_anti")
     if collapse_repeats:
         rows = rows.distinct()
     (rows.hint("rebalance", MONTH_COLUMN)
