@@ -44,8 +44,6 @@ def batch_month(batch_col: str = BATCH_COLUMN):
     return F.date_format(utc_date(F.timestamp_micros(F.col(batch_col))), "yyyy-MM")
 
 
-
-
 @dataclass(frozen=True)
 class BatchSpan:
     """Where a set of batches lies in bronze: their landing months and id range."""
@@ -65,6 +63,12 @@ def batch_span(batch_ids: DataFrame) -> BatchSpan:
     return BatchSpan(sorted(row["months"] or []), row["first"], row["last"])
 
 
+def _within(stored: DataFrame, span: BatchSpan) -> DataFrame:
+    """Bronze rows in the span's month folders and id range (both reach the scan)."""
+    return (stored.where(F.col(MONTH_COLUMN).isin(span.months))
+            .where(F.col(BATCH_COLUMN).between(span.first, span.last)))
+
+
 def loaded_batches(spark: SparkSession, bronze_path: str,
                    span: BatchSpan | None = None) -> DataFrame | None:
     """Batch ids already in bronze, optionally only those within ``span``.
@@ -76,8 +80,7 @@ def loaded_batches(spark: SparkSession, bronze_path: str,
         return None
     stored = spark.read.parquet(bronze_path)
     if span is not None:
-        stored = (stored.where(F.col(MONTH_COLUMN).isin(span.months))
-                  .where(F.col(BATCH_COLUMN).between(span.first, span.last)))
+        stored = _within(stored, span)
     return stored.select(BATCH_COLUMN).distinct()
 
 
@@ -90,10 +93,7 @@ def read_batches(spark: SparkSession, bronze_path: str, batch_ids: DataFrame,
     groups of other batches in those months. Picking new batches so costs
     about their own size, not that of their months or of all of bronze.
     """
-    stored = (spark.read.parquet(bronze_path)
-              .where(F.col(MONTH_COLUMN).isin(span.months))
-              .where(F.col(BATCH_COLUMN).between(span.first, span.last)))
-    return stored.join(batch_ids, BATCH_COLUMN, "left_semi")
+    return _within(spark.read.parquet(bronze_path), span).join(batch_ids, BATCH_COLUMN, "left_semi")
 
 
 def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
