@@ -281,18 +281,24 @@ def incremental_silver_replay(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def _stored_silver(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Refresh silver crimes and silver stops (independent, so submitted together)."""
-    crimes, stops = run_together(
-        spark,
-        lambda: silver_plan.refresh_silver(
+def _stored_silvers(spark: SparkSession, tables_dir: str, root: str,
+                    names: tuple[str, ...] = ("crimes", "stops")) -> dict[str, DataFrame]:
+    """Refresh the named silver tables (independent, so submitted together)."""
+    refresh = {
+        "crimes": lambda: silver_plan.refresh_silver(
             spark, landed_crimes(spark, tables_dir), schemas.CRIMES,
             f"{root}/bronze/crimes", f"{root}/silver/crimes"),
-        lambda: silver_plan.refresh_silver(
+        "stops": lambda: silver_plan.refresh_silver(
             spark, landed_stops(spark, tables_dir), schemas.STOPS,
             f"{root}/bronze/stops", f"{root}/silver/stops"),
-    )
-    return crimes, stops
+    }
+    ordered = sorted(names)
+    return dict(zip(ordered, run_together(spark, *[refresh[n] for n in ordered])))
+
+
+def _stored_silver(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    silvers = _stored_silvers(spark, tables_dir, root)
+    return silvers["crimes"], silvers["stops"]
 
 
 def build_crime_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,16 +338,7 @@ def build_gold(spark: SparkSession, tables_dir: str, task: str = "all") -> DataF
     the task reads are refreshed."""
     needs = set().union(*[gold_plan.GOLD_INPUTS[t] for t in gold_plan.selected_tasks(task)])
     root = new_work_dir(spark, "build_gold")
-    refresh = {
-        "crimes": lambda: silver_plan.refresh_silver(
-            spark, landed_crimes(spark, tables_dir), schemas.CRIMES,
-            f"{root}/bronze/crimes", f"{root}/silver/crimes"),
-        "stops": lambda: silver_plan.refresh_silver(
-            spark, landed_stops(spark, tables_dir), schemas.STOPS,
-            f"{root}/bronze/stops", f"{root}/silver/stops"),
-    }
-    names = sorted(needs)
-    silvers = dict(zip(names, run_together(spark, *[refresh[n] for n in names])))
+    silvers = _stored_silvers(spark, tables_dir, root, tuple(needs))
     return gold_plan.build_gold(spark, silvers.get("crimes"), silvers.get("stops"),
                                 f"{root}/gold", f"{root}/staging", task)
 
