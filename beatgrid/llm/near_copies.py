@@ -8,11 +8,13 @@ differ by edits agrees often, one that only shares words or shuffled
 sentences does not.
 
 A bucket never becomes pairs of all its members. Each member is compared with
-the bucket's leader, its smallest id; members that match no leader stay in
-the bucket for the next pass, until none is left. Comparison is a banded
-alignment of the two word sequences: they are near copies if the edits
-(words inserted, deleted or replaced) are at most a fifth of the longer
-text. Links then form classes by repeated minimum-label steps.
+the bucket's leader, its smallest id. Members that do not match it are mostly
+short texts around one common line; they are bucketed again by two sketches
+at once, one member for each class found so far, and compared with every
+leader of that smaller bucket. Comparison is a banded alignment of the two
+word sequences: they are near copies if the edits (words inserted, deleted or
+replaced) are at most a fifth of the longer text. Links then form classes by
+repeated minimum-label steps.
 """
 
 from __future__ import annotations
@@ -217,23 +219,50 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 # Classes ----------------------------------------------------------------------
 
+def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (id, leader) within buckets, of rows (bucket, id, text) in order of their buckets.
+
+    A text that matches no leader of its bucket becomes one.
+    """
+    bucket, leaders = None, []
+    for batch in batches:
+        links = []
+        for first, last in slices(batch.column(2)):
+            words, at = word_hashes(batch.column(2).slice(first, last - first))
+            buckets, ids = (batch.column(i).slice(first, last - first).to_pylist() for i in (0, 1))
+            for i, doc in enumerate(ids):
+                if buckets[i] != bucket:
+                    bucket, leaders = buckets[i], []
+                own = words[at[i]: at[i + 1]]
+                matched = [leader for leader, text in leaders if near_copies(own, text)]
+                links += [(doc, leader) for leader in matched]
+                if not matched:
+                    leaders.append((doc, own.copy()))
+        docs, found = zip(*links, strict=True) if links else ([], [])
+        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(found, pa.int64())], names=["id", "leader"])
+
+
 def _links(texts: DataFrame, buckets: DataFrame) -> DataFrame:
     """Verified links (id, leader) between texts that share a bucket."""
-    found = None
-    while True:
-        leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-        members = stored(buckets.join(leaders.drop("n"), "bucket").where("id > leader"), "near_copies")
-        pairs = members.select("id", "leader").distinct()
-        rows = (pairs.join(texts, "id")
-                .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
-                .select("id", "leader", "text", "leader_text"))
-        new = stored(rows.mapInArrow(_aligned, "id long, leader long").distinct(), "near_copies")
-        found = new if found is None else found.unionByName(new)
-        rest = members.join(new, ["id", "leader"], "left_anti").select("bucket", "id")
-        open_buckets = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        buckets = stored(rest.join(open_buckets, "bucket", "left_semi"), "near_copies")
-        if buckets.isEmpty():
-            return found
+    leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"))
+    members = stored(buckets.join(leaders, "bucket").where("id > leader"), "near_copies")
+    rows = (members.select("id", "leader").distinct().join(texts, "id")
+            .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
+            .select("id", "leader", "text", "leader_text"))
+    links = stored(rows.mapInArrow(_aligned, "id long, leader long").distinct(), "near_copies")
+
+    rest = members.join(links, ["id", "leader"], "left_anti").select("bucket", "id")
+    other = F.col("other")
+    twice = (rest.join(buckets.select("id", F.col("bucket").alias("other")), "id").where("bucket <> other")
+             .select(F.xxhash64(F.least("bucket", other), F.greatest("bucket", other)).alias("bucket"), "id").distinct())
+    classes = classes_of_links(links)
+    ones = stored(twice.join(classes, "id", "left").groupBy("bucket", F.coalesce("class_id", "id").alias("class_id"))
+                  .agg(F.min("id").alias("id")), "near_copies")
+    shared = ones.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    rows = (ones.join(shared, "bucket", "left_semi").join(texts, "id").select("bucket", "id", "text")
+            .repartition("bucket").sortWithinPartitions("bucket", "id"))
+    more = stored(rows.mapInArrow(_led, "id long, leader long").distinct(), "near_copies")
+    return links.unionByName(more)
 
 
 def classes_of_links(links: DataFrame) -> DataFrame:
