@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from beatgrid.llm.tables import stored
 
-STRETCH = 100
+STRETCH = 200
 TABLES = 3
-#: Cells per table of a published fingerprint.
+#: Cells per table of a published fingerprint, a power of two.
 PUBLISHED_CELLS = 4
 SWEEPS = 2
 
@@ -48,16 +48,20 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(_CHECK))
 
 
-def fingerprint(digests: Column, cells: int = PUBLISHED_CELLS) -> Column:
-    """Sketch of a set of digests as text: count, digests and checks of each cell in hexadecimal."""
-    def cell(number: Column) -> Column:
-        own = F.filter(digests, lambda d: F.exists(F.array(*[
-            _cell(d, t, F.lit(cells)) for t in range(TABLES)]), lambda c: c == number))
-        total = F.aggregate(own, F.struct(F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("c")),
-                            lambda a, d: F.struct(a["d"].bitwiseXOR(d).alias("d"), a["c"].bitwiseXOR(_check(d)).alias("c")))
+def fingerprint(digests: Column) -> Column:
+    """Small sketch of a set of digests as text: count, digests and checks of each cell in hexadecimal.
+
+    Cells are picked by bits of the digests, so a fingerprint costs no further hashing of them.
+    """
+    nothing = F.struct(F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("c"))
+
+    def cell(table: int, number: int) -> Column:
+        own = F.filter(digests, lambda d: F.shiftright(d, 8 * table).bitwiseAND(PUBLISHED_CELLS - 1) == number)
+        total = F.aggregate(own, nothing, lambda a, d: F.struct(
+            a["d"].bitwiseXOR(d).alias("d"), a["c"].bitwiseXOR(_check(d)).alias("c")))
         return F.concat_ws(".", F.hex(F.size(own)), F.hex(total["d"]), F.hex(total["c"]))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(TABLES * cells - 1).cast("long")), cell), "-")
+    return F.concat_ws("-", *[cell(t, n) for t in range(TABLES) for n in range(PUBLISHED_CELLS)])
 
 
 # Peeling ----------------------------------------------------------------------
