@@ -18,8 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatgrid.llm.tables import stored
+
 MOST_REPEATS = 3
 SLICES = 4096
+#: With at most so many sources, their decisions are sent to every task instead of shuffling the documents.
+SENT_SOURCES = 100_000
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -123,6 +127,9 @@ def _sampled(slice_col: str, key_col: str) -> Column:
 
 def with_copies(sized: DataFrame, cuts: DataFrame, source_col: str = "source") -> DataFrame:
     """``sized`` with source_size, target and ``copies``: how often the mix takes each document."""
+    cuts = stored(cuts, "mixing")
+    if cuts.count() <= SENT_SOURCES:
+        cuts = F.broadcast(cuts)
     kept = [c for c in sized.columns if c not in ("source_size", "target", "copies")]
     rows = sized.select(*kept, _slice(F.col("sample_key")).alias("_slice"))
     chosen = (F.col("rest") > 0) & (_sampled("_slice", "sample_key") | (F.col("sample_key") == F.col("closing_key")))

@@ -29,6 +29,8 @@ DIMENSIONS = 64
 SPARSITY = 8
 NEIGHBOURS = 2
 HIDDEN = 32
+#: Text that is turned into vectors at once, which bounds memory.
+TEXT_BYTES = 1 << 18
 STEPS = 600
 #: A document is good if its score reaches this.
 THRESHOLD = 0.3
@@ -75,7 +77,7 @@ def _numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """Mean word vector of each text; zeros for a text without words."""
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for first, last in slices(texts):
+    for first, last in slices(texts, TEXT_BYTES):
         numbers, at = _numbers(texts.slice(first, last - first))
         counts = np.diff(at)
         full = np.flatnonzero(counts)
@@ -91,7 +93,7 @@ def word_vectors(texts: pa.Array) -> np.ndarray:
     for _ in range(SPARSITY):
         own[np.arange(VECTORS), random.integers(DIMENSIONS, size=VECTORS)] += random.choice([-1, 1], VECTORS)
     contexts = np.zeros_like(own)
-    for first, last in slices(texts):
+    for first, last in slices(texts, TEXT_BYTES):
         numbers, at = _numbers(texts.slice(first, last - first))
         text = np.repeat(np.arange(len(at) - 1), np.diff(at))
         for away in range(1, NEIGHBOURS + 1):
@@ -165,8 +167,8 @@ def with_scores(docs: DataFrame, model: Model, text_col: str = "text", score_col
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        return texts.__class__(shared.value.scores(_pooled(shared.value.vectors, pa.array(texts, pa.string()))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(_pooled(shared.value.vectors, texts)), pa.float64())
 
     return docs.withColumn(score_col, score(F.col(text_col).cast("string")))

@@ -41,13 +41,13 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``SLICE_BYTES`` of text each."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes of text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield first, last
         first = last
 
