@@ -112,10 +112,10 @@ def percent_of(part: str, total: str) -> Column:
 def json_array_texts(body: ColumnOrName) -> Column:
     """Elements of a JSON array body as raw JSON texts.
 
-    Null when the body is null, is not valid JSON or its top level is not an
-    array; an empty array for ``[]``. Trailing text after the closing bracket
-    makes the body invalid.
+    Null when the body is null, is not valid JSON or its top level is not one
+    array; an empty array for ``[]``. The body is parsed as the only element
+    of an enclosing array, so text before or after it makes it invalid.
     """
-    body = _col(body)
-    arr = F.from_json(body, "array<string>")
-    return F.when(body.rlike(r"\]\s*$"), arr)
+    whole = F.from_json(F.concat(F.lit('{"a":['), _col(body), F.lit("]}")), "a array<array<string>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["a"]
+    return F.when(F.size(whole) == 1, whole[0])

@@ -1,29 +1,27 @@
 """Bronze: landed batches appended once each, under the declared schema.
 
 A batch is every landed row sharing one ``ingestion_time``; its id is that
-time in UTC microseconds, kept in a ``batch_id`` column. Bronze is laid out
-by landing month (``landed_month``), so the number of folders grows with
-calendar time, not with the number of fetches: one fetch per area, month and
-dataset would otherwise give a folder (and small files) per batch.
-
-Loading appends only the batches bronze does not hold yet: a left anti
-join against the stored ``batch_id`` column within the incoming rows'
-landing months and id range (a one-column scan of a few files). Spark's
-commit protocol publishes an append only when the whole job succeeds, so a
-failed load adds nothing and its rerun appends the missing batches; a
-rerun after success appends nothing.
+time in UTC microseconds, kept in a ``batch_id`` column. Every load is a
+numbered folder of its own, laid out by landing month (``landed_month``), so
+a month gets a few files and not one per fetch.
+
+Spark moves a job's files into place one by one, so a load that is stopped
+may leave some of them. It has no finish marker then: readers ignore its
+folder and the next load replaces it. A batch in a finished load is complete,
+so a rerun adds exactly the batches that are missing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beatgrid.functions.columns import utc_date
 from beatgrid.sources.raw import read_raw
-from beatgrid.sources.tables import path_exists
+from beatgrid.sources.tables import committed_versions, version_note, version_path, write_version
 
 BATCH_COLUMN = "batch_id"
 MONTH_COLUMN = "landed_month"
@@ -39,97 +37,55 @@ def landed_month(ts_col: str = "ingestion_time"):
     return F.date_format(utc_date(ts_col), "yyyy-MM")
 
 
-def batch_month(batch_col: str = BATCH_COLUMN):
-    """Landing month of a batch id, the same value ``landed_month`` gives its rows."""
-    return F.date_format(utc_date(F.timestamp_micros(F.col(batch_col))), "yyyy-MM")
+def finished_loads(spark: SparkSession, bronze_path: str) -> list[int]:
+    """Numbers of the loads that finished, oldest first."""
+    return committed_versions(spark, bronze_path)
 
 
-@dataclass(frozen=True)
-class BatchSpan:
-    """Where a set of batches lies in bronze: their landing months and id range."""
-
-    months: list[str]
-    first: int | None
-    last: int | None
-
-
-def batch_span(batch_ids: DataFrame) -> BatchSpan:
-    """Landing months and smallest and largest id of a set of batch ids (one small aggregate)."""
-    row = batch_ids.agg(
-        F.collect_set(batch_month()).alias("months"),
-        F.min(BATCH_COLUMN).alias("first"),
-        F.max(BATCH_COLUMN).alias("last"),
-    ).first()
-    return BatchSpan(sorted(row["months"] or []), row["first"], row["last"])
-
-
-def _within(stored: DataFrame, span: BatchSpan) -> DataFrame:
-    """Bronze rows in the span's month folders and id range (both reach the scan)."""
-    return (stored.where(F.col(MONTH_COLUMN).isin(span.months))
-            .where(F.col(BATCH_COLUMN).between(span.first, span.last)))
-
-
-def loaded_batches(spark: SparkSession, bronze_path: str,
-                   span: BatchSpan | None = None) -> DataFrame | None:
-    """Batch ids already in bronze, optionally only those within ``span``.
-
-    A span prunes the scan to its months' folders and, through Parquet
-    footer statistics, to the files holding ids in its range.
-    """
-    if not path_exists(spark, bronze_path):
-        return None
-    stored = spark.read.parquet(bronze_path)
-    if span is not None:
-        stored = _within(stored, span)
-    return stored.select(BATCH_COLUMN).distinct()
-
-
-def read_batches(spark: SparkSession, bronze_path: str, batch_ids: DataFrame,
-                 span: BatchSpan) -> DataFrame:
-    """Bronze rows of the given batches, whose layout is ``span`` (see ``batch_span``).
-
-    The months prune the scan to their folders, and the id range is pushed
-    to the Parquet reader, whose footer statistics skip the files and row
-    groups of other batches in those months. Picking new batches so costs
-    about their own size, not that of their months or of all of bronze.
-    """
-    return _within(spark.read.parquet(bronze_path), span).join(batch_ids, BATCH_COLUMN, "left_semi")
+def read_loads(spark: SparkSession, bronze_path: str, loads: list[int]) -> DataFrame:
+    """Rows of the given finished loads (at least one), under the schema that the newest one noted."""
+    schema = T.StructType.fromJson(json.loads(version_note(spark, bronze_path, loads[-1])))
+    rows = spark.read.schema(schema).option("basePath", bronze_path)
+    return rows.parquet(*[version_path(bronze_path, n) for n in loads]).select(schema.names)
 
 
 def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
                 collapse_repeats: bool) -> None:
-    """Append the batches of ``landed`` that bronze lacks.
+    """Add the batches of ``landed`` that bronze lacks, as one more load.
 
-    Which batches bronze holds is read only from the landing-month folders
-    and batch-id range of the incoming rows, so a load scans what it adds
-    to, not all of bronze.
+    Which batches bronze holds is read only from the landing months and
+    batch-id range of the incoming rows, so a load scans what it adds to, not
+    all of bronze. A first load without rows still notes the schema; later
+    ones that add nothing leave no load.
 
     ``collapse_repeats`` removes rows repeated with every column equal within
     a batch: for crimes such a repeat is one batch landed twice. Stops keep
     repeats, since identical stop rows can be different people searched
     together. The ``rebalance`` hint clusters rows by landing month before
     the write, and adaptive execution splits a month that exceeds the
-    advisory partition size over several writers and merges small ones: a
-    month gets files of a sensible size, instead of every task writing a
-    small file into every month, and a month or batch holding a large share
-    of all rows is still written in parallel.
+    advisory partition size over several writers and merges small ones.
     """
     rows = landed.withColumns({BATCH_COLUMN: batch_id(), MONTH_COLUMN: landed_month()})
-    if path_exists(spark, bronze_path):
-        # Only the landing months and id range of the incoming rows can hold their batches.
-        span = batch_span(rows.select(BATCH_COLUMN))
-        if not span.months:
+    loads = finished_loads(spark, bronze_path)
+    if loads:
+        span = rows.agg(F.collect_set(MONTH_COLUMN).alias("months"), F.min(BATCH_COLUMN).alias("first"),
+                        F.max(BATCH_COLUMN).alias("last")).first()
+        if not span["months"]:
+            return
+        stored = (read_loads(spark, bronze_path, loads).where(F.col(MONTH_COLUMN).isin(span["months"]))
+                  .where(F.col(BATCH_COLUMN).between(span["first"], span["last"])))
+        rows = rows.join(stored.select(BATCH_COLUMN).distinct(), BATCH_COLUMN, "left_anti")
+        if rows.isEmpty():
             return
-        rows = rows.join(loaded_batches(spark, bronze_path, span), BATCH_COLUMN, "left_anti")
     if collapse_repeats:
         rows = rows.distinct()
-    (rows.hint("rebalance", MONTH_COLUMN)
-        .write.mode("append").partitionBy(MONTH_COLUMN).parquet(bronze_path))
+    write_version(spark, rows.hint("rebalance", MONTH_COLUMN), bronze_path, loads[-1] + 1 if loads else 1,
+                  note=rows.schema.json(), by=(MONTH_COLUMN,))
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:
-    """Bronze rows with the landed columns (layout and batch columns dropped)."""
-    return spark.read.parquet(bronze_path).select(*columns)
+    """All bronze rows with the landed columns (layout and batch columns dropped)."""
+    return read_loads(spark, bronze_path, finished_loads(spark, bronze_path)).select(*columns)
 
 
 def landed_from_raw(spark: SparkSession, raw_dataset_path: str, log: DataFrame,

@@ -39,8 +39,8 @@ MEASURES = {
 
 
 def mart_summary(spark: SparkSession, mart: str, path: str) -> DataFrame:
-    """One row for a stored mart: its name, row count and measure total."""
-    stored = spark.read.parquet(path)
+    """One row for a stored mart: its name, row count and measure total (zeros for an empty mart)."""
+    stored = spark.read.schema(f"{MEASURES[mart]} long").parquet(path)
     return stored.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.coalesce(F.sum(MEASURES[mart]), F.lit(0)).cast("long").alias("measure_total"),

@@ -2,20 +2,16 @@
 
 Silver is a versioned table (``version=N`` folders, each finished one
 marked). A refresh reads the newest finished version, merges in the bronze
-batches that version has not absorbed yet, and writes version N+1. It never
+loads that version has not absorbed yet, and writes version N+1. It never
 overwrites the folder it reads, so a failure leaves the previous version
-intact, and a rerun recomputes the same next version. Beside each version a
-manifest lists the bronze batch ids it absorbed, so batches that reached
-bronze before a crash are still merged by the next run.
+intact, and a rerun recomputes the same next version. A version's marker
+notes the last bronze load it absorbed, so loads that reached bronze before a
+stop are merged by the next run, and no refresh scans bronze to find them.
 
 For crimes, stops and forces the cleaning is row by row, so only the new
-batches are cleaned and merged into the previous version; their rows are
-read from the bronze folders of their landing months alone, with their id
-range pushed to the Parquet reader, so a refresh scans about what was
-added, plus the batch-id column, not all of bronze.
-Category cleaning first reduces rows by name across all landings, so
-categories (a list of fixed size) are rebuilt from the whole of bronze on
-every refresh.
+loads are read, cleaned and merged into the previous version. Category
+cleaning first reduces rows by name across all landings, so categories (a
+list of fixed size) are rebuilt from the whole of bronze on every refresh.
 """
 
 from __future__ import annotations
@@ -25,19 +21,13 @@ from pyspark.sql import functions as F
 
 from beatgrid import schemas
 from beatgrid.operators.merge import dataset
-from beatgrid.plans.bronze import (
-    BATCH_COLUMN,
-    MONTH_COLUMN,
-    batch_id,
-    batch_span,
-    load_bronze,
-    read_batches,
-)
+from beatgrid.plans.bronze import BATCH_COLUMN, MONTH_COLUMN, batch_id, finished_loads, load_bronze, read_loads
 from beatgrid.sources.tables import (
     committed_versions,
-    path_exists,
     read_parquet,
     remove_version,
+    version_note,
+    version_path,
     write_version,
 )
 
@@ -45,20 +35,6 @@ ROW_WISE_CLEANING = {schemas.CRIMES: True, schemas.STOPS: True, schemas.FORCES:
                      schemas.CATEGORIES: False}
 COLLAPSE_REPEATS = {schemas.CRIMES: True, schemas.STOPS: False, schemas.FORCES: False,
                     schemas.CATEGORIES: False}
-# Manifest column: the silver version that absorbed each bronze batch.
-ABSORBED_IN = "absorbed_in"
-
-
-def version_path(silver_root: str, version: int) -> str:
-    return f"{silver_root}/version={version:010d}"
-
-
-def manifests_root(silver_root: str) -> str:
-    return f"{silver_root}/_manifests"
-
-
-def manifest_path(silver_root: str, version: int) -> str:
-    return f"{manifests_root(silver_root)}/version={version:010d}"
 
 
 def newest_version(spark: SparkSession, silver_root: str) -> int | None:
@@ -74,47 +50,25 @@ def latest_silver(spark: SparkSession, silver_root: str) -> DataFrame | None:
 
 def merge_bronze_into_silver(spark: SparkSession, data_type: str, bronze_path: str,
                              silver_root: str) -> DataFrame:
-    """Merge bronze batches not yet in silver into a new silver version.
+    """Merge bronze loads not yet in silver into a new silver version.
 
     Returns the newest silver, unchanged when there was nothing new.
     """
     spec = dataset(data_type)
-    bronze = spark.read.parquet(bronze_path)
-    landed_columns = [c for c in bronze.columns if c not in (BATCH_COLUMN, MONTH_COLUMN)]
-    versions = committed_versions(spark, silver_root)
-    previous = versions[-1] if versions else None
-    batch_ids = bronze.select(BATCH_COLUMN).distinct()
-
-    # The next manifest is written first and read back, so the merge below
-    # absorbs exactly the batches it lists, whatever lands meanwhile. Each
-    # batch id carries the version that absorbed it, so this version's new
-    # batches are a filter on the stored manifest. When there are none, the
-    # next refresh simply writes the manifest again.
-    version = (previous or 0) + 1
-    if previous is None:
-        manifest = batch_ids.withColumn(ABSORBED_IN, F.lit(version))
-    else:
-        absorbed = spark.read.parquet(manifest_path(silver_root, previous))
-        pending = batch_ids.join(absorbed.select(BATCH_COLUMN), BATCH_COLUMN, "left_anti")
-        manifest = absorbed.unionByName(pending.withColumn(ABSORBED_IN, F.lit(version)))
-    manifest.write.mode("overwrite").parquet(manifest_path(silver_root, version))
-    new_ids = (spark.read.parquet(manifest_path(silver_root, version))
-               .where(F.col(ABSORBED_IN) == version).select(BATCH_COLUMN))
-    span = batch_span(new_ids)
-    if not span.months:
+    loads = finished_loads(spark, bronze_path)
+    previous = newest_version(spark, silver_root)
+    absorbed = int(version_note(spark, silver_root, previous)) if previous else 0
+    new = [n for n in loads if n > absorbed]
+    if not new:
         return latest_silver(spark, silver_root)
 
-    if ROW_WISE_CLEANING[data_type]:
-        new_rows = read_batches(spark, bronze_path, new_ids, span)
-        incoming = spec.clean(new_rows.select(*landed_columns))
-        if previous is None:
-            merged = spec.merge(incoming)
-        else:
-            merged = spec.merge_into(read_parquet(spark, version_path(silver_root, previous)), incoming)
+    row_wise = ROW_WISE_CLEANING[data_type]
+    incoming = spec.clean(read_loads(spark, bronze_path, new if row_wise else loads).drop(BATCH_COLUMN, MONTH_COLUMN))
+    if previous and row_wise:
+        merged = spec.merge_into(latest_silver(spark, silver_root), incoming)
     else:
-        merged = spec.merge(spec.clean(bronze.select(*landed_columns)))
-    path = write_version(spark, merged, silver_root, version)
-    return read_parquet(spark, path)
+        merged = spec.merge(incoming)
+    return read_parquet(spark, write_version(spark, merged, silver_root, (previous or 0) + 1, note=str(loads[-1])))
 
 
 def refresh_silver(spark: SparkSession, landed: DataFrame, data_type: str,
@@ -126,8 +80,6 @@ def refresh_silver(spark: SparkSession, landed: DataFrame, data_type: str,
     """
     dataset(data_type)
     load_bronze(spark, landed, bronze_path, COLLAPSE_REPEATS[data_type])
-    if not path_exists(spark, bronze_path):
-        return latest_silver(spark, silver_root)
     return merge_bronze_into_silver(spark, data_type, bronze_path, silver_root)
 
 
@@ -141,8 +93,7 @@ def replay_batches(spark: SparkSession, landed: DataFrame, data_type: str,
     landing) are brought to the driver to order the steps.
 
     A replay keeps the two newest versions it wrote (the newest, and the
-    one a repeated step reads) and removes its own older ones with their
-    manifests, so storage stays at two copies of silver however many
+    one a repeated step reads) and removes its own older ones, so storage stays at two copies of silver however many
     batches are replayed. Versions from earlier runs are never touched.
     """
     batch_micros = [r[0] for r in landed.select(batch_id().alias("b")).distinct()
@@ -160,6 +111,5 @@ def replay_batches(spark: SparkSession, landed: DataFrame, data_type: str,
             newest = version
         for old in written[:-2]:
             remove_version(spark, silver_root, old)
-            remove_version(spark, manifests_root(silver_root), old)
         del written[:-2]
     return result

@@ -80,10 +80,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to record a finished step)."""
+def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a marker file that records a finished step, with a short note for later steps."""
     fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    out.write(bytearray(note.encode()))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The note of a marker file."""
+    fs, p = _fs_path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
 
 
 # Writes ----------------------------------------------------------------------
@@ -174,15 +186,25 @@ def latest_version_path(spark: SparkSession, root: str, before: int | None = Non
     return f"{root}/{_version_name(versions[-1])}" if versions else None
 
 
-def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of a versioned table and mark it finished.
+def version_path(root: str, version: int) -> str:
+    return f"{root}/{_version_name(version)}"
+
+
+def version_note(spark: SparkSession, root: str, version: int) -> str:
+    """What ``write_version`` noted in the finish marker of a version."""
+    return read_marker(spark, f"{version_path(root, version)}/{DONE_MARKER}")
+
+
+def write_version(spark: SparkSession, df: DataFrame, root: str, version: int, note: str = "",
+                  by: tuple[str, ...] = ()) -> str:
+    """Write ``df``, laid out by ``by``, as version ``version`` of a versioned table and mark it finished.
 
     Writing the same version again (a retried step) replaces it, so a
     restart repeats no work twice; readers only see finished versions.
     """
-    path = f"{root}/{_version_name(version)}"
-    df.write.mode("overwrite").parquet(path)
-    write_marker(spark, f"{path}/{DONE_MARKER}")
+    path = version_path(root, version)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
+    write_marker(spark, f"{path}/{DONE_MARKER}", note)
     return path
 
 

@@ -94,20 +94,31 @@ def test_refresh_merges_batches_of_other_months_left_in_bronze(spark, scratch):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_new_batches_are_read_from_their_month_folders_and_id_range_only(spark, scratch):
-    landed = read_table(spark, tables_dir(ODD), "crime_records")
+def test_bronze_load_replaces_what_a_stopped_load_left(spark, scratch):
+    """Files of a load without finish marker, few or many, are neither read nor counted as loaded."""
+    landed = read_table(spark, tables_dir(ODD), "stop_searches")
     path = os.path.join(scratch, "bronze")
-    bronze.load_bronze(spark, landed, path, collapse_repeats=True)
-    newest = spark.read.parquet(path).select(F.max(bronze.BATCH_COLUMN).alias(bronze.BATCH_COLUMN))
-    span = bronze.batch_span(newest)
-    assert len(span.months) == 1 and span.first == span.last
-    rows = bronze.read_batches(spark, path, newest, span)
-    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
-    assert f"PartitionFilters: [isnotnull({bronze.MONTH_COLUMN}" in plan
-    assert f"GreaterThanOrEqual({bronze.BATCH_COLUMN},{span.first})" in plan
-    stamp = landed.select(F.max("ingestion_time")).first()[0]
-    want = landed.where(F.col("ingestion_time") == stamp).distinct()
-    assert spark_rows(rows.select(*landed.columns)) == spark_rows(want)
+    for number, part in ((1, landed.limit(20)), (2, landed)):
+        left = f"{path}/version={number:010d}"
+        (part.withColumns({bronze.BATCH_COLUMN: bronze.batch_id(), bronze.MONTH_COLUMN: bronze.landed_month()})
+             .write.partitionBy(bronze.MONTH_COLUMN).parquet(left))
+    os.makedirs(f"{path}/version=0000000003/_temporary/0")
+    bronze.load_bronze(spark, landed, path, collapse_repeats=False)
+    bronze.load_bronze(spark, landed, path, collapse_repeats=False)
+    assert bronze.finished_loads(spark, path) == [1]
+    assert spark_rows(bronze.read_bronze(spark, path, landed.columns)) == spark_rows(landed)
+
+
+def test_jobs_take_empty_input(spark, scratch):
+    landed = read_table(spark, tables_dir(ODD), "crime_records")
+    none = landed.where("false")
+    first = silver.refresh_silver(spark, none, schemas.CRIMES, f"{scratch}/bronze", f"{scratch}/silver")
+    assert first.count() == 0
+    marts = gold.crime_marts_summary(spark, gold.build_crime_marts(spark, first, f"{scratch}/gold")).collect()
+    assert len(marts) == 4 and all((m.row_count, m.measure_total) == (0, 0) for m in marts)
+    silver.refresh_silver(spark, none, schemas.CRIMES, f"{scratch}/bronze", f"{scratch}/silver")
+    then = silver.refresh_silver(spark, landed, schemas.CRIMES, f"{scratch}/bronze", f"{scratch}/silver")
+    assert spark_rows(then) == spark_rows(merge.silver_crimes(landed))
 
 
 def test_categories_refresh_from_whole_bronze(spark, scratch):
@@ -129,7 +140,6 @@ def test_replay_of_small_batches_equals_full_refresh(spark, scratch):
     assert spark_rows(got) == spark_rows(merge.silver_crimes(subset))
     # One version per batch, numbered from 1; only the two newest are kept.
     assert _stored_versions(f"{root}/silver") == [len(first) - 1, len(first)]
-    assert _stored_versions(f"{root}/silver/_manifests") == [len(first) - 1, len(first)]
 
 
 def test_replay_resumes_after_a_stop(spark, scratch):
