@@ -343,6 +343,11 @@ def build_gold(spark: SparkSession, tables_dir: str, task: str = "all") -> DataF
                                 f"{root}/gold", f"{root}/staging", task)
 
 
+def build_gold_task(spark: SparkSession, tables_dir: str, task: str = "search_outcome") -> DataFrame:
+    """The marts of one gold task, by default those of search outcomes."""
+    return build_gold(spark, tables_dir, task)
+
+
 def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill into a fresh raw folder, starting from a copy of the given fetch log."""
     root = new_work_dir(spark, "ingest_backfill")

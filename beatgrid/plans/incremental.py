@@ -8,18 +8,14 @@ trend is recomputed for those months alone and written with dynamic
 partition overwrite, so every other stored partition is left as it was.
 
 A touched month can end with no crimes at all (its only crimes were
-re-landed under another month). Dynamic overwrite writes no rows there, so
-such a month is replaced with nothing by a static-partition
-``INSERT OVERWRITE`` through a temporary catalog registration of the
-stored table. The month with null year and month cannot be named in a
-static partition spec; it holds every crime with a malformed month, and is
-left to the dynamic overwrite.
+re-landed under another month). It is then stored as one row with the count
+0, which replaces its old rows and which readers leave out. Crimes with a
+malformed month form the partition with null year and month, which is
+refreshed like any other.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,27 +62,13 @@ def refresh_trend_partitions(spark: SparkSession, trend_path: str, before: DataF
     """
     months = touched_months(before, after, incoming)
     cond = [after["year"].eqNullSafe(months["year"]), after["month_num"].eqNullSafe(months["month_num"])]
-    affected = after.join(months, cond, "left_semi")
-    overwrite_partitioned(crime_marts.crime_trend(affected), trend_path, MONTH_LAYOUT, dynamic=True)
-    still = affected.select("year", "month_num").distinct()
-    gone = months.join(still, [months["year"].eqNullSafe(still["year"]),
-                               months["month_num"].eqNullSafe(still["month_num"])], "left_anti")
-    emptied = [(r.year, r.month_num) for r in gone.where(F.col("year").isNotNull()).collect()]
-    if emptied:
-        clear_trend_months(spark, trend_path, emptied)
-    return spark.read.parquet(trend_path).select(*TREND_COLUMNS)
-
-
-def clear_trend_months(spark: SparkSession, trend_path: str, months: list[tuple[int, int]]) -> None:
-    """Replace the given stored month partitions of a trend table with no rows."""
-    name = f"beatgrid_trend_{uuid.uuid4().hex}"
-    spark.catalog.createTable(name, path=trend_path, source="parquet")
-    try:
-        spark.catalog.recoverPartitions(name)
-        for year, month in months:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (year={int(year)}, month_num={int(month)}) "
-                "SELECT CAST(NULL AS STRING) AS category, CAST(NULL AS BIGINT) AS crime_count WHERE false"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    trend = crime_marts.crime_trend(after.join(months, cond, "left_semi")).select(*TREND_COLUMNS)
+    emptied = months.join(after.select("year", "month_num").distinct(), cond, "left_anti").select(
+        "year", "month_num", F.lit(None).cast("string").alias("category"), F.lit(0).cast("long").alias("crime_count"))
+    overwrite_partitioned(trend.unionByName(emptied), trend_path, MONTH_LAYOUT, dynamic=True)
+    return read_trend(spark, trend_path)
+
+
+def read_trend(spark: SparkSession, trend_path: str) -> DataFrame:
+    """The stored trend, without the rows that mark emptied months."""
+    return spark.read.parquet(trend_path).where("crime_count > 0").select(*TREND_COLUMNS)

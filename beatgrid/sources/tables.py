@@ -24,6 +24,7 @@ from beatgrid import schemas
 
 LANDED_SCHEMAS = {
     "crime_records": schemas.landed(schemas.CRIME),
+    "crime_corrections": schemas.landed(schemas.CRIME),
     "stop_searches": schemas.landed(schemas.STOP),
     "force_profiles": schemas.landed(schemas.FORCE),
     "crime_categories": schemas.landed(schemas.CATEGORY),

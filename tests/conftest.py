@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import Row, SparkSession
 
 TABLES = [
-    "crime_records", "stop_searches", "force_profiles", "crime_categories",
+    "crime_records", "crime_corrections", "stop_searches", "force_profiles", "crime_categories",
     "fetch_log", "areas", "api_responses",
 ]
 
