@@ -10,7 +10,8 @@ Cells with a single digest give it away; taking it out of the other tables
 opens further cells (peeling). If cells stay closed, the sketch was too small
 and the pair is tried again with a larger one.
 
-Peeling runs for all pairs at once, as aggregates over (pair, cell) rows.
+Peeling runs for all pairs at once, as aggregates over (pair, cell) rows that
+share one shuffle of the digests.
 """
 
 from __future__ import annotations
@@ -94,7 +95,9 @@ def differences(pairs: DataFrame) -> DataFrame:
     ``right``. Pairs whose sets are equal give no row.
     """
     found = None
-    pairs = pairs.withColumn("cells", F.floor((F.size("left") + F.size("right")) / 2).cast("long") + 4)
+    # Each pair stays in one partition, so the aggregates below need no further shuffle.
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(parts, "pair").withColumn("cells", F.floor((F.size("left") + F.size("right")) / 2).cast("long") + 4)
     while True:
         both = F.posexplode(F.concat("left", "right")).alias("place", "digest")
         digests = pairs.select("pair", "side", "cells", F.size("left").alias("lefts"), both)
