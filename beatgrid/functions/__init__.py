@@ -1,36 +1 @@
 """Column expressions used across the pipeline."""
-
-from beatgrid.functions.columns import (
-    blank_to,
-    fill,
-    flag,
-    is_blank,
-    json_array_texts,
-    leading_date,
-    month_number,
-    month_year,
-    newest_first,
-    parse_number,
-    percent_of,
-    round_grid,
-    utc_date,
-)
-from beatgrid.functions.outcomes import FRIENDLY_OUTCOMES, friendly_outcome
-
-__all__ = [
-    "FRIENDLY_OUTCOMES",
-    "blank_to",
-    "fill",
-    "flag",
-    "friendly_outcome",
-    "is_blank",
-    "json_array_texts",
-    "leading_date",
-    "month_number",
-    "month_year",
-    "newest_first",
-    "parse_number",
-    "percent_of",
-    "round_grid",
-    "utc_date",
-]
