@@ -10,8 +10,8 @@ sentences does not.
 A bucket never becomes pairs of all its members. Each member is compared with
 the bucket's leader, its smallest id. Members that do not match it are mostly
 short texts around one common line; they are bucketed again by two sketches
-at once, one member for each class found so far, and compared with every
-leader of that smaller bucket. Comparison is a banded alignment of the two
+at once, one member for each class found so far, and compared with those
+leaders of that smaller bucket that may share most of their shingles. Comparison is a banded alignment of the two
 word sequences: they are near copies if the edits (words inserted, deleted or
 replaced) are at most a fifth of the longer text. Links then form classes by
 repeated minimum-label steps.
@@ -172,6 +172,18 @@ def _edits_by_rows(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     return edits if edits <= most else None
 
 
+def _word_pairs(words: np.ndarray) -> np.ndarray:
+    """Hash of each two words that follow each other."""
+    return mixed(words[:-1] * np.uint64(3) + words[1:])
+
+
+def _lacking(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values one of the arrays has beyond the other, repeats counted: the larger of both numbers."""
+    found, counts = np.unique(np.concatenate([a, b]), return_inverse=True)
+    difference = np.bincount(counts[: len(a)], minlength=len(found)) - np.bincount(counts[len(a):], minlength=len(found))
+    return int(max(difference[difference > 0].sum(), -difference[difference < 0].sum()))
+
+
 def near_copies(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) -> bool:
     """Whether at most ``1 - least`` of the longer text's words need an edit to turn one text into the other."""
     most = int((1 - least) * max(len(a), len(b)) + 1e-9)
@@ -189,10 +201,8 @@ def near_copies(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) ->
         return True
     if not len(a) or not len(b):
         return False
-    # Words that the other text lacks each need an edit of their own.
-    found, counts = np.unique(np.concatenate([a, b]), return_inverse=True)
-    difference = np.bincount(counts[: len(a)], minlength=len(found)) - np.bincount(counts[len(a):], minlength=len(found))
-    if max(difference[difference > 0].sum(), -difference[difference < 0].sum()) > most:
+    # Words that the other text lacks each need an edit of their own; an edit changes two pairs of words at most.
+    if _lacking(a, b) > most or _lacking(_word_pairs(a), _word_pairs(b)) > 2 * most:
         return False
     for band in (16, 64, 256):
         if band >= most:
@@ -219,25 +229,60 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 # Classes ----------------------------------------------------------------------
 
+class _Leaders:
+    """Texts of one bucket that are no copies of each other.
+
+    The shingles of each text are counted in ``CELLS`` cells by their hashes.
+    Counts never differ by more than the shingles do, so one numpy step finds
+    all leaders that may share ``MIN_SIMILARITY`` of their shingles with a
+    text; only those are aligned with it.
+    """
+
+    CELLS = 1024
+
+    def __init__(self) -> None:
+        self.texts: list[tuple[int, np.ndarray]] = []
+        self.counts = np.zeros((4, self.CELLS), np.int16)
+        self.sizes = np.zeros(4, np.int64)
+
+    def matched(self, doc: int, words: np.ndarray, shingles: np.ndarray) -> list[int]:
+        """Ids of the leaders that a text is a near copy of; if there are none, it becomes one."""
+        cells = np.bincount((shingles % np.uint64(self.CELLS)).astype(np.int64), minlength=self.CELLS)
+        own, found = np.minimum(cells, np.iinfo(np.int16).max // 2).astype(np.int16), []
+        for first in range(0, len(self.texts), 256):
+            last = min(first + 256, len(self.texts))
+            apart = np.abs(self.counts[first:last] - own).sum(axis=1, dtype=np.int64)
+            either = (self.sizes[first:last] + len(shingles) + apart) / 2
+            for i in np.flatnonzero(apart <= (1 - MIN_SIMILARITY) * either + 1e-9) + first:
+                if near_copies(words, self.texts[i][1]):
+                    found.append(self.texts[i][0])
+        if not found:
+            at = len(self.texts)
+            if at == len(self.sizes):
+                self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
+                self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
+            self.counts[at], self.sizes[at] = own, len(shingles)
+            self.texts.append((doc, words.copy()))
+        return found
+
+
 def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links (id, leader) within buckets, of rows (bucket, id, text) in order of their buckets.
 
-    A text that matches no leader of its bucket becomes one.
+    Every text must have a word.
     """
-    bucket, leaders = None, []
+    bucket, leaders = None, _Leaders()
     for batch in batches:
         links = []
         for first, last in slices(batch.column(2)):
             words, at = word_hashes(batch.column(2).slice(first, last - first))
+            shingles, starts = _shingles(words, at)
             buckets, ids = (batch.column(i).slice(first, last - first).to_pylist() for i in (0, 1))
             for i, doc in enumerate(ids):
                 if buckets[i] != bucket:
-                    bucket, leaders = buckets[i], []
-                own = words[at[i]: at[i + 1]]
-                matched = [leader for leader, text in leaders if near_copies(own, text)]
-                links += [(doc, leader) for leader in matched]
-                if not matched:
-                    leaders.append((doc, own.copy()))
+                    bucket, leaders = buckets[i], _Leaders()
+                links += [(doc, leader) for leader in leaders.matched(
+                    doc, words[at[i]: at[i + 1]], shingles[starts[i]: starts[i + 1]])]
         docs, found = zip(*links, strict=True) if links else ([], [])
         yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(found, pa.int64())], names=["id", "leader"])
 
