@@ -10,7 +10,11 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatgrid import schemas
 from beatgrid.operators import clean as clean_ops
@@ -358,6 +362,30 @@ def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/raw", log_path, f"{root}/staging/batches")
 
 
+def live_backfill(spark: SparkSession, tables_dir: str, as_of: dt.date = request_ops.DEFAULT_AS_OF,
+                  base_url: str = request_ops.DEFAULT_BASE_URL, cities: Sequence[str] | None = None,
+                  months: Sequence[str] | None = None,
+                  data_types: tuple[str, ...] = schemas.DATA_TYPES) -> DataFrame:
+    """Two backfill runs over one log, the second fetching only what the first left missing.
+
+    Recorded responses answer in place of the service; with
+    ``fetch_responses`` as the ``fetch`` of ``fetch_and_land`` the same steps
+    call it. ``cities`` and ``months`` (``yyyy-MM``) restrict the requests.
+    """
+    plan = request_ops.plan_requests(read_table(spark, tables_dir, "areas"), as_of, base_url, data_types)
+    if cities is not None:
+        plan = plan.where(F.col("city").isin(list(cities)))
+    if months is not None:
+        plan = plan.where(F.concat_ws("-", "year", "month").isin(list(months)))
+    root = new_work_dir(spark, "live_backfill")
+    before, recording = (read_table(spark, tables_dir, t) for t in ("fetch_log", "api_responses"))
+    before.write.parquet(f"{root}/fetch_log")
+    runs = [ingest_plan.fetch_and_land(
+        spark, plan, lambda pending, run=run: response_ops.recorded_responses(pending, recording, run),
+        f"{root}/raw", f"{root}/fetch_log", f"{root}/staging/run-{run}") for run in (1, 2)]
+    return ingest_plan.backfill_report(plan, before, runs)
+
+
 def read_raw_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the pending crime responses, then read the raw crime batches by inference."""
     root = new_work_dir(spark, "read_raw_inferred")
