@@ -115,6 +115,10 @@ def outcome_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crime_marts.outcome_stats(silver_crimes(spark, tables_dir))
 
 
+def outcome_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crime_marts.outcome_delay(silver_crimes(spark, tables_dir))
+
+
 def street_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crime_marts.street_totals(silver_crimes(spark, tables_dir))
 

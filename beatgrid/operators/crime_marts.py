@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatgrid.functions.columns import round_grid
+from beatgrid.functions.columns import month_number, month_year, round_grid
 from beatgrid.operators.merge import SILVER_CATEGORIES_SQL, SILVER_CRIMES_SQL
 
 
@@ -119,6 +119,28 @@ def crime_trend_named(trend: DataFrame, categories: DataFrame) -> DataFrame:
     return joined.select("year", "month_num", "category", "category_name", "crime_count")
 
 
+def outcome_delay(crimes: DataFrame) -> DataFrame:
+    """Months from a crime to its latest outcome, per category and outcome.
+
+    Crimes are counted per delay first, so the running counts that give the
+    median and the 90th percentile pass over few rows, however many crimes
+    share an outcome. Both are delays that occur. Crimes without a valid
+    month or outcome month are left out.
+    """
+    delay = (month_year("outcome_date") - F.col("year")) * 12 + month_number("outcome_date") - F.col("month_num")
+    counts = (crimes.select("category", "outcome_category", delay.cast("int").alias("_delay"))
+              .where("_delay is not null").groupBy("category", "outcome_category", "_delay").agg(F.count("*").alias("_n")))
+    group = Window.partitionBy("category", "outcome_category")
+    placed = counts.withColumn("_upto", F.sum("_n").over(group.orderBy("_delay"))).withColumn("_all", F.sum("_n").over(group))
+
+    def reached(percent: int):
+        return F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * percent, F.col("_delay")))
+
+    return placed.groupBy("category", "outcome_category").agg(
+        F.sum("_n").alias("crime_count"), reached(50).alias("median_months"), reached(90).alias("p90_months"),
+        F.max("_delay").alias("longest_months"))
+
+
 def approx_distinct_streets(crimes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct street names per year and month (HyperLogLog++).
 
@@ -202,3 +224,14 @@ FROM ({CRIME_TREND_SQL}) t
 LEFT JOIN (SELECT url, name FROM ({SILVER_CATEGORIES_SQL}) WHERE url <> 'N/A') c
   ON t.category = c.url
 """
+
+OUTCOME_DELAY_SQL = f"""
+SELECT category, outcome_category, count(*) AS crime_count,
+       quantile_disc(delay, 0.5) AS median_months, quantile_disc(delay, 0.9) AS p90_months, max(delay) AS longest_months
+FROM (SELECT category, outcome_category,
+             CAST((CAST(substr(outcome_date, 1, 4) AS INTEGER) - year) * 12
+                  + CAST(substr(outcome_date, 6, 2) AS INTEGER) - month_num AS INTEGER) AS delay
+      FROM ({SILVER_CRIMES_SQL})
+      WHERE year IS NOT NULL AND regexp_full_match(outcome_date, '[0-9]{{4}}-(0[1-9]|1[0-2])'))
+GROUP BY ALL
+"""
