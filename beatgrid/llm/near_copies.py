@@ -7,14 +7,14 @@ agree in a sketch and have similar lengths share a bucket. A pair whose texts
 differ by edits agrees often, one that only shares words or shuffled
 sentences does not.
 
-A bucket never becomes pairs of all its members. Each member is compared with
-the bucket's leader, its smallest id. Members that do not match it are mostly
-short texts around one common line; they are bucketed again by two sketches
-at once, one member for each class found so far, and compared with those
-leaders of that smaller bucket that may share most of their shingles. Comparison is a banded alignment of the two
-word sequences: they are near copies if the edits (words inserted, deleted or
-replaced) are at most a fifth of the longer text. Links then form classes by
-repeated minimum-label steps.
+Each member of a bucket is first compared with the bucket's leader, its
+smallest id, which joins most copies. Where a bucket still holds several
+classes, each of its texts is then compared with all those of other classes
+that may share most of their shingles; large buckets are split into blocks,
+and each two blocks meet in a group of their own. Comparison is a banded
+alignment of the two word sequences: they are near copies if the edits (words
+inserted, deleted or replaced) are at most a fifth of the longer text. Links
+then form classes by repeated minimum-label steps.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ MIN_SIMILARITY = 0.8
 #: between two grids of length classes, so that no pair is always on two sides of an edge.
 LENGTH_STEP = 1.5
 
+#: Texts of a bucket that are compared with each other, or with as many others, in one group.
+BLOCK_TEXTS = 512
+
 _POSITION_BITS = np.uint64(28)
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEEDS = mixed(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -229,13 +232,13 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 # Classes ----------------------------------------------------------------------
 
-class _Leaders:
-    """Texts of one bucket that are no copies of each other.
+class _Members:
+    """Texts of one group, with the classes they are known to belong to.
 
     The shingles of each text are counted in ``CELLS`` cells by their hashes.
     Counts never differ by more than the shingles do, so one numpy step finds
-    all leaders that may share ``MIN_SIMILARITY`` of their shingles with a
-    text; only those are aligned with it.
+    all texts that may share ``MIN_SIMILARITY`` of their shingles with a new
+    one; only those are aligned with it, and only until their class is joined.
     """
 
     CELLS = 1024
@@ -243,50 +246,73 @@ class _Leaders:
     def __init__(self) -> None:
         self.texts: list[tuple[int, np.ndarray]] = []
         self.counts = np.zeros((4, self.CELLS), np.int16)
-        self.sizes = np.zeros(4, np.int64)
+        #: Number of shingles, class and block of each text.
+        self.facts = np.zeros((3, 4), np.int64)
+
+    def matched(self, doc: int, own_class: int, block: int, within: bool, words: np.ndarray,
+                shingles: np.ndarray) -> list[int]:
+        """Ids of texts that a new one is a near copy of, at least one for each class that it joins.
 
-    def matched(self, doc: int, words: np.ndarray, shingles: np.ndarray) -> list[int]:
-        """Ids of the leaders that a text is a near copy of; if there are none, it becomes one."""
+        Only texts of other blocks count, unless the group is one block (``within``).
+        """
         cells = np.bincount((shingles % np.uint64(self.CELLS)).astype(np.int64), minlength=self.CELLS)
-        own, found = np.minimum(cells, np.iinfo(np.int16).max // 2).astype(np.int16), []
-        for first in range(0, len(self.texts), 256):
-            last = min(first + 256, len(self.texts))
-            apart = np.abs(self.counts[first:last] - own).sum(axis=1, dtype=np.int64)
-            either = (self.sizes[first:last] + len(shingles) + apart) / 2
-            for i in np.flatnonzero(apart <= (1 - MIN_SIMILARITY) * either + 1e-9) + first:
-                if near_copies(words, self.texts[i][1]):
+        own, found, at = np.minimum(cells, np.iinfo(np.int16).max // 2).astype(np.int16), [], len(self.texts)
+        sizes, classes, blocks = self.facts[:, :at]
+        near = np.minimum(sizes, len(shingles)) >= MIN_SIMILARITY * np.maximum(sizes, len(shingles)) - 1e-9
+        others = np.flatnonzero(near & (classes != own_class) & (within | (blocks != block)))
+        for some in np.split(others, range(256, len(others), 256)):
+            apart = np.abs(self.counts[some] - own).sum(axis=1, dtype=np.int64)
+            either = (sizes[some] + len(shingles) + apart) / 2
+            for i in some[apart <= (1 - MIN_SIMILARITY) * either + 1e-9]:
+                if classes[i] != own_class and near_copies(words, self.texts[i][1]):
                     found.append(self.texts[i][0])
+                    classes[classes == classes[i]] = own_class
         if not found:
-            at = len(self.texts)
-            if at == len(self.sizes):
+            if at == len(self.counts):
                 self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
-                self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-            self.counts[at], self.sizes[at] = own, len(shingles)
+                self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)], axis=1)
+            self.counts[at], self.facts[:, at] = own, (len(shingles), own_class, block)
             self.texts.append((doc, words.copy()))
         return found
 
 
-def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (id, leader) within buckets, of rows (bucket, id, text) in order of their buckets.
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (id, leader) within groups, of rows (group, id, text, class, block, within) in order of their groups.
 
     Every text must have a word.
     """
-    bucket, leaders = None, _Leaders()
+    group, members = None, _Members()
     for batch in batches:
         links = []
         for first, last in slices(batch.column(2)):
-            words, at = word_hashes(batch.column(2).slice(first, last - first))
+            part = batch.slice(first, last - first)
+            words, at = word_hashes(part.column(2))
             shingles, starts = _shingles(words, at)
-            buckets, ids = (batch.column(i).slice(first, last - first).to_pylist() for i in (0, 1))
-            for i, doc in enumerate(ids):
-                if buckets[i] != bucket:
-                    bucket, leaders = buckets[i], _Leaders()
-                links += [(doc, leader) for leader in leaders.matched(
-                    doc, words[at[i]: at[i + 1]], shingles[starts[i]: starts[i + 1]])]
+            rows = zip(*(part.column(i).to_pylist() for i in (0, 1, 3, 4, 5)), strict=True)
+            for i, (own_group, doc, own_class, block, within) in enumerate(rows):
+                if own_group != group:
+                    group, members = own_group, _Members()
+                links += [(doc, other) for other in members.matched(
+                    doc, own_class, block, within, words[at[i]: at[i + 1]], shingles[starts[i]: starts[i + 1]])]
         docs, found = zip(*links, strict=True) if links else ([], [])
         yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(found, pa.int64())], names=["id", "leader"])
 
 
+def _groups(members: DataFrame) -> DataFrame:
+    """Groups in which the texts of buckets with several classes meet: rows (group, id, class_id, block, within).
+
+    ``members`` has rows (bucket, id, class_id). Each two blocks of a bucket form a group, and so does each block.
+    """
+    mixed_buckets = members.groupBy("bucket").agg(
+        F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"),
+        F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least < most")
+    block, other = F.col("block"), F.col("other")
+    return (members.join(mixed_buckets, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("group"),
+                    "id", "class_id", "block", (block == other).alias("within")))
+
+
 def _links(texts: DataFrame, buckets: DataFrame) -> DataFrame:
     """Verified links (id, leader) between texts that share a bucket."""
     leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"))
@@ -296,17 +322,12 @@ def _links(texts: DataFrame, buckets: DataFrame) -> DataFrame:
             .select("id", "leader", "text", "leader_text"))
     links = stored(rows.mapInArrow(_aligned, "id long, leader long").distinct(), "near_copies")
 
-    rest = members.join(links, ["id", "leader"], "left_anti").select("bucket", "id")
-    other = F.col("other")
-    twice = (rest.join(buckets.select("id", F.col("bucket").alias("other")), "id").where("bucket <> other")
-             .select(F.xxhash64(F.least("bucket", other), F.greatest("bucket", other)).alias("bucket"), "id").distinct())
-    classes = classes_of_links(links)
-    ones = stored(twice.join(classes, "id", "left").groupBy("bucket", F.coalesce("class_id", "id").alias("class_id"))
-                  .agg(F.min("id").alias("id")), "near_copies")
-    shared = ones.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    rows = (ones.join(shared, "bucket", "left_semi").join(texts, "id").select("bucket", "id", "text")
-            .repartition("bucket").sortWithinPartitions("bucket", "id"))
-    more = stored(rows.mapInArrow(_led, "id long, leader long").distinct(), "near_copies")
+    classes = buckets.join(classes_of_links(links), "id", "left").select(
+        "bucket", "id", F.coalesce("class_id", "id").alias("class_id"))
+    rows = (_groups(stored(classes, "near_copies")).join(texts, "id")
+            .select("group", "id", "text", "class_id", "block", "within")
+            .repartition("group").sortWithinPartitions("group", "id"))
+    more = stored(rows.mapInArrow(_met, "id long, leader long").distinct(), "near_copies")
     return links.unionByName(more)
 
 

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from beatgrid.llm.near_copies import _edits_by_rows, copy_classes, near_copies
+from beatgrid.llm import near_copies as module
+from beatgrid.llm.near_copies import _edits_by_rows, _links, classes_of_links, copy_classes, near_copies
 
 
 def edits(a, b):
@@ -57,6 +58,23 @@ def test_classes_of_copies_edited_copies_and_a_common_line(spark):
     assert {r.id: r.class_id for r in got.collect()} == expected
 
 
+def classes_in_one_bucket(spark, texts):
+    """Class of each text, given as lists of words by id, if all of them agree in two sketches."""
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "id long, text string")
+    buckets = spark.createDataFrame([(i, b) for i in texts for b in (1, 2)], "id long, bucket long")
+    found = {r.id: r.class_id for r in classes_of_links(_links(rows, buckets)).collect()}
+    return {i: found.get(i, i) for i in texts}
+
+
+@pytest.mark.parametrize("block_texts", [512, 4])
+def test_copies_with_headers_and_with_footers_meet_through_the_original(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(module, "BLOCK_TEXTS", block_texts, raising=False)
+    base = [f"w{i}" for i in range(200)]
+    texts = {i: [f"h{i}x{k}" for k in range(24)] + base for i in range(5)} | {5: base}
+    texts |= {i: base + [f"f{i}x{k}" for k in range(24)] for i in range(6, 26)}
+    assert classes_in_one_bucket(spark, texts) == dict.fromkeys(texts, 0)
+
+
 def test_odd_rows(odd_docs):
     got = sorted(map(tuple, copy_classes(odd_docs).collect()), key=str)
     assert got == sorted([(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (5, 5), (None, None)], key=str)
