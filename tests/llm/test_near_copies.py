@@ -75,6 +75,13 @@ def test_copies_with_headers_and_with_footers_meet_through_the_original(spark, m
     assert classes_in_one_bucket(spark, texts) == dict.fromkeys(texts, 0)
 
 
+def test_chain_of_edits_in_one_bucket(spark):
+    base = [f"w{i}" for i in range(200)]
+    chain = [[f"e{k}" for k in range(16 * step)] + base[16 * step:] for step in range(12)]
+    other = [f"o{i}" for i in range(200)]
+    assert classes_in_one_bucket(spark, dict(enumerate([other, *chain]))) == {0: 0} | dict.fromkeys(range(1, 13), 1)
+
+
 def test_odd_rows(odd_docs):
     got = sorted(map(tuple, copy_classes(odd_docs).collect()), key=str)
     assert got == sorted([(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (5, 5), (None, None)], key=str)
