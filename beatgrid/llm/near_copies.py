@@ -33,8 +33,9 @@ SHINGLE_WORDS = 5
 SKETCHES = 16
 MIN_SIMILARITY = 0.8
 #: Texts of one bucket differ in length by less than this factor; sketches alternate
-#: between two grids of length classes, so that no pair is always on two sides of an edge.
-LENGTH_STEP = 1.5
+#: between two grids of length classes, half a step apart. Half a step must cover the
+#: length ratio of 1 / MIN_SIMILARITY, or a pair can be on two sides of an edge in both.
+LENGTH_STEP = 1.6
 
 #: Texts of a bucket that are compared with each other, or with as many others, in one group.
 BLOCK_TEXTS = 512

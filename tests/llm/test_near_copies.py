@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from beatgrid.llm import near_copies as module
-from beatgrid.llm.near_copies import _edits_by_rows, _links, classes_of_links, copy_classes, near_copies
+from beatgrid.llm.near_copies import _edits_by_rows, _links, _sketch, classes_of_links, copy_classes, near_copies
 
 
 def edits(a, b):
@@ -82,6 +82,15 @@ def test_chain_of_edits_in_one_bucket(spark):
     assert classes_in_one_bucket(spark, dict(enumerate([other, *chain]))) == {0: 0} | dict.fromkeys(range(1, 13), 1)
 
 
+def test_lengths_that_similar_texts_can_have_share_a_bucket():
+    texts = [np.arange(n, dtype=np.uint64) for n in range(20, 400)]
+    for shorter in texts:
+        longest = int((len(shorter) - 4) / 0.8) + 4
+        both = np.concatenate([shorter, np.arange(longest, dtype=np.uint64)])
+        keys = _sketch(both, np.array([0, len(shorter), len(both)]))
+        assert (keys[0] == keys[1]).any()
+
+
 def test_odd_rows(odd_docs):
     got = sorted(map(tuple, copy_classes(odd_docs).collect()), key=str)
     assert got == sorted([(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (5, 5), (None, None)], key=str)
