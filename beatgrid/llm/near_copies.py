@@ -114,8 +114,9 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             offsets = np.concatenate([[0], np.cumsum(np.where(full, SKETCHES, 0))]).astype(np.int32)
             flat = pa.array(keys[full].reshape(-1).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(digests[0]), pa.array(digests[1]), pa.ListArray.from_arrays(offsets, flat)],
-                names=["id", "digest1", "digest2", "buckets"])
+                [part.column(0), part.column(2), pa.array(digests[0]), pa.array(digests[1]),
+                 pa.ListArray.from_arrays(offsets, flat)],
+                names=["id", "mark", "digest1", "digest2", "buckets"])
 
 
 # Alignment --------------------------------------------------------------------
@@ -353,6 +354,42 @@ def classes_of_links(links: DataFrame) -> DataFrame:
         edges = small
 
 
+def _classified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row (id, mark, first_id, first_mark) per row of ``docs``.
+
+    ``mark`` is a hash of the text as it stands, so that id and mark name a
+    row's content even if its id is null or repeated. Texts are classified by
+    keys of their own, never by ids; ``first_id`` and ``first_mark`` name the
+    row with the smallest id of the class, null only if the class has no id.
+    """
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    source = source.withColumn("mark", F.xxhash64("text"))
+    sketches = stored(source.mapInArrow(
+        _sketch_batches, "id long, mark long, digest1 long, digest2 long, buckets array<long>"), "near_copies")
+    digest = ["digest1", "digest2"]
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "mark")).alias("first")
+    # Stored before use: the keys must stay the same in every step.
+    different = stored(sketches.groupBy(*digest).agg(first).select(
+        *digest, "first", F.monotonically_increasing_id().alias("key")), "near_copies")
+
+    chosen = different.select(*digest, "key", F.col("first.id").alias("first_id"), F.col("first.mark").alias("first_mark"))
+    is_first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("mark") == F.col("first_mark"))
+    buckets = (sketches.join(chosen, digest).where(is_first).dropDuplicates(["key"])
+               .select(F.col("key").alias("id"), F.explode("buckets").alias("bucket")))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    buckets = stored(buckets.join(shared, "bucket", "left_semi"), "near_copies")
+    wanted = chosen.join(buckets.select(F.col("id").alias("key")).distinct(), "key", "left_semi")
+    texts = stored(source.join(wanted.select("key", "first_id", "first_mark"), is_first)
+                   .select(F.col("key").alias("id"), "text"), "near_copies")
+    classes = classes_of_links(_links(texts, buckets)).withColumnRenamed("id", "key")
+    classes = stored(different.join(classes, "key", "left").select(
+        *digest, "first", F.coalesce("class_id", "key").alias("class")), "near_copies")
+    firsts = classes.groupBy("class").agg(F.min("first").alias("first"))
+    classes = classes.drop("first").join(firsts, "class")
+    return sketches.join(classes, digest).select(
+        "id", "mark", F.col("first.id").alias("first_id"), F.col("first.mark").alias("first_mark"))
+
+
 def copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, class_id) per row of ``docs``: documents with equal class ids are copies of each other.
 
@@ -363,18 +400,24 @@ def copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts. Rows with a null id get a null class. An empty table gives an
     empty result.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(source.mapInArrow(
-        _sketch_batches, "id long, digest1 long, digest2 long, buckets array<long>"), "near_copies")
-    digest = ["digest1", "digest2"]
-    firsts = stored(sketches.where("id is not null").groupBy(*digest).agg(F.min("id").alias("first")), "near_copies")
-    distinct = sketches.join(firsts.select(*digest, F.col("first").alias("id")), [*digest, "id"], "left_semi")
-    buckets = distinct.dropDuplicates([*digest, "id"]).select("id", F.explode("buckets").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = stored(buckets.join(shared, "bucket", "left_semi"), "near_copies")
-    texts = stored(source.join(buckets.select("id").distinct(), "id", "left_semi"), "near_copies")
-    classes = classes_of_links(_links(texts, buckets))
-    classes = firsts.join(classes, firsts["first"] == classes["id"], "left").select(
-        *digest, F.coalesce("class_id", "first").alias("class_id"))
-    return sketches.join(classes, digest, "left").select(
-        "id", F.when(F.col("id").isNotNull(), F.col("class_id")).alias("class_id"))
+    return _classified(docs, id_col, text_col).select(
+        "id", F.when(F.col("id").isNotNull(), F.col("first_id")).alias("class_id"))
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each class of copies, that with the smallest id.
+
+    Classes are those of ``copy_classes``, but rows with a null id count too:
+    one of them stays if no other row of its class has an id. Rows that share
+    an id are kept or dropped each by its own text.
+    """
+    is_first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("mark") == F.col("first_mark"))
+    rows = stored(_classified(docs, id_col, text_col).groupBy("id", "mark", is_first.alias("stays"))
+                  .agg(F.count("*").alias("n")), "near_copies")
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("id_")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("mark_"))
+    named = lambda rows: rows.select(F.col("id").alias("id_"), F.col("mark").alias("mark_"))
+    once = docs.join(named(rows.where("not stays or n > 1")), same, "left_anti")
+    repeated = rows.where("stays and n > 1")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(named(repeated), same, "left_semi").dropDuplicates([id_col, text_col]))

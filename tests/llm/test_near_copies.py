@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from beatgrid.llm import near_copies as module
 from beatgrid.llm.near_copies import _edits_by_rows, _links, _sketch, classes_of_links, copy_classes, near_copies
 
@@ -95,3 +96,17 @@ def test_odd_rows(odd_docs):
     got = sorted(map(tuple, copy_classes(odd_docs).collect()), key=str)
     assert got == sorted([(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (5, 5), (None, None)], key=str)
     assert copy_classes(odd_docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    base = [f"w{i}" for i in range(100)]
+    edited = " ".join([*base[:50], "new", *base[51:]])
+    rows = [(3, "A"), (7, "A"), (7, "B"), (7, "B"), (8, "b"), (None, "C"), (None, "C"), (None, "c."), (None, "A"),
+            (9, None), (10, ""), (5, " ".join(base)), (6, edited), (6, "D"), (None, edited)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, id string")
+    got = corpus_pipeline.keep_one_copy(spark, docs, "")
+    kept = [(r.doc_id, r.text and r.text[:2].lower().strip(".")) for r in got.collect()]
+    assert got.columns == docs.columns
+    assert sorted(kept, key=str) == sorted([(3, "a"), (7, "b"), (None, "c"), (9, None), (5, "w0"), (6, "d")], key=str)
+    classes = [tuple(r) for r in copy_classes(docs).where("id = 6").collect()]
+    assert sorted(classes) == [(6, 5), (6, 6)]
