@@ -30,6 +30,8 @@ OPEN_WINDOWS = 64
 LEAST_PIECE = 16
 END_OF_DOCUMENT = 0
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Tokens that the vocabulary has besides its ranks; a text that spells one out gets its id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Contractions, words, numbers, marks and white space, as the vocabulary's tokenizer splits them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,7 +45,8 @@ Piece = tuple[int | None, int, int, np.ndarray]  # document, start in it, its to
 def encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens=SPECIAL_TOKENS)
 
 
 def _cut(piece: Piece, at: int) -> tuple[Piece, Piece]:
@@ -147,7 +150,7 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
         next_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.concatenate([tokens.encode_to_numpy(text.as_py() or ""), end]).astype("<u4", copy=False)
+                ids = np.concatenate([tokens.encode_to_numpy(text.as_py() or "", allowed_special="all"), end]).astype("<u4", copy=False)
                 for full in packer.add((doc, 0, len(ids), ids)):
                     done.append(full)
                     size += 4 * window

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from beatgrid.llm import fingerprints, licenses, mixing, packing, quality, queries
 
@@ -94,11 +95,12 @@ def test_packed_pieces_restore_every_document(spark, odd_docs):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     path = queries.ranks_path()
     pieces = packing.pack(docs, path, open_windows=4).collect()
-    encoding, windows = packing.encoding(path), {}
+    # The same vocabulary in its own tokenizer's format.
+    vocabulary, windows = Tokenizer.from_file(path.replace(".tiktoken", ".json")), {}
     for doc, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == doc), key=lambda p: p.start)
         ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in own])
-        assert ids.tolist() == [*encoding.encode_ordinary(text), 0]
+        assert ids.tolist() == [*vocabulary.encode(text, add_special_tokens=False).ids, 0]
         assert [p.start for p in own] == np.cumsum([0, *[p.length for p in own[:-1]]]).tolist()
         assert {p.doc_tokens for p in own} == {len(ids)}
     for p in pieces:
