@@ -5,7 +5,9 @@ blocks by length, link density and the share of stop words; what stands in
 navigation, headers, footers, sidebars, forms, adverts, notices or comments
 is bad whatever it says. Short and undecided blocks take the label of their
 nearest decided neighbours in the second pass. Where a page marks its article,
-only that part is judged, and only links can make a block there bad.
+only that part is judged, and only links can make a block there bad. Names of
+classes say nothing about an element that wraps the page's text, and stop words
+nothing about a page in another language.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHORT, LONG = 70, 200
-MOST_LINKS = 0.5
+FEW_LINKS, MOST_LINKS = 0.2, 0.5
 FEW_STOPWORDS, MANY_STOPWORDS = 0.1, 0.25
 
 #: Frequent function words of English, German, French and Spanish.
@@ -60,20 +62,24 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in BOILERPLATE:
-        return True
+def _has_boilerplate_name(tag: str, attributes: str) -> bool:
+    if tag in ("html", "body"):
+        return False
     return any(name in BOILERPLATE_NAMES for found in _NAMES.findall(attributes)
                for name in re.split(r"[\s_-]+", "".join(found).lower())) if "=" in attributes else False
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
-    """Text, characters inside links, and whether it is boilerplate or in an article, of each block that has text."""
+def blocks(page: str) -> Iterator[tuple[str, int, frozenset[int], bool]]:
+    """Text, characters inside links, boilerplate around it, and whether it is in an article, of each block with text.
+
+    Elements that are boilerplate by their names are given by their places in
+    the page, all those that are so by their tags by -1.
+    """
     text: list[str] = []
     linked = at = links = 0
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    open_tags: list[tuple[str, frozenset[int], bool]] = [("", frozenset(), False)]
 
-    def block() -> Iterator[tuple[str, int, bool, bool]]:
+    def block() -> Iterator[tuple[str, int, frozenset[int], bool]]:
         nonlocal linked
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
@@ -109,20 +115,39 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
                     del open_tags[i:]
                     break
         else:
-            marked = _is_boilerplate(tag, markup[4])
+            marked = {-1} if tag in BOILERPLATE else {markup.start()} if _has_boilerplate_name(tag, markup[4]) else set()
             if tag in BLOCKS or marked:
                 yield from block()
                 if tag in ("p", "hr"):  # often left open, and nothing depends on where it ends
                     if tag == "p" and marked:
-                        open_tags.append((tag, True, open_tags[-1][2]))
+                        open_tags.append((tag, open_tags[-1][1] | marked, open_tags[-1][2]))
                     continue
                 _, bad, article = open_tags[-1]
-                open_tags.append((tag, bad or marked, article or tag in ("article", "main")))
+                open_tags.append((tag, bad | marked, article or tag in ("article", "main")))
     if at < len(page):
         add(page[at:])
     yield from block()
 
 
+def _is_prose(text: str, linked: int) -> bool:
+    """Whether a block is long and has few links, whatever its language."""
+    return len(text) >= SHORT and linked <= FEW_LINKS * len(text)
+
+
+def _boilerplate(found: list[tuple[str, int, frozenset[int], bool]]) -> list[bool]:
+    """Whether each block is in boilerplate.
+
+    An element that holds most of the page's text is none, whatever its name,
+    unless there is prose outside it: comments can be longer than the article.
+    """
+    total, wrappers = sum(len(text) for text, *_ in found), set()
+    for element in sorted({e for _, _, around, _ in found for e in around if e >= 0}):
+        if 2 * sum(len(text) for text, _, around, _ in found if element in around) > total and not any(
+                _is_prose(text, linked) for text, linked, around, _ in found if not around - wrappers):
+            wrappers.add(element)
+    return [bool(around - wrappers) for _, _, around, _ in found]
+
+
 def _label(text: str, linked: int, in_article: bool) -> bool | None:
     """Good, bad or undecided by the block's own text."""
     if linked > MOST_LINKS * len(text):
@@ -133,16 +158,21 @@ def _label(text: str, linked: int, in_article: bool) -> bool | None:
     share = sum(w in STOPWORDS for w in words) / max(1, len(words))
     if share >= MANY_STOPWORDS or share >= FEW_STOPWORDS and len(text) >= LONG:
         return True
-    return None if in_article or share >= FEW_STOPWORDS else False
+    return None if in_article or share >= FEW_STOPWORDS or _is_prose(text, linked) else False
 
 
 def main_text(page: str | None) -> str:
     """Blocks of the article in page order, one per line, white space inside each reduced to single spaces."""
     found = list(blocks(page or ""))
-    marked = any(article for *_, article in found)
+    found = [(text, linked, bad, article) for (text, linked, _, article), bad in zip(found, _boilerplate(found), strict=True)]
+    marked = any(article and not bad for *_, bad, article in found)
     if marked:
         found = [b for b in found if b[3]]
     labels = [False if bad else _label(text, linked, article) for text, linked, bad, article in found]
+    unsure = [i for i, label in enumerate(labels) if label is None and _is_prose(*found[i][:2])]
+    if sum(len(found[i][0]) for i in unsure) > sum(len(b[0]) for b, label in zip(found, labels, strict=True) if label):
+        for i in unsure:  # the page is in a language whose stop words are not known
+            labels[i] = True
     # Boilerplate inside a marked article says nothing about the paragraphs beside it.
     decided = [None if bad and marked else label for label, (*_, bad, _) in zip(labels, found, strict=True)]
     before, after = [], []

@@ -31,6 +31,22 @@ def test_main_text_of_odd_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+#: Made up for the tests.
+ENGLISH = "This is the text of the article, and it is long enough to be judged by the words that it has in it."
+RUSSIAN = "Утром над рекой поднялся густой туман, и лодки долго стояли у старого причала без движения."
+COMMENT = "I like this article, and I think that it is the best of all of them on the site. " * 3
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div><p>{ENGLISH}</p></div><article class=comment-body><p>{COMMENT}</p></article>", ENGLISH),
+    (f"<body class='has-sidebar'><p>{ENGLISH}</p><div class=sidebar>More</div></body>", ENGLISH),
+    (f"<h1>Site</h1><div class='sidebar-layout'><p>{ENGLISH}</p><div class=comments><p>{COMMENT}</p></div></div>", f"Site\n{ENGLISH}"),
+    (f"<nav><a href=/>Menu</a></nav><p>{RUSSIAN}</p><p>{RUSSIAN}</p><footer>2020</footer>", f"{RUSSIAN}\n{RUSSIAN}"),
+    (f"<p>{ENGLISH}</p><pre>{'x = f(y); ' * 8}</pre><p>{ENGLISH}</p>", f"{ENGLISH}\n{('x = f(y); ' * 8).strip()}\n{ENGLISH}")])
+def test_no_article_is_lost(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_main_text_column(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article><p>new</p></article>", "old")], "id int, html string, text string")
     assert [tuple(r) for r in html_text.with_main_text(pages).orderBy("id").collect()] == [
