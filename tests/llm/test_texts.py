@@ -73,6 +73,23 @@ def test_license_notices(spark, odd_docs):
     assert licenses.license_notices(odd_docs).count() == 0
 
 
+def test_license_texts_headers_and_notices_within_other_text(spark):
+    full = {name: text for name, text in licenses.long_templates()[len(licenses.FIRST_LINES) + len(licenses.HEADERS):]}
+    header = licenses.HEADERS["Apache-2.0"].split()
+    commented = "\n".join(" * " + " ".join(header[i: i + 9]) for i in range(0, len(header), 9))
+    story = "It was a long day and nobody came to the house by the sea. " * 5
+    texts = [(f"Title\nCopyright 2020 Somebody\n\n{text}\n{story}", 4, name) for name, text in full.items()]
+    texts += [(f"/*\n{commented}\n */\nint x;", 2, "Apache-2.0"), ("# " + " ".join(header[:10]) + "\nx = 1", 1, "Apache-2.0"),
+              (f"{story}\nThis work is licensed under the GNU General\nPublic License, version 3.\n{story}", 2, "GPL-3.0"),
+              (f"{story} Released under the MIT License. {story}", 1, "MIT"), (story, None, None)]
+    docs = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(texts)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license, r.line) for r in licenses.license_notices(docs).collect())
+    expected = [(i, name, line) for i, (_, line, name) in enumerate(texts) if name]
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    # A full text may be found from below its title on; the others begin exactly where they stand.
+    assert all(abs(g[2] - e[2]) <= (12 if g[0] < len(full) else 0) for g, e in zip(got, expected, strict=True))
+
+
 def test_quality_of_held_out_texts(spark, odd_docs):
     draw = random.Random(4)
     words = ["".join(draw.choices("abcdefg", k=draw.randint(2, 7))) for _ in range(400)]
