@@ -81,14 +81,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """Create a marker file that records a finished step, with a short note for later steps."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
     fs, p = _fs_path(spark, path)
     out = fs.create(p, True)
-    out.write(bytearray(note.encode()))
+    out.write(bytearray(content))
     out.close()
 
 
+def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a marker file that records a finished step, with a short note for later steps."""
+    write_file(spark, path, note.encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The note of a marker file."""
     fs, p = _fs_path(spark, path)
