@@ -11,6 +11,8 @@ Modules:
   near_copies   classes of exact and near copies
   quality       quality scores from word vectors and a small network
   packing       fixed-size token sequences
+  byte_pairs    byte-pair encoding with a lexicon of frequent words, and decoding
+  automata      minimal automata over sorted sequences
   words         vectorised word hashes shared by the text operators
   queries       the operators applied to whole tables of a folder
 """

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import (html_text, licenses, mixing, near_copies, nearest, packing, perspectives, quality,
+from beatgrid.llm import (byte_pairs, html_text, licenses, mixing, near_copies, nearest, packing, perspectives, quality,
                           url_rules)
 from beatgrid.llm.tables import stored
 from beatgrid.sources.tables import read_table
@@ -38,6 +38,11 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE)
 
 
+def vocabulary_path() -> str:
+    """Vocabulary file with merges in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the whole corpus takes, with its source's target."""
     sized = stored(mixing.with_sizes(read_table(spark, tables_dir, "documents"))
@@ -96,3 +101,15 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), ranks_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and checksum of every document's tokens, and the checksum of the text that they decode to."""
+    path = vocabulary_path()
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = docs.select("doc_id", byte_pairs.encode(F.col("text"), path, byte_pairs.share_lexicon(docs, path)).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", byte_pairs.decode(F.col("ids"), path).alias("text"))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
