@@ -12,6 +12,7 @@ Modules:
   quality       quality scores from word vectors and a small network
   packing       fixed-size token sequences
   byte_pairs    byte-pair encoding with a lexicon of frequent words, and decoding
+  spelling      spelling variants grouped around their most frequent forms
   prefix_tree   openings that conversations share, and what sharing them saves
   automata      minimal automata over sorted sequences
   words         vectorised word hashes shared by the text operators
