@@ -29,19 +29,20 @@ CRIME_MEASURES = ["category", "outcome_category"]
 EFFECTIVENESS_KEYS = ["object_of_search", "category", "outcome", "outcome_category"]
 
 
-def stop_join_side(stops: DataFrame) -> DataFrame:
-    """Stops with the year and month of their date; undated stops never pair."""
+def stop_join_side(stops: DataFrame, *more: str) -> DataFrame:
+    """Stops with the year and month of their date, and columns in ``more``; undated stops never pair."""
     return stops.select(
         "street_name",
         F.year("date").alias("year"),
         F.month("date").alias("month_num"),
         *STOP_MEASURES,
+        *more,
     ).where(F.col("year").isNotNull())
 
 
-def crime_join_side(crimes: DataFrame) -> DataFrame:
-    """Crimes with their join keys; crimes without a valid month never pair."""
-    return crimes.select(*JOIN_KEYS, *CRIME_MEASURES).where(F.col("year").isNotNull())
+def crime_join_side(crimes: DataFrame, *more: str) -> DataFrame:
+    """Crimes with their join keys, and columns in ``more``; crimes without a valid month never pair."""
+    return crimes.select(*JOIN_KEYS, *CRIME_MEASURES, *more).where(F.col("year").isNotNull())
 
 
 def _side_counts(side: DataFrame, measures: list[str], name: str) -> DataFrame:

@@ -34,6 +34,7 @@ from beatgrid.operators.clean import (
     clean_forces,
     clean_stops,
 )
+from beatgrid.sources.monthly import NO_MONTH, month_text
 
 ORDER_FIELD = "_newest_first"
 
@@ -44,16 +45,15 @@ def keep_newest(rows: DataFrame, keys: list[Column]) -> DataFrame:
     ``keys`` are grouping expressions; null keys group together. The output
     keeps the input's columns in their order.
     """
-    columns = rows.columns
-    rest = [c for c in columns if c != "ingestion_time"]
-    packed = F.struct(
-        newest_first("ingestion_time").alias(ORDER_FIELD),
-        *[F.col(c) for c in rest],
-        F.col("ingestion_time"),
-    )
     named_keys = [k.alias(f"_key{i}") for i, k in enumerate(keys)]
-    best = rows.groupBy(*named_keys).agg(F.min(packed).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in columns])
+    best = rows.groupBy(*named_keys).agg(F.min(_packed(rows.columns)).alias("_best"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in rows.columns])
+
+
+def _packed(columns: list[str]) -> Column:
+    """A whole row as one value, of which the smallest is the survivor of its key."""
+    rest = [c for c in columns if c != "ingestion_time"]
+    return F.struct(newest_first("ingestion_time").alias(ORDER_FIELD), *rest, "ingestion_time")
 
 
 def crime_key() -> list[Column]:
@@ -85,6 +85,7 @@ class Dataset:
     data_type: str
     clean: Callable[[DataFrame], DataFrame]
     key: Callable[[], list[Column]]
+    month: Callable[[], Column] = lambda: F.lit(NO_MONTH)
 
     def merge(self, *parts: DataFrame) -> DataFrame:
         """Union cleaned parts by name and keep one survivor per key."""
@@ -110,6 +111,25 @@ class Dataset:
         competing = rows_by_key(existing, incoming, self.key, "left_semi")
         return untouched.unionByName(self.merge(competing, incoming))
 
+    def changes(self, existing: DataFrame, incoming: DataFrame) -> DataFrame:
+        """What merging ``incoming`` into ``existing`` silver changes, one row per key.
+
+        ``before`` and ``after`` are the key's whole silver rows; ``before``
+        is null for a new key. Keys whose row stays the same are left out.
+        """
+        columns = existing.columns
+        competing = rows_by_key(existing, incoming, self.key, "left_semi").withColumn("_stored", F.lit(True))
+        rows = competing.unionByName(incoming.withColumn("_stored", F.lit(False)))
+        packed = _packed(columns)
+        named_keys = [k.alias(f"_key{i}") for i, k in enumerate(self.key())]
+        best = rows.groupBy(*named_keys).agg(F.min(F.when(F.col("_stored"), packed)).alias("_before"), F.min(packed).alias("_after"))
+
+        def unpacked(name: str) -> Column:
+            return F.struct(*[F.col(f"{name}.{c}").alias(c) for c in columns])
+
+        return best.where(~F.col("_before").eqNullSafe(F.col("_after"))).select(
+            F.when(F.col("_before").isNotNull(), unpacked("_before")).alias("before"), unpacked("_after").alias("after"))
+
 
 def rows_by_key(rows: DataFrame, incoming: DataFrame, key: Callable[[], list[Column]],
                 how: str) -> DataFrame:
@@ -124,8 +144,10 @@ def rows_by_key(rows: DataFrame, incoming: DataFrame, key: Callable[[], list[Col
 
 
 DATASETS = {
-    schemas.CRIMES: Dataset(schemas.CRIMES, clean_crimes, crime_key),
-    schemas.STOPS: Dataset(schemas.STOPS, lambda df: clean_stops(df, keep_datetime=True), stop_key),
+    schemas.CRIMES: Dataset(schemas.CRIMES, clean_crimes, crime_key,
+                            lambda: month_text(F.col("year"), F.col("month_num"))),
+    schemas.STOPS: Dataset(schemas.STOPS, lambda df: clean_stops(df, keep_datetime=True), stop_key,
+                           lambda: month_text(F.year("date"), F.month("date"))),
     schemas.FORCES: Dataset(schemas.FORCES, clean_forces, force_key),
     schemas.CATEGORIES: Dataset(schemas.CATEGORIES, clean_categories, category_key),
 }

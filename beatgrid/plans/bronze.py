@@ -1,7 +1,9 @@
 """Bronze: landed batches appended once each, under the declared schema.
 
 A batch is every landed row sharing one ``ingestion_time``; its id is that
-time in UTC microseconds, kept in a ``batch_id`` column. Every load is a
+time in UTC microseconds, kept in a ``batch_id`` column. Batches landed as
+raw files also have the file's name, which keeps apart those fetched at the
+same moment. Every load is a
 numbered folder of its own, laid out by landing month (``landed_month``), so
 a month gets a few files and not one per fetch.
 
@@ -24,6 +26,7 @@ from beatgrid.sources.raw import read_raw
 from beatgrid.sources.tables import committed_versions, version_note, version_path, write_version
 
 BATCH_COLUMN = "batch_id"
+NAME_COLUMN = "batch_name"
 MONTH_COLUMN = "landed_month"
 
 
@@ -65,7 +68,8 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
     the write, and adaptive execution splits a month that exceeds the
     advisory partition size over several writers and merges small ones.
     """
-    rows = landed.withColumns({BATCH_COLUMN: batch_id(), MONTH_COLUMN: landed_month()})
+    name = F.col("file_name") if "file_name" in landed.columns else F.lit(None)
+    rows = landed.withColumns({BATCH_COLUMN: batch_id(), NAME_COLUMN: name.cast("string"), MONTH_COLUMN: landed_month()}).drop("file_name")
     loads = finished_loads(spark, bronze_path)
     if loads:
         span = rows.agg(F.collect_set(MONTH_COLUMN).alias("months"), F.min(BATCH_COLUMN).alias("first"),
@@ -74,7 +78,9 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
             return
         stored = (read_loads(spark, bronze_path, loads).where(F.col(MONTH_COLUMN).isin(span["months"]))
                   .where(F.col(BATCH_COLUMN).between(span["first"], span["last"])))
-        rows = rows.join(stored.select(BATCH_COLUMN).distinct(), BATCH_COLUMN, "left_anti")
+        held = stored.select(F.col(BATCH_COLUMN).alias("_id"), F.col(NAME_COLUMN).alias("_name")).distinct()
+        same = (F.col(BATCH_COLUMN) == F.col("_id")) & F.col(NAME_COLUMN).eqNullSafe(F.col("_name"))
+        rows = rows.join(held, same, "left_anti")
         if rows.isEmpty():
             return
     if collapse_repeats:
@@ -90,7 +96,7 @@ def read_bronze(spark: SparkSession, bronze_path: str, columns: list[str]) -> Da
 
 def landed_from_raw(spark: SparkSession, raw_dataset_path: str, log: DataFrame,
                     data_type: str) -> DataFrame:
-    """Records of the raw JSON batches of one dataset, stamped with their landing time.
+    """Records of the raw JSON batches of one dataset, with their file's name and landing time.
 
     Raw batches sit in ``file_name=...`` folders and are read with the
     dataset's declared schema. Each record's ``ingestion_time`` is the
@@ -102,4 +108,4 @@ def landed_from_raw(spark: SparkSession, raw_dataset_path: str, log: DataFrame,
     stamps = log.where(F.col("file_name").isNotNull()).select(
         "file_name", F.col("timestamp_fetched").alias("ingestion_time"))
     fields = [f.name for f in records.schema.fields if f.name != "file_name"]
-    return records.join(stamps, "file_name", "inner").select(*fields, "ingestion_time")
+    return records.join(stamps, "file_name", "inner").select(*fields, "ingestion_time", "file_name")

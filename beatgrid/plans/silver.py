@@ -1,12 +1,15 @@
 """Silver refresh: landed batches -> bronze -> one current row per record key.
 
-Silver is a versioned table (``version=N`` folders, each finished one
-marked). A refresh reads the newest finished version, merges in the bronze
-loads that version has not absorbed yet, and writes version N+1. It never
-overwrites the folder it reads, so a failure leaves the previous version
-intact, and a rerun recomputes the same next version. A version's marker
-notes the last bronze load it absorbed, so loads that reached bronze before a
-stop are merged by the next run, and no refresh scans bronze to find them.
+Silver is stored by month (``sources/monthly.py``). A refresh finds the keys
+whose row the new batches change and rewrites only the months that hold those
+rows, before or after. It never overwrites files that it reads, so a failure
+leaves the previous version intact, and a rerun recomputes the same next one.
+A version notes the last bronze load it absorbed, so loads that reached bronze
+before a stop are merged by the next run, and no refresh scans bronze to find
+them. Streams write the same versions and keep that note.
+
+Every version but the first also stores its changes (each changed key's row
+before and after), from which marts are kept current.
 
 For crimes, stops and forces the cleaning is row by row, so only the new
 loads are read, cleaned and merged into the previous version. Category
@@ -16,59 +19,92 @@ list of fixed size) are rebuilt from the whole of bronze on every refresh.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid import schemas
-from beatgrid.operators.merge import dataset
-from beatgrid.plans.bronze import BATCH_COLUMN, MONTH_COLUMN, batch_id, finished_loads, load_bronze, read_loads
-from beatgrid.sources.tables import (
-    committed_versions,
-    read_parquet,
-    remove_version,
-    version_note,
-    version_path,
-    write_version,
-)
+from beatgrid.operators.merge import dataset, rows_by_key
+from beatgrid.plans.bronze import BATCH_COLUMN, MONTH_COLUMN, NAME_COLUMN, batch_id, finished_loads, load_bronze, read_loads
+from beatgrid.sources import monthly
+from beatgrid.sources.tables import path_exists, remove_path
 
 ROW_WISE_CLEANING = {schemas.CRIMES: True, schemas.STOPS: True, schemas.FORCES: True,
                      schemas.CATEGORIES: False}
 COLLAPSE_REPEATS = {schemas.CRIMES: True, schemas.STOPS: False, schemas.FORCES: False,
                     schemas.CATEGORIES: False}
-
-
-def newest_version(spark: SparkSession, silver_root: str) -> int | None:
-    versions = committed_versions(spark, silver_root)
-    return versions[-1] if versions else None
+LAST_LOAD = "last_bronze_load"
 
 
 def latest_silver(spark: SparkSession, silver_root: str) -> DataFrame | None:
     """The newest finished silver version, or None before the first load."""
-    versions = committed_versions(spark, silver_root)
-    return read_parquet(spark, version_path(silver_root, versions[-1])) if versions else None
+    newest = monthly.newest(spark, silver_root)
+    return newest.read(spark) if newest else None
 
 
-def merge_bronze_into_silver(spark: SparkSession, data_type: str, bronze_path: str,
-                             silver_root: str) -> DataFrame:
-    """Merge bronze loads not yet in silver into a new silver version.
+def changes_path(silver_root: str, version: int) -> str:
+    return f"{silver_root}/changes/version={version:010d}"
+
+
+def changes_since(spark: SparkSession, silver_root: str, version: int) -> DataFrame | None:
+    """Changes (``before``, ``after``) of all versions after ``version``, or None if some are not stored."""
+    newest = monthly.newest(spark, silver_root)
+    paths = [changes_path(silver_root, v) for v in range(version + 1, newest.number + 1)]
+    if not paths or not all(path_exists(spark, p) for p in paths):
+        return None
+    return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in paths])
+
+
+def _months(rows: DataFrame) -> list[str]:
+    """The distinct values of a month column: a few hundred at most."""
+    return [r[0] for r in rows.distinct().collect()]
+
+
+def merge_rows(spark: SparkSession, data_type: str, silver_root: str, incoming: DataFrame,
+               notes: dict | None = None) -> monthly.Version:
+    """Merge cleaned rows into stored silver and return the version that holds the result.
 
-    Returns the newest silver, unchanged when there was nothing new.
+    Only the key columns of silver are scanned to find the months that
+    compete with ``incoming``; those months are then read in full. Without
+    any change there is no new version, unless ``notes`` differ from those
+    stored; by default these stay.
     """
     spec = dataset(data_type)
+    previous = monthly.newest(spark, silver_root)
+    if previous is None:
+        return monthly.write_months(spark, silver_root, spec.merge(incoming), spec.month(), notes=notes)
+    notes = previous.notes if notes is None else notes
+    competing = rows_by_key(previous.read(spark), incoming, spec.key, "left_semi")
+    stored = previous.read(spark, _months(competing.select(spec.month())))
+    path = changes_path(silver_root, previous.number + 1)
+    spec.changes(stored, incoming).write.mode("overwrite").parquet(path)
+    changes = spark.read.parquet(path)
+    after, before = changes.select("after.*"), changes.where("before is not null").select("before.*")
+    touched = _months(after.select(spec.month().alias("month")).unionByName(before.select(spec.month().alias("month"))))
+    if not touched:
+        return previous if notes == previous.notes else monthly.note(spark, previous, notes)
+    kept = rows_by_key(previous.read(spark, touched), after, spec.key, "left_anti")
+    return monthly.write_months(spark, silver_root, kept.unionByName(after), spec.month(), previous, touched, notes)
+
+
+def merge_bronze_into_silver(spark: SparkSession, data_type: str, bronze_path: str,
+                             silver_root: str) -> DataFrame:
+    """Merge bronze loads not yet in silver into it; returns the newest silver."""
+    spec = dataset(data_type)
     loads = finished_loads(spark, bronze_path)
-    previous = newest_version(spark, silver_root)
-    absorbed = int(version_note(spark, silver_root, previous)) if previous else 0
+    previous = monthly.newest(spark, silver_root)
+    absorbed = previous.notes.get(LAST_LOAD, 0) if previous else 0
     new = [n for n in loads if n > absorbed]
     if not new:
         return latest_silver(spark, silver_root)
 
     row_wise = ROW_WISE_CLEANING[data_type]
-    incoming = spec.clean(read_loads(spark, bronze_path, new if row_wise else loads).drop(BATCH_COLUMN, MONTH_COLUMN))
-    if previous and row_wise:
-        merged = spec.merge_into(latest_silver(spark, silver_root), incoming)
-    else:
-        merged = spec.merge(incoming)
-    return read_parquet(spark, write_version(spark, merged, silver_root, (previous or 0) + 1, note=str(loads[-1])))
+    rows = read_loads(spark, bronze_path, new if row_wise else loads).drop(BATCH_COLUMN, NAME_COLUMN, MONTH_COLUMN)
+    notes = {LAST_LOAD: loads[-1]}
+    if row_wise:
+        return merge_rows(spark, data_type, silver_root, spec.clean(rows), notes).read(spark)
+    return monthly.write_months(spark, silver_root, spec.merge(spec.clean(rows)), spec.month(), previous, notes=notes).read(spark)
 
 
 def refresh_silver(spark: SparkSession, landed: DataFrame, data_type: str,
@@ -83,6 +119,31 @@ def refresh_silver(spark: SparkSession, landed: DataFrame, data_type: str,
     return merge_bronze_into_silver(spark, data_type, bronze_path, silver_root)
 
 
+class Retention:
+    """Keeps the two newest versions that one run wrote and retires its older ones.
+
+    Storage then does not grow with the number of steps. Versions from
+    earlier runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, silver_root: str):
+        self.spark, self.root = spark, silver_root
+        newest = monthly.newest(spark, silver_root)
+        self.earlier = [newest] if newest else []
+        self.written: list[monthly.Version] = []
+
+    def keep_newest(self) -> None:
+        """Note a version written since the last call, if any, and retire what is no longer kept."""
+        newest = monthly.newest(self.spark, self.root)
+        if newest is None or newest.number in {v.number for v in self.earlier + self.written}:
+            return
+        self.written.append(newest)
+        for old in self.written[:-2]:
+            monthly.retire(self.spark, self.root, old.number, self.written[-2:])
+            remove_path(self.spark, changes_path(self.root, old.number))
+        del self.written[:-2]
+
+
 def replay_batches(spark: SparkSession, landed: DataFrame, data_type: str,
                    bronze_path: str, silver_root: str) -> DataFrame:
     """Apply landed batches one at a time, oldest first, writing silver after each.
@@ -91,25 +152,14 @@ def replay_batches(spark: SparkSession, landed: DataFrame, data_type: str,
     the newest silver version are skipped, so after a stop the replay
     resumes from the last written silver. Only the batch ids (one row per
     landing) are brought to the driver to order the steps.
-
-    A replay keeps the two newest versions it wrote (the newest, and the
-    one a repeated step reads) and removes its own older ones, so storage stays at two copies of silver however many
-    batches are replayed. Versions from earlier runs are never touched.
     """
     batch_micros = [r[0] for r in landed.select(batch_id().alias("b")).distinct()
                     .orderBy("b").collect()]
+    retention = Retention(spark, silver_root)
     result = latest_silver(spark, silver_root)
-    newest = newest_version(spark, silver_root)
-    written: list[int] = []
     for micros in batch_micros:
         # A comparison on the column itself, so the scan skips other batches' row groups.
         batch = landed.where(F.col("ingestion_time") == F.timestamp_micros(F.lit(micros)))
         result = refresh_silver(spark, batch, data_type, bronze_path, silver_root)
-        version = newest_version(spark, silver_root)
-        if version != newest:
-            written.append(version)
-            newest = version
-        for old in written[:-2]:
-            remove_version(spark, silver_root, old)
-        del written[:-2]
+        retention.keep_newest()
     return result

@@ -81,6 +81,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names in a folder that fit a glob pattern, in order."""
+    fs, p = _fs_path(spark, f"{path}/{pattern}")
+    return sorted(status.getPath().getName() for status in fs.globStatus(p) or [])
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made itself in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace one small file."""
     fs, p = _fs_path(spark, path)

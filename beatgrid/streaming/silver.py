@@ -1,86 +1,38 @@
-"""Streaming silver: upsert each micro-batch of landed records into versioned silver.
+"""Streaming silver: upsert each micro-batch of landed records into stored silver.
 
 The source is a folder that landing jobs add Parquet batch files to, read
 with the declared schema. Each micro-batch is cleaned and merged into the
-newest silver version with the usual key and survivor rule, and written as
-version ``epoch + 1``. Progress lives in the checkpoint: after a stop,
-Spark replays an unfinished epoch with the same data and id, which reads
-the version before it and rewrites the same version, so nothing is lost or
-applied twice. The survivor rule does not depend on arrival order, so any
-split into micro-batches gives the same silver.
-
-Every micro-batch also maintains optional count marts by deltas: it counts
-the new survivors of the touched keys and subtracts the rows they replaced,
-instead of recounting all of silver. Groups whose count reaches zero are
-dropped.
-
-A running stream keeps the two newest versions it wrote (the previous one
-is what a replayed epoch reads) and removes its own older ones, so a long
-stream does not accumulate a full copy of silver per micro-batch. Versions
-from earlier runs are never touched.
+newest silver version with the usual key and survivor rule, rewriting only
+the months it changes. Batch refreshes write the same versions, so both can
+take turns on one table. Progress lives in the checkpoint: after a stop, Spark
+replays an unfinished epoch with the same data, and merging rows again changes
+nothing. The survivor rule does not depend on arrival order, so any split into
+micro-batches gives the same silver.
+
+Optional count marts follow silver's changes after every micro-batch, instead
+of recounting all of it. A running stream keeps the two newest versions it
+wrote and retires its own older ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from beatgrid import schemas
-from beatgrid.operators.merge import dataset, rows_by_key
-from beatgrid.sources.tables import latest_version_path, read_parquet, remove_version, write_version
-
-
-@dataclass(frozen=True)
-class CountMart:
-    """A count per group, kept current from silver changes."""
-
-    root: str
-    keys: list[str]
-    measure: str
+from beatgrid.operators.merge import dataset
+from beatgrid.plans.marts import CountMart, read_counts, update_counts
+from beatgrid.plans.silver import Retention, latest_silver, merge_rows
 
+latest_counts = read_counts
 
-def changed_rows(rows: DataFrame, incoming: DataFrame, key: Callable[[], list[Column]]) -> DataFrame:
-    """Rows of ``rows`` whose merge key occurs in ``incoming`` (null-safe match)."""
-    return rows_by_key(rows, incoming, key, "left_semi")
-
-
-def apply_count_delta(old: DataFrame | None, added: DataFrame, removed: DataFrame | None,
-                      keys: list[str], measure: str) -> DataFrame:
-    """Old counts plus counts of ``added`` minus counts of ``removed``; zero groups dropped."""
-    parts = [added.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))]
-    if removed is not None:
-        parts.append(removed.groupBy(*keys).agg((-F.count(F.lit(1))).alias("_d")))
-    if old is not None:
-        parts.append(old.select(*keys, F.col(measure).alias("_d")))
-    delta = parts[0]
-    for p in parts[1:]:
-        delta = delta.unionByName(p)
-    summed = delta.groupBy(*keys).agg(F.sum("_d").cast("long").alias(measure))
-    return summed.where(F.col(measure) != 0)
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, epoch: int, data_type: str,
-                 silver_root: str, marts: tuple[CountMart, ...] = ()) -> None:
-    """Merge one micro-batch into silver version ``epoch + 1`` and update the marts."""
-    spec = dataset(data_type)
-    version = epoch + 1
-    incoming = spec.clean(batch)
-    previous_path = latest_version_path(spark, silver_root, before=version)
-    previous = read_parquet(spark, previous_path) if previous_path else None
-    merged = spec.merge(incoming) if previous is None else spec.merge_into(previous, incoming)
-    current = read_parquet(spark, write_version(spark, merged, silver_root, version))
 
+def upsert_batch(spark: SparkSession, batch: DataFrame, data_type: str, silver_root: str,
+                 marts: tuple[CountMart, ...] = ()) -> None:
+    """Merge one micro-batch into silver and bring the marts up to date."""
+    merge_rows(spark, data_type, silver_root, dataset(data_type).clean(batch))
     for mart in marts:
-        old_path = latest_version_path(spark, mart.root, before=version)
-        old = read_parquet(spark, old_path) if old_path else None
-        added = changed_rows(current, incoming, spec.key)
-        removed = None if previous is None else changed_rows(previous, incoming, spec.key)
-        counts = apply_count_delta(old, added, removed, mart.keys, mart.measure)
-        write_version(spark, counts, mart.root, version)
+        update_counts(spark, mart, silver_root)
 
 
 def start_silver_stream(spark: SparkSession, source_dir: str, data_type: str, silver_root: str,
@@ -91,16 +43,11 @@ def start_silver_stream(spark: SparkSession, source_dir: str, data_type: str, si
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    written: list[int] = []
+    retention = Retention(spark, silver_root)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
-        upsert_batch(session, batch, epoch, data_type, silver_root, marts)
-        written.append(epoch + 1)
-        for old in [v for v in written if v < epoch]:
-            for root in [silver_root, *[m.root for m in marts]]:
-                remove_version(session, root, old)
-            written.remove(old)
+        upsert_batch(batch.sparkSession, batch, data_type, silver_root, marts)
+        retention.keep_newest()
 
     return (stream.writeStream.foreachBatch(each)
             .option("checkpointLocation", checkpoint)
@@ -115,10 +62,4 @@ def run_silver_stream(spark: SparkSession, source_dir: str, data_type: str, silv
     query = start_silver_stream(spark, source_dir, data_type, silver_root, checkpoint,
                                 files_per_batch, marts)
     query.awaitTermination()
-    path = latest_version_path(spark, silver_root)
-    return read_parquet(spark, path)
-
-
-def latest_counts(spark: SparkSession, mart: CountMart) -> DataFrame:
-    path = latest_version_path(spark, mart.root)
-    return read_parquet(spark, path).select(*mart.keys, mart.measure)
+    return latest_silver(spark, silver_root)

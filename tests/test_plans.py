@@ -157,8 +157,27 @@ def test_replay_resumes_after_a_stop(spark, scratch):
     assert _stored_versions(f"{root}/silver") == [2, 3, 5, 6]
 
 
+def test_refresh_rewrites_only_months_that_change(spark, scratch):
+    from tests.fixtures import T0, T1, crime
+
+    # Made-up crimes: p1 moves from March to April, p2 lands again unchanged but later, p3 lands again too early.
+    schema = schemas.landed(schemas.CRIME)
+    row = lambda pid, month, ts, outcome=None: crime(1, pid, "drugs", month, "51.5", "-0.1", "High St", outcome, ts=ts)
+    early = spark.createDataFrame([row("p1", "2024-03", T0), row("p2", "2024-05", T0), row("p3", "2024-06", T1),
+                                   row("p4", "2024-07", T0), row("p5", None, T0)], schema)
+    late = spark.createDataFrame([row("p1", "2024-04", T1), row("p2", "2024-05", T1), row("p3", "2024-06", T0, "Open")], schema)
+    root = f"{scratch}/silver"
+    first = silver.merge_rows(spark, schemas.CRIMES, root, clean.clean_crimes(early))
+    second = silver.merge_rows(spark, schemas.CRIMES, root, clean.clean_crimes(late))
+    assert first.months == {"2024-03": 1, "2024-05": 1, "2024-06": 1, "2024-07": 1, "none": 1}
+    assert second.months == {"2024-04": 2, "2024-05": 2, "2024-06": 1, "2024-07": 1, "none": 1}
+    assert spark_rows(second.read(spark)) == spark_rows(merge.silver_crimes(early.unionByName(late)))
+    assert spark_rows(first.read(spark)) == spark_rows(merge.silver_crimes(early))
+    assert silver.merge_rows(spark, schemas.CRIMES, root, clean.clean_crimes(late)) == second
+
+
 def _stored_versions(root: str) -> list[int]:
-    return sorted(int(n.split("=")[1]) for n in os.listdir(root) if n.startswith("version="))
+    return sorted(int(n.split("=")[1]) for n in os.listdir(root) if os.path.exists(f"{root}/{n}/_DONE"))
 
 
 def test_gold_laws(spark, scratch):
@@ -261,7 +280,7 @@ def test_raw_batches_reach_silver_like_parsed_responses(spark, scratch):
     log = os.path.join(scratch, "log")
     new_rows = ingest.ingest_backfill(spark, plan, responses, f"{scratch}/raw", log, f"{scratch}/s")
     landed = bronze.landed_from_raw(spark, ingest.raw_dataset_path(f"{scratch}/raw", schemas.CRIMES),
-                                    ingest.read_fetch_log(spark, log), schemas.CRIMES)
+                                    ingest.read_fetch_log(spark, log), schemas.CRIMES).drop("file_name")
     crime_batches = new_rows.where(F.col("data_type") == schemas.CRIMES)
     assert landed.count() == crime_batches.agg(F.sum("record_count")).first()[0]
     # The landed records equal the parsed records of the responses the backfill chose.
