@@ -39,7 +39,7 @@ def parse_number(c: ColumnOrName) -> Column:
 
 
 # yyyy-MM with a month from 01 to 12; anything else has no year or month.
-_YEAR_MONTH = r"^([0-9]{4})-(0[1-9]|1[0-2])$"
+_YEAR_MONTH = r"^([0-9]{4})-(0[1-9]|1[0-2])\z"
 
 
 def month_year(c: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +19,23 @@ from pyspark.sql import functions as F
 
 from beatgrid import schemas
 from beatgrid.operators import clean as clean_ops
-from beatgrid.operators import crime_marts, effectiveness, merge, quality, search_marts
+from beatgrid.operators import crime_marts, drift, effectiveness, forecast, merge, places, quality, search_marts
 from beatgrid.operators import requests as request_ops
 from beatgrid.plans import bronze as bronze_plan
+from beatgrid.plans import corrections as corrections_plan
+from beatgrid.plans import exports as exports_plan
 from beatgrid.plans import gold as gold_plan
 from beatgrid.operators import model as model_ops
 from beatgrid.plans import ingest as ingest_plan
+from beatgrid.plans import marts as marts_plan
+from beatgrid.plans import publish as publish_plan
 from beatgrid.plans import quarantine as quarantine_plan
 from beatgrid.plans import silver as silver_plan
 from beatgrid.plans.together import run_together
+from beatgrid.sources import monthly
 from beatgrid.sources import raw as raw_source
 from beatgrid.sources import responses as response_ops
-from beatgrid.sources.tables import new_work_dir, read_table
+from beatgrid.sources.tables import new_work_dir, path_exists, read_table
 
 DEFAULT_LOOKUP_ID = 100000000000
 
@@ -144,6 +150,14 @@ def approx_top_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crime_marts.approx_top_streets(silver_crimes(spark, tables_dir))
 
 
+def crimes_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.crimes_by_city(silver_crimes(spark, tables_dir), read_table(spark, tables_dir, "areas"))
+
+
+def street_crime_forecast(spark: SparkSession, tables_dir: str, month: str = "2024-06") -> DataFrame:
+    return forecast.street_crime_forecast(silver_crimes(spark, tables_dir), month)
+
+
 # Search marts ---------------------------------------------------------------------------
 
 def search_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,16 +218,26 @@ def late_crime_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Fetch planning and responses ---------------------------------------------------------------
 
-def plan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return request_ops.plan_requests(read_table(spark, tables_dir, "areas"))
+def plan_requests(spark: SparkSession, tables_dir: str, as_of: dt.date = request_ops.DEFAULT_AS_OF,
+                  base_url: str = request_ops.DEFAULT_BASE_URL) -> DataFrame:
+    return request_ops.plan_requests(read_table(spark, tables_dir, "areas"), as_of, base_url)
 
 
-def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pending_requests(spark: SparkSession, tables_dir: str, as_of: dt.date = request_ops.DEFAULT_AS_OF,
+                     base_url: str = request_ops.DEFAULT_BASE_URL) -> DataFrame:
     return request_ops.pending_requests(
-        plan_requests(spark, tables_dir), read_table(spark, tables_dir, "fetch_log")
+        plan_requests(spark, tables_dir, as_of, base_url), read_table(spark, tables_dir, "fetch_log")
     )
 
 
+def fetch_coverage(spark: SparkSession, tables_dir: str, as_of: dt.date = request_ops.DEFAULT_AS_OF,
+                   base_url: str = request_ops.DEFAULT_BASE_URL, log_table: str | None = None) -> DataFrame:
+    """How complete the backfill is, from the log kept as catalog table ``log_table`` (default: a new one)."""
+    log_table = log_table or f"fetches_{uuid.uuid4().hex}.fetch_log"
+    log = ingest_plan.append_to_log_table(spark, read_table(spark, tables_dir, "fetch_log"), log_table)
+    return request_ops.fetch_coverage(plan_requests(spark, tables_dir, as_of, base_url), log)
+
+
 def latest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_ops.latest_fetch(read_table(spark, tables_dir, "fetch_log"))
 
@@ -222,6 +246,10 @@ def classify_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response_ops.classify_responses(read_table(spark, tables_dir, "api_responses"))
 
 
+def response_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drift.response_schema_drift(read_table(spark, tables_dir, "api_responses"))
+
+
 def _parse(spark: SparkSession, tables_dir: str, data_type: str) -> DataFrame:
     return response_ops.parse_records(read_table(spark, tables_dir, "api_responses"), data_type)
 
@@ -356,13 +384,85 @@ def build_gold_task(spark: SparkSession, tables_dir: str, task: str = "search_ou
     return build_gold(spark, tables_dir, task)
 
 
-def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _current_marts(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
+    """The six marts as stored under ``root``, after bringing silver and gold there up to date."""
+    _stored_silver(spark, tables_dir, root)
+    marts_plan.update_gold(spark, f"{root}/silver/crimes", f"{root}/silver/stops", f"{root}/gold")
+    return {name: marts_plan.read_mart(spark, f"{root}/gold", name) for name in gold_plan.MEASURES}
+
+
+def export_gold_csv(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Export the six marts as CSV to ``root``/export; returns a description of every exported column.
+
+    Silver and gold under ``root`` (default: a fresh folder) are continued.
+    """
+    root = root or new_work_dir(spark, "export_gold_csv")
+    return exports_plan.export_marts(spark, _current_marts(spark, tables_dir, root), f"{root}/export")
+
+
+def publish_gold_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the six marts as catalog tables; returns their rows and totals, read by name.
+
+    Silver and gold under ``root`` (default: a fresh folder) are continued.
+    """
+    root = root or new_work_dir(spark, "publish_gold_tables")
+    marts = _current_marts(spark, tables_dir, root)
+    publish_plan.publish_marts(spark, marts, f"{root}/published")
+    return publish_plan.published_counts(spark, list(marts))
+
+
+def merge_crime_corrections(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge corrected crimes into stored silver; returns what changed in each month.
+
+    Silver lies under ``root`` (default: a fresh folder) and continues from what is stored there.
+    """
+    root = root or new_work_dir(spark, "merge_crime_corrections")
+    bronze, silver = f"{root}/bronze/crimes", f"{root}/silver/crimes"
+    silver_plan.refresh_silver(spark, landed_crimes(spark, tables_dir), schemas.CRIMES, bronze, silver)
+    before = monthly.newest(spark, silver)
+    silver_plan.refresh_silver(spark, read_table(spark, tables_dir, "crime_corrections"), schemas.CRIMES, bronze, silver)
+    return corrections_plan.month_changes(spark, silver, before)
+
+
+def backfill_to_gold(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Carry landed tables, then a backfill of missing requests, through bronze and silver to gold.
+
+    Both runs continue from what ``root`` (default: a fresh folder) holds, so
+    the second adds only new batches, rewrites only the months they change
+    and updates the marts from these changes. Returns the rows and totals of
+    every table after each run.
+    """
+    root = root or new_work_dir(spark, "backfill_to_gold")
+    log, raw, gold = f"{root}/fetch_log", f"{root}/raw", f"{root}/gold"
+    crimes, stops = f"{root}/silver/crimes", f"{root}/silver/stops"
+
+    def run(number: int, landed: dict[str, DataFrame]) -> DataFrame:
+        run_together(spark, *[
+            lambda data_type=data_type, silver=silver, name=name: silver_plan.refresh_silver(
+                spark, landed[data_type], data_type, f"{root}/bronze/{name}", silver)
+            for data_type, silver, name in ((schemas.CRIMES, crimes, "crimes"), (schemas.STOPS, stops, "stops"))])
+        marts_plan.update_gold(spark, crimes, stops, gold)
+        return marts_plan.stored_counts(spark, crimes, stops, gold, number)
+
+    first = run(1, {schemas.CRIMES: landed_crimes(spark, tables_dir), schemas.STOPS: landed_stops(spark, tables_dir)})
+    if not path_exists(spark, log):
+        read_table(spark, tables_dir, "fetch_log").write.parquet(log)
+    ingest_plan.ingest_backfill(spark, plan_requests(spark, tables_dir), read_table(spark, tables_dir, "api_responses"),
+                                raw, log, f"{root}/staging/batches")
+    landed = {data_type: bronze_plan.landed_from_raw(spark, ingest_plan.raw_dataset_path(raw, data_type),
+                                                     ingest_plan.read_fetch_log(spark, log), data_type)
+              for data_type in (schemas.CRIMES, schemas.STOPS)}
+    return first.unionByName(run(2, landed))
+
+
+def ingest_backfill(spark: SparkSession, tables_dir: str, as_of: dt.date = request_ops.DEFAULT_AS_OF,
+                    base_url: str = request_ops.DEFAULT_BASE_URL) -> DataFrame:
     """Backfill into a fresh raw folder, starting from a copy of the given fetch log."""
     root = new_work_dir(spark, "ingest_backfill")
     log_path = f"{root}/fetch_log"
     read_table(spark, tables_dir, "fetch_log").write.parquet(log_path)
     return ingest_plan.ingest_backfill(
-        spark, plan_requests(spark, tables_dir), read_table(spark, tables_dir, "api_responses"),
+        spark, plan_requests(spark, tables_dir, as_of, base_url), read_table(spark, tables_dir, "api_responses"),
         f"{root}/raw", log_path, f"{root}/staging/batches")
 
 
@@ -390,13 +490,13 @@ def live_backfill(spark: SparkSession, tables_dir: str, as_of: dt.date = request
     return ingest_plan.backfill_report(plan, before, runs)
 
 
-def read_raw_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the pending crime responses, then read the raw crime batches by inference."""
+def read_raw_inferred(spark: SparkSession, tables_dir: str, data_type: str = schemas.CRIMES) -> DataFrame:
+    """Land the pending responses, then read the raw batches of one dataset by inference."""
     root = new_work_dir(spark, "read_raw_inferred")
     ingest_plan.ingest_backfill(
         spark, plan_requests(spark, tables_dir), read_table(spark, tables_dir, "api_responses"),
         f"{root}/raw", f"{root}/fetch_log", f"{root}/staging/batches")
-    return raw_source.read_raw_inferred(spark, ingest_plan.raw_dataset_path(f"{root}/raw", schemas.CRIMES))
+    return raw_source.read_raw_inferred(spark, ingest_plan.raw_dataset_path(f"{root}/raw", data_type))
 
 
 def crime_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.sources.tables import new_work_dir
+
 REPORT_GROUPS = ["object_of_search", "gender", "age_range"]
 CATEGORICAL = ["object_of_search", "gender", "age_range", "search_type", "legislation",
                "officer_ethnicity", "self_ethnicity"]
@@ -66,8 +68,14 @@ def arrest_pipeline(reg_param: float = 1e-3, max_iter: int = 30) -> Pipeline:
 
 
 def arrest_likelihood_report(stops: DataFrame) -> DataFrame:
-    """Per (object of search, gender, age range): stops, observed and predicted arrest rate."""
-    counts = feature_counts(stops)
+    """Per (object of search, gender, age range): stops, observed and predicted arrest rate; no rows without stops."""
+    spark = stops.sparkSession
+    path = f"{new_work_dir(spark, 'arrest_model')}/counts"  # each indexer and the fit read them again
+    feature_counts(stops).write.parquet(path)
+    counts = spark.read.parquet(path)
+    if counts.isEmpty():
+        rates = [F.lit(0.0).alias(name) for name in ("observed_rate", "predicted_rate")]
+        return counts.select(*REPORT_GROUPS, F.col("stops").cast("long").alias("stops"), *rates)
     model = arrest_pipeline().fit(weighted_examples(counts))
     scored = model.transform(counts).select(
         *REPORT_GROUPS, "stops", "arrests", vector_to_array("probability")[1].alias("p_arrest")

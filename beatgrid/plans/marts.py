@@ -158,3 +158,13 @@ def read_mart(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
     if name == "search_outcome_analysis":
         return search_marts.search_share(counts).withColumn("outcome_friendly", friendly_outcome("outcome"))
     return counts
+
+
+def stored_counts(spark: SparkSession, crimes_root: str, stops_root: str, gold_root: str, run: int) -> DataFrame:
+    """Rows and total measure of both silver tables and all marts, as stored now."""
+    tables = [(name, monthly.newest(spark, root).read(spark), F.lit(1))
+              for name, root in (("silver_crimes", crimes_root), ("silver_stops", stops_root))]
+    tables += [(name, read_counts(spark, mart), F.col(mart.measure)) for name, mart in gold_marts(gold_root).items()]
+    return reduce(DataFrame.unionByName, [rows.agg(
+        F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(measure), F.lit(0)).cast("long").alias("measure_total"),
+    ).select(F.lit(run).alias("run"), F.lit(name).alias("table_name"), "row_count", "measure_total") for name, rows, measure in tables])
