@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid import schemas
+from beatgrid.operators import cities as city_ops
 from beatgrid.operators import clean as clean_ops
 from beatgrid.operators import crime_marts, drift, effectiveness, forecast, merge, places, quality, search_marts
 from beatgrid.operators import requests as request_ops
@@ -35,7 +36,7 @@ from beatgrid.plans.together import run_together
 from beatgrid.sources import monthly
 from beatgrid.sources import raw as raw_source
 from beatgrid.sources import responses as response_ops
-from beatgrid.sources.tables import new_work_dir, path_exists, read_table
+from beatgrid.sources.tables import new_work_dir, overwrite_partitioned, path_exists, read_table
 
 DEFAULT_LOOKUP_ID = 100000000000
 
@@ -154,6 +155,19 @@ def crimes_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.crimes_by_city(silver_crimes(spark, tables_dir), read_table(spark, tables_dir, "areas"))
 
 
+def city_month_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Monthly report per city, stored by month under ``root`` (default: a fresh folder) and read back."""
+    path = f"{root or new_work_dir(spark, 'city_month_report')}/gold/city_month_report"
+    report = city_ops.city_month_report(silver_crimes(spark, tables_dir), silver_stops(spark, tables_dir),
+                                        read_table(spark, tables_dir, "areas"))
+    overwrite_partitioned(report, path, gold_plan.MONTH_LAYOUT)
+    return spark.read.schema(report.schema).parquet(path).select(report.columns)
+
+
+def search_disparity(spark: SparkSession, tables_dir: str, ethnicity: str = "officer_ethnicity") -> DataFrame:
+    return city_ops.search_disparity(silver_stops(spark, tables_dir), read_table(spark, tables_dir, "areas"), ethnicity)
+
+
 def street_crime_forecast(spark: SparkSession, tables_dir: str, month: str = "2024-06") -> DataFrame:
     return forecast.street_crime_forecast(silver_crimes(spark, tables_dir), month)
 
@@ -533,7 +547,7 @@ def silver_crimes_from_responses(spark: SparkSession, tables_dir: str) -> DataFr
     return silver_plan.refresh_silver(spark, landed, schemas.CRIMES, f"{root}/bronze", f"{root}/silver")
 
 
-def fetch_responses_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fetch_responses_live(spark: SparkSession, tables_dir: str, attempts: int = 3, per_second: float | None = None) -> DataFrame:
     """Fetch every pending request from the executors and store the attempts.
 
     Each attempt gives one row (status, body, error). Fetching is not
@@ -542,6 +556,6 @@ def fetch_responses_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = f"{new_work_dir(spark, 'fetch_responses_live')}/responses"
     fetched = response_ops.fetch_responses(
-        pending_requests(spark, tables_dir), response_ops.http_transport(timeout=10.0))
+        pending_requests(spark, tables_dir), response_ops.http_transport(timeout=10.0), attempts=attempts, per_second=per_second)
     fetched.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
