@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,6 +44,7 @@ thead tr ul
 """.split())
 #: Elements without article text. The contents of the first ones are not even markup.
 RAW = "script style noscript template iframe textarea title svg math object"
+LISTS = frozenset("dl menu ol table ul".split())
 BOILERPLATE = frozenset("aside button dialog footer form head header menu nav select".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in the class, id or role of an element that holds no article text.
@@ -63,27 +65,27 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 
 def _has_boilerplate_name(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body"):
+    if tag in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6"):  # a heading's class often names its looks
         return False
     return any(name in BOILERPLATE_NAMES for found in _NAMES.findall(attributes)
                for name in re.split(r"[\s_-]+", "".join(found).lower())) if "=" in attributes else False
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, frozenset[int], bool]]:
-    """Text, characters inside links, boilerplate around it, and whether it is in an article, of each block with text.
+def blocks(page: str) -> Iterator[tuple[str, int, frozenset[int], bool, bool]]:
+    """Text, characters inside links, boilerplate around it, and whether it is in an article and in a list, of each block with text.
 
     Elements that are boilerplate by their names are given by their places in
     the page, all those that are so by their tags by -1.
     """
     text: list[str] = []
     linked = at = links = 0
-    open_tags: list[tuple[str, frozenset[int], bool]] = [("", frozenset(), False)]
+    open_tags: list[tuple[str, frozenset[int], bool, bool]] = [("", frozenset(), False, False)]
 
-    def block() -> Iterator[tuple[str, int, frozenset[int], bool]]:
+    def block() -> Iterator[tuple[str, int, frozenset[int], bool, bool]]:
         nonlocal linked
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
-            yield whole, linked, open_tags[-1][1], open_tags[-1][2]
+            yield whole, linked, *open_tags[-1][1:]
         text.clear()
         linked = 0
 
@@ -120,10 +122,10 @@ def blocks(page: str) -> Iterator[tuple[str, int, frozenset[int], bool]]:
                 yield from block()
                 if tag in ("p", "hr"):  # often left open, and nothing depends on where it ends
                     if tag == "p" and marked:
-                        open_tags.append((tag, open_tags[-1][1] | marked, open_tags[-1][2]))
+                        open_tags.append((tag, open_tags[-1][1] | marked, *open_tags[-1][2:]))
                     continue
-                _, bad, article = open_tags[-1]
-                open_tags.append((tag, bad | marked, article or tag in ("article", "main")))
+                _, bad, article, listed = open_tags[-1]
+                open_tags.append((tag, bad | marked, article or tag in ("article", "main"), listed or tag in LISTS))
     if at < len(page):
         add(page[at:])
     yield from block()
@@ -134,24 +136,27 @@ def _is_prose(text: str, linked: int) -> bool:
     return len(text) >= SHORT and linked <= FEW_LINKS * len(text)
 
 
-def _boilerplate(found: list[tuple[str, int, frozenset[int], bool]]) -> list[bool]:
+def _boilerplate(found: list[tuple[str, int, frozenset[int], bool, bool]]) -> list[bool]:
     """Whether each block is in boilerplate.
 
     An element that holds most of the page's text is none, whatever its name,
     unless there is prose outside it: comments can be longer than the article.
     """
-    total, wrappers = sum(len(text) for text, *_ in found), set()
-    for element in sorted({e for _, _, around, _ in found for e in around if e >= 0}):
-        if 2 * sum(len(text) for text, _, around, _ in found if element in around) > total and not any(
-                _is_prose(text, linked) for text, linked, around, _ in found if not around - wrappers):
+    held, wrappers = Counter(), set()
+    for text, _, around, *_ in found:
+        for element in around:
+            held[element] += len(text)
+    total = sum(len(text) for text, *_ in found)
+    for element in sorted(e for e, size in held.items() if e >= 0 and 2 * size > total):
+        if not any(_is_prose(text, linked) for text, linked, around, *_ in found if not around - wrappers):
             wrappers.add(element)
-    return [bool(around - wrappers) for _, _, around, _ in found]
+    return [bool(around - wrappers) for _, _, around, *_ in found]
 
 
-def _label(text: str, linked: int, in_article: bool) -> bool | None:
-    """Good, bad or undecided by the block's own text."""
+def _label(text: str, linked: int, in_article: bool, in_list: bool) -> bool | None:
+    """Good, bad or undecided by the block's own text. In an article, only lists of links are bad, not paragraphs with long links."""
     if linked > MOST_LINKS * len(text):
-        return False
+        return None if in_article and not in_list else False
     if len(text) < SHORT:
         return None
     words = text.lower().split()
@@ -164,17 +169,18 @@ def _label(text: str, linked: int, in_article: bool) -> bool | None:
 def main_text(page: str | None) -> str:
     """Blocks of the article in page order, one per line, white space inside each reduced to single spaces."""
     found = list(blocks(page or ""))
-    found = [(text, linked, bad, article) for (text, linked, _, article), bad in zip(found, _boilerplate(found), strict=True)]
-    marked = any(article and not bad for *_, bad, article in found)
+    found = [(text, linked, bad, article, listed)
+             for (text, linked, _, article, listed), bad in zip(found, _boilerplate(found), strict=True)]
+    marked = any(article and not bad for *_, bad, article, _ in found)
     if marked:
         found = [b for b in found if b[3]]
-    labels = [False if bad else _label(text, linked, article) for text, linked, bad, article in found]
+    labels = [False if bad else _label(text, linked, article, listed) for text, linked, bad, article, listed in found]
     unsure = [i for i, label in enumerate(labels) if label is None and _is_prose(*found[i][:2])]
     if sum(len(found[i][0]) for i in unsure) > sum(len(b[0]) for b, label in zip(found, labels, strict=True) if label):
         for i in unsure:  # the page is in a language whose stop words are not known
             labels[i] = True
-    # Boilerplate inside a marked article says nothing about the paragraphs beside it.
-    decided = [None if bad and marked else label for label, (*_, bad, _) in zip(labels, found, strict=True)]
+    # Boilerplate and link lists inside a marked article say nothing about the paragraphs beside them.
+    decided = [label or None if marked else label for label in labels]
     before, after = [], []
     for order, near in ((range(len(found)), before), (reversed(range(len(found))), after)):
         last = None
