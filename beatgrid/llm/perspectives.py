@@ -16,9 +16,15 @@ SYSTEM = "system"
 _START, _END = "<|im_start|>", "<|im_end|>\n"
 
 
+def _unmarked(text: Column) -> Column:
+    """Text in which no mark can begin."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def _header(speaker: Column, perspective: Column) -> Column:
+    name = F.regexp_replace(_unmarked(speaker), r"[\n\r\x0B\f\x85\u2028\u2029]", " ")
     return F.concat(F.lit(_START), F.when(speaker == SYSTEM, SYSTEM).when(speaker == perspective, "assistant")
-                    .otherwise(F.concat(F.lit("user name="), speaker)), F.lit("\n"))
+                    .otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
 
 
 def perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
@@ -28,7 +34,8 @@ def perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col:
     ``text`` is the rendered dialogue and ``learned`` lists the spans (start,
     length, in characters from 0) that the participant says, each with its
     end mark. System turns are rendered as such and take no side. Marks
-    inside a turn's text are broken up, so that no text can forge a turn.
+    inside a turn's text or speaker's name are broken up, and line breaks in
+    names become spaces, so that neither can forge a turn.
 
     Turns are in order of their number, then speaker and text; turns without
     a number come in a part of their own, numbered -1. A null speaker is
@@ -36,7 +43,7 @@ def perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col:
     are left out, repeated rows are rendered again, and a conversation of
     system turns only has no participants and gives no row.
     """
-    text = F.replace(F.coalesce(F.col(text_col), F.lit("")), F.lit("<|"), F.lit("< |"))
+    text = _unmarked(F.coalesce(F.col(text_col), F.lit("")))
     said = turns.where(F.col(conversation_col).isNotNull()).select(
         F.col(conversation_col).alias("conv_id"), F.col(turn_col).cast("long").alias("turn"),
         F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown")).alias("speaker"), text.alias("said"))
