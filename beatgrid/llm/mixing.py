@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatgrid.llm.tables import stored
+from beatgrid.llm.tables import stored, unused
 
 MOST_REPEATS = 3
 SLICES = 4096
@@ -88,7 +88,8 @@ def source_cuts(sized: DataFrame, targets: DataFrame, source_col: str = "source"
 
     ``repeats`` times the whole source is taken, then every document whose
     key is at most ``last_key``, then the one other document (``closing_key``)
-    that brings the source nearest to its target, if any does. Reads
+    that brings the source nearest to its target, if any does. Of ``alike``
+    rows that repeat this document, the source takes ``closing``. Reads
     ``sized`` three times: give it a narrow, stored table.
     """
     keys = sized.select(F.col(source_col).alias("source"), "size", F.col("sample_key").alias("key"),
@@ -111,31 +112,44 @@ def source_cuts(sized: DataFrame, targets: DataFrame, source_col: str = "source"
     cuts = (last.join(ends, same, "left").select(
         "wanted", "last_slice", F.coalesce("last_key", F.lit(-1.0)).alias("last_key"),
         (F.col("rest") - F.coalesce("taken", "before")).alias("missing")))
-    gap = F.abs(F.col("size") - F.col("missing"))
-    closing = (keys.join(cuts, same).where(~_sampled("slice", "key")).where(gap < F.col("missing"))
-               .groupBy("source").agg(F.min(F.struct(gap.alias("gap"), "key"))["key"].alias("closing_key")))
+    others = keys.join(cuts, same).where(~_sampled("slice", "key")).where("size > 0").groupBy("source", "key").agg(
+        F.count("*").alias("alike"), F.max("size").alias("size"), F.max("missing").alias("missing"))
+    closing = F.least("alike", F.round(F.col("missing") / F.col("size"))).cast("long")
+    gap = F.abs(F.col("missing") - F.col("closing") * F.col("size"))
+    closing = (others.withColumn("closing", closing).where(gap < F.col("missing")).groupBy("source")
+               .agg(F.min(F.struct(gap.alias("gap"), F.col("key").alias("closing_key"), "closing", "alike")).alias("last"))
+               .select("source", "last.closing_key", "last.closing", "last.alike"))
     return (wanted.join(cuts.withColumnRenamed("wanted", "cut"), F.col("wanted").eqNullSafe(F.col("cut")), "left")
             .join(closing, same, "left")
             .select(F.col("wanted").alias("mixed_source"), "source_size", "target", "repeats", "rest", "last_slice",
-                    "last_key", "closing_key"))
+                    "last_key", "closing_key", "closing", "alike"))
 
 
-def _sampled(slice_col: str, key_col: str) -> Column:
-    return (F.col(slice_col) < F.col("last_slice")) | (
-        (F.col(slice_col) == F.col("last_slice")) & (F.col(key_col) <= F.col("last_key")))
+def _sampled(slice_col: str, key_col: str, cut: str = "") -> Column:
+    return (F.col(slice_col) < F.col(f"{cut}last_slice")) | (
+        (F.col(slice_col) == F.col(f"{cut}last_slice")) & (F.col(key_col) <= F.col(f"{cut}last_key")))
 
 
 def with_copies(sized: DataFrame, cuts: DataFrame, source_col: str = "source") -> DataFrame:
     """``sized`` with source_size, target and ``copies``: how often the mix takes each document."""
     cuts = stored(cuts, "mixing")
-    if cuts.count() <= SENT_SOURCES:
-        cuts = F.broadcast(cuts)
+    some_repeat = not cuts.where("closing < alike").isEmpty()
+    few = cuts.count() <= SENT_SOURCES
+    cut, source, part, place = (unused(sized, name) for name in ("cut", "mixed_source", "slice", "place"))
+    cuts = cuts.select(F.col("mixed_source").alias(source), F.struct(*cuts.columns[1:]).alias(cut))
     kept = [c for c in sized.columns if c not in ("source_size", "target", "copies")]
-    rows = sized.select(*kept, _slice(F.col("sample_key")).alias("_slice"))
-    chosen = (F.col("rest") > 0) & (_sampled("_slice", "sample_key") | (F.col("sample_key") == F.col("closing_key")))
-    return rows.join(cuts, F.col(source_col).eqNullSafe(F.col("mixed_source"))).select(
-        *kept, "source_size", "target",
-        (F.col("repeats") + F.coalesce(chosen, F.lit(False)).cast("long")).alias("copies"))
+    rows = (sized.select(*kept, _slice(F.col("sample_key")).alias(part))
+            .join(F.broadcast(cuts) if few else cuts, F.col(source_col).eqNullSafe(F.col(source))))
+    closes = F.coalesce(F.col("sample_key") == F.col(f"{cut}.closing_key"), F.lit(False))
+    taken = closes
+    if some_repeat:  # only rows that repeat a closing document are numbered
+        alike = closes & (F.col(f"{cut}.closing") < F.col(f"{cut}.alike"))
+        numbered = F.row_number().over(Window.partitionBy(source, "sample_key").orderBy(F.lit(0)))
+        rows = rows.where(~alike).withColumn(place, F.lit(0)).unionByName(rows.where(alike).withColumn(place, numbered))
+        taken = closes & (F.col(place) <= F.col(f"{cut}.closing"))
+    chosen = (F.col(f"{cut}.rest") > 0) & (_sampled(part, "sample_key", f"{cut}.") | taken)
+    return rows.select(*kept, f"{cut}.source_size", f"{cut}.target",
+                       (F.col(f"{cut}.repeats") + F.coalesce(chosen, F.lit(False)).cast("long")).alias("copies"))
 
 
 def mix(sized: DataFrame, weights: DataFrame, narrow: DataFrame | None = None, source_col: str = "source",
@@ -145,6 +159,8 @@ def mix(sized: DataFrame, weights: DataFrame, narrow: DataFrame | None = None, s
     ``weights`` has one row (source, weight) per source; a source without one
     does not take part. ``narrow`` may hold the stored source, size and
     sample_key columns of the same rows, so that texts are not read again.
+    Rows that repeat a document count one by one. Other columns stay,
+    whatever their names, but for the three that are added.
     A null source is a source of its own. A source without words has target
     0 and no copies, and an empty table gives an empty one.
     """

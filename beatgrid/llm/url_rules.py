@@ -22,6 +22,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.llm.tables import unused
+
 ALLOW, BLOCK = "allow", "block"
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
@@ -142,4 +144,5 @@ def judge(pages: DataFrame, rules: Iterable[tuple[str, str]], url_col: str = "ur
     judged.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     look_up = F.arrow_udf(judged, "host string, path string, rule string, verdict string")
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    return pages.select(*kept, look_up(F.col(url_col)).alias("_judged")).select(*kept, "_judged.*")
+    found = unused(pages, "judged")
+    return pages.select(*kept, look_up(F.col(url_col)).alias(found)).select(*kept, f"{found}.*")
