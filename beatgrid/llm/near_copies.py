@@ -237,10 +237,10 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Members:
     """Texts of one group, with the classes they are known to belong to.
 
-    The shingles of each text are counted in ``CELLS`` cells by their hashes.
-    Counts never differ by more than the shingles do, so one numpy step finds
-    all texts that may share ``MIN_SIMILARITY`` of their shingles with a new
-    one; only those are aligned with it, and only until their class is joined.
+    The words of each text are counted in ``CELLS`` cells by their hashes. An
+    edit takes at most one word from each side, so one numpy step finds all
+    texts that few enough edits may turn into a new one; only those are
+    aligned with it, and only until their class is joined.
     """
 
     CELLS = 1024
@@ -248,31 +248,31 @@ class _Members:
     def __init__(self) -> None:
         self.texts: list[tuple[int, np.ndarray]] = []
         self.counts = np.zeros((4, self.CELLS), np.int16)
-        #: Number of shingles, class and block of each text.
+        #: Number of words, class and block of each text.
         self.facts = np.zeros((3, 4), np.int64)
 
-    def matched(self, doc: int, own_class: int, block: int, within: bool, words: np.ndarray,
-                shingles: np.ndarray) -> list[int]:
+    def matched(self, doc: int, own_class: int, block: int, within: bool, words: np.ndarray) -> list[int]:
         """Ids of texts that a new one is a near copy of, at least one for each class that it joins.
 
         Only texts of other blocks count, unless the group is one block (``within``).
         """
-        cells = np.bincount((shingles % np.uint64(self.CELLS)).astype(np.int64), minlength=self.CELLS)
+        cells = np.bincount((words % np.uint64(self.CELLS)).astype(np.int64), minlength=self.CELLS)
         own, found, at = np.minimum(cells, np.iinfo(np.int16).max // 2).astype(np.int16), [], len(self.texts)
         sizes, classes, blocks = self.facts[:, :at]
-        near = np.minimum(sizes, len(shingles)) >= MIN_SIMILARITY * np.maximum(sizes, len(shingles)) - 1e-9
+        most = (1 - MIN_SIMILARITY) * np.maximum(sizes, len(words)) + 1e-9
+        near = np.abs(sizes - len(words)) <= most
         others = np.flatnonzero(near & (classes != own_class) & (within | (blocks != block)))
         for some in np.split(others, range(256, len(others), 256)):
             apart = np.abs(self.counts[some] - own).sum(axis=1, dtype=np.int64)
-            either = (sizes[some] + len(shingles) + apart) / 2
-            for i in some[apart <= (1 - MIN_SIMILARITY) * either + 1e-9]:
+            lacking = (apart + np.abs(sizes[some] - len(words))) / 2  # words that one side has beyond the other
+            for i in some[lacking <= most[some]]:
                 if classes[i] != own_class and near_copies(words, self.texts[i][1]):
                     found.append(self.texts[i][0])
                     classes[classes == classes[i]] = own_class
         if at == len(self.counts):
             self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
             self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)], axis=1)
-        self.counts[at], self.facts[:, at] = own, (len(shingles), own_class, block)
+        self.counts[at], self.facts[:, at] = own, (len(words), own_class, block)
         self.texts.append((doc, words.copy()))
         return found
 
@@ -288,13 +288,12 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last in slices(batch.column(2)):
             part = batch.slice(first, last - first)
             words, at = word_hashes(part.column(2))
-            shingles, starts = _shingles(words, at)
             rows = zip(*(part.column(i).to_pylist() for i in (0, 1, 3, 4, 5)), strict=True)
             for i, (own_group, doc, own_class, block, within) in enumerate(rows):
                 if own_group != group:
                     group, members = own_group, _Members()
                 links += [(doc, other) for other in members.matched(
-                    doc, own_class, block, within, words[at[i]: at[i + 1]], shingles[starts[i]: starts[i + 1]])]
+                    doc, own_class, block, within, words[at[i]: at[i + 1]])]
         docs, found = zip(*links, strict=True) if links else ([], [])
         yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(found, pa.int64())], names=["id", "leader"])
 
