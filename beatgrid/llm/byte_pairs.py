@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from beatgrid.llm.automata import minimal_acceptor
+from beatgrid.llm.tables import stored
 from beatgrid.llm.words import slices
 from beatgrid.sources.tables import new_work_dir, write_file
 
 #: The lexicon holds so many pieces at most, none of them longer than so many bytes.
 LEXICON_PIECES = 1 << 16
+#: Rarer pieces than one in so many never enter it, so only a bounded number has to be ranked.
+RAREST_PIECE = 1 << 20
 LONGEST_PIECE = 48
 #: Pieces of more bytes are merged one by one.
 LONG_PIECE = 1024
@@ -100,23 +103,26 @@ class Vocabulary:
         together = [b"" if at in alone else p for at, p in enumerate(found)]
         piece = np.repeat(np.arange(len(found)), [len(p) for p in together])
         ids = self.byte_ids[np.frombuffer(b"".join(together), np.uint8)]
+        pair, stale = np.zeros(len(ids), np.int64), np.ones(len(ids), bool)
         while len(ids):
-            begins = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
-            key = np.append(ids[:-1] << 32 | ids[1:], -1)
-            key[np.append(begins[1:], len(ids)) - 1] = -1  # nothing follows a piece's last token
-            pair = np.searchsorted(self.pairs, key)
-            rank = np.where(self.pairs[pair] == key, self.ranks[pair], NO_RANK)
+            follows = np.append(piece[1:] == piece[:-1], False)
+            key = np.where(follows, ids << 32 | np.append(ids[1:], 0), -1)[stale]
+            found_at = np.searchsorted(self.pairs, key)
+            pair[stale] = np.where(self.pairs[found_at] == key, found_at, len(self.pairs) - 1)
+            rank = self.ranks[pair]
+            begins = np.append(0, np.flatnonzero(~follows[:-1]) + 1)
             best = np.repeat(np.minimum.reduceat(rank, begins), np.diff(np.append(begins, len(ids))))
-            open_ = best < NO_RANK
-            done.append((piece[~open_], ids[~open_]))
-            merge = open_ & (rank == best)
+            kept = best < NO_RANK
+            done.append((piece[~kept], ids[~kept]))
+            merge = kept & (rank == best)
             places = np.flatnonzero(merge)
             if len(places):  # of places that overlap, as in "aaa", every second one
                 run = np.flatnonzero(np.append(True, np.diff(places) > 1))
                 merge[places[(np.arange(len(places)) - np.repeat(run, np.diff(np.append(run, len(places))))) % 2 == 1]] = False
             ids = np.where(merge, self.made[pair], ids)
-            open_[1:] &= ~merge[:-1]
-            piece, ids = piece[open_], ids[open_]
+            kept[1:] &= ~merge[:-1]
+            piece, ids, pair, merge = piece[kept], ids[kept], pair[kept], merge[kept]
+            stale = merge | np.append(merge[1:], False)
         piece, ids = (np.concatenate(column) for column in zip((piece, ids), *done))
         sizes = np.bincount(piece, minlength=len(found))
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
@@ -274,7 +280,9 @@ def share_lexicon(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
     every executor fetches one copy.
     """
     spark = docs.sparkSession
-    frequent = piece_counts(docs, vocabulary_path, text_col).orderBy(F.desc("n"), "piece").limit(size).collect()
+    counts = stored(piece_counts(docs, vocabulary_path, text_col), "byte_pairs")
+    least = (counts.agg(F.sum("n")).first()[0] or 0) / RAREST_PIECE
+    frequent = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "piece").limit(size).collect()
     entries = [bytes(row.piece) for row in frequent]
     name = f"lexicon-{uuid.uuid4().hex}"
     path = f"{new_work_dir(spark, 'byte_pairs')}/{name}"
