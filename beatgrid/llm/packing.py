@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.llm import byte_pairs
+
 WINDOW = 1024
 OPEN_WINDOWS = 64
 #: A gap of fewer tokens is padded rather than filled with the beginning of a document.
@@ -49,6 +51,16 @@ def encoding(path: str) -> tiktoken.Encoding:
                              special_tokens=SPECIAL_TOKENS)
 
 
+def token_ids(text: str, path: str) -> np.ndarray:
+    """Ids of a text's tokens. Runs of white space that are too long for the library are cut into pieces here."""
+    try:
+        return encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        vocabulary = byte_pairs.vocabulary(f"{os.path.splitext(path)[0]}.json")
+        pieces = byte_pairs.pieces(pa.array([text]), tuple(vocabulary.special))[0]
+        return vocabulary.merged(pieces.to_pylist()).flatten().to_numpy()
+
+
 def _cut(piece: Piece, at: int) -> tuple[Piece, Piece]:
     doc, start, tokens, ids = piece
     return (doc, start, tokens, ids[:at]), (doc, start + at, tokens, ids[at:])
@@ -141,16 +153,15 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     those of the whole document. Sequence ids are unique but not dense. Rows
     that repeat an id, or have none, are packed like others. An empty table
     gives no pieces. ``ranks_path`` is a vocabulary file that executors can
-    open under the same path.
+    open under the same path; the same vocabulary with merges (``.json``) lies beside it.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoding(ranks_path)
         end = np.array([END_OF_DOCUMENT], "<u4")
         packer, done, size = Packer(window, open_windows, least_piece), [], 0
         next_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.concatenate([tokens.encode_to_numpy(text.as_py() or "", allowed_special="all"), end]).astype("<u4", copy=False)
+                ids = np.concatenate([token_ids(text.as_py() or "", ranks_path), end]).astype("<u4", copy=False)
                 for full in packer.add((doc, 0, len(ids), ids)):
                     done.append(full)
                     size += 4 * window
