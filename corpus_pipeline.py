@@ -32,11 +32,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: none, one or several rows for each."""
-    sized = mixing.with_sizes(docs)
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")  # keeps columns that mixing replaces
+    sized = mixing.with_sizes(whole)
     narrow = stored(sized.select("source", "size", "sample_key"), "mixing")
     mixed = mixing.mix(sized, mixing.alternating_weights(narrow, queries.SOURCE_WEIGHTS), narrow)
     return (mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+            .select("document.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
