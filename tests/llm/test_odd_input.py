@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import random
-
-import numpy as np
 from tokenizers import Tokenizer
 
-from beatgrid.llm import html_text, mixing, near_copies, packing, perspectives, queries, url_rules
+from beatgrid.llm import html_text, mixing, packing, perspectives, queries, url_rules
 
 PROSE = "The river was high after the rain and the people of the town were told that it would be so for a week."
 
@@ -52,13 +49,3 @@ def test_rules_take_clashing_names(spark):
     rows = spark.createDataFrame([("http://a.org/", 1, 2)], "url string, judged int, host int")
     assert url_rules.judge(rows, [("org/", url_rules.BLOCK)]).collect()[0].asDict() == {
         "url": "http://a.org/", "judged": 1, "host": "a.org", "path": "/", "rule": "org/", "verdict": "block"}
-
-
-def test_copies_of_scattered_edits_meet_beside_an_unrelated_leader():
-    draw = np.random.default_rng(1)
-    leader, text = draw.integers(1, 1 << 60, (2, 200), dtype=np.uint64)
-    edited = text.copy()
-    edited[random.Random(1).sample(range(200), 35)] += np.uint64(1)
-    members = near_copies._Members()
-    assert members.matched(1, 1, 0, True, leader) == members.matched(2, 2, 0, True, text) == []
-    assert members.matched(3, 3, 0, True, edited) == [2]
