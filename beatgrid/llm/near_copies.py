@@ -10,7 +10,7 @@ sentences does not.
 Each member of a bucket is first compared with the bucket's leader, its
 smallest id, which joins most copies. Where a bucket still holds several
 classes, each of its texts is then compared with all those of other classes
-that may share most of their shingles; large buckets are split into blocks,
+that have enough words in common with it; large buckets are split into blocks,
 and each two blocks meet in a group of their own. Comparison is a banded
 alignment of the two word sequences: they are near copies if the edits (words
 inserted, deleted or replaced) are at most a fifth of the longer text. Links
@@ -30,7 +30,7 @@ from beatgrid.llm.tables import stored
 from beatgrid.llm.words import mixed, slices, word_hashes
 
 SHINGLE_WORDS = 5
-SKETCHES = 16
+SKETCHES = 32
 MIN_SIMILARITY = 0.8
 #: Texts of one bucket differ in length by less than this factor; sketches alternate
 #: between two grids of length classes, half a step apart. Half a step must cover the
@@ -121,60 +121,36 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 # Alignment --------------------------------------------------------------------
 
-def _edits_within(a: np.ndarray, b: np.ndarray, most: int, band: int) -> int | None:
-    """Edits that turn ``a`` into ``b`` if at most ``most`` do, using alignments that shift by at most ``band`` words.
+def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
+    """Fewest words to insert, delete or replace that turn ``a`` into ``b``, or None if those are more than ``most``.
 
-    For every number of edits it keeps the furthest place reached on each
-    diagonal; runs of equal words are skipped with a table of next mismatches.
+    Only alignments that shift by at most ``most`` words matter, so each word
+    of the shorter text meets a band of the longer one. A band is held as the
+    bits of two integers, which say where the number of edits grows or falls
+    from one place to the next; a few operations on them move the whole band
+    on by a word.
     """
-    n, m = len(a), len(b)
-    if abs(m - n) > band:
+    if len(a) < len(b):
+        a, b = b, a
+    edits = len(a) - len(b)
+    if edits > most:
         return None
-    width = 2 * band + 1
-    shifts = np.arange(-band, band + 1)
-    padded = np.zeros(n + width, np.uint64)
-    padded[band: band + min(m, n + band + 1)] = b[: n + band + 1]
-    differs = np.lib.stride_tricks.sliding_window_view(padded, n)[:width] != a
-    columns = np.arange(n)[None, :] + shifts[:, None]
-    differs |= (columns < 0) | (columns >= m)
-    stop = np.full((width, n + 1), n, np.int32)
-    stop[:, :n] = np.where(differs, np.arange(n, dtype=np.int32), n)
-    stop = np.minimum.accumulate(stop[:, ::-1], axis=1)[:, ::-1]
-    ends, rows = np.minimum(n, m - shifts), np.arange(width)
-    none = -(1 << 30)
-    reached = np.full(width + 2, none)
-    reached[band + 1] = stop[band, 0]
-    for edits in range(most + 1):
-        if reached[band + 1 + m - n] >= n:
-            return edits
-        best = np.maximum(np.maximum(reached[1:-1] + 1, reached[:-2]), reached[2:] + 1)
-        best = np.minimum(best, ends)
-        usable = (best >= 0) & (best + shifts >= 0)
-        reached[1:-1] = np.where(usable, stop[rows, np.where(usable, best, 0)], none)
-    return None
-
-
-def _edits_by_rows(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
-    """As ``_edits_within`` with a band as wide as ``most``, holding one row of the band at a time."""
-    n, m = len(a), len(b)
-    width = 2 * most + 1
-    shifts = np.arange(width)
-    padded = np.zeros(n + m + width, np.uint64)
-    padded[most: most + m] = b
-    far = n + m + 1
-    row = np.where((shifts >= most) & (shifts - most <= m), shifts - most, far)
-    for i in range(1, n + 1):
-        columns = i + shifts - most
-        changed = row + (padded[i - 1 + shifts] != a[i - 1])
-        changed[(columns < 1) | (columns > m)] = far
-        changed[:-1] = np.minimum(changed[:-1], row[1:] + 1)
-        changed[(columns < 0) | (columns > m)] = far
-        row = np.minimum.accumulate(changed - shifts) + shifts
-        row[columns > m] = far
-        if row.min() > most:
-            return None
-    edits = int(row[m - n + most])
-    return edits if edits <= most else None
+    band, places = (1 << 2 * most + 1) - 1, {}
+    for i, word in enumerate(a.tolist(), most):
+        places[word] = places.get(word, 0) | 1 << i
+    end = 1 << edits + most  # the diagonal that leads to the ends of both texts
+    grows, falls = band ^ ((1 << most) - 1), 0
+    for i, word in enumerate(b.tolist()):
+        same = places.get(word, 0) >> i & band
+        free = ((same & grows) + grows ^ grows | same | falls) & band  # diagonal steps without an edit
+        if not free & end:
+            edits += 1
+            if edits > most:
+                return None
+        more, fewer = falls | band ^ (free | grows), free & grows
+        free >>= 1
+        grows, falls = fewer | band ^ (free | more), free & more
+    return edits
 
 
 def _word_pairs(words: np.ndarray) -> np.ndarray:
@@ -209,14 +185,7 @@ def near_copies(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) ->
     # Words that the other text lacks each need an edit of their own; an edit changes two pairs of words at most.
     if _lacking(a, b) > most or _lacking(_word_pairs(a), _word_pairs(b)) > 2 * most:
         return False
-    for band in (16, 64, 256):
-        if band >= most:
-            break
-        if _edits_within(a, b, most, band) is not None:
-            return True
-    if most <= 256:
-        return _edits_within(a, b, most, max(most, 1)) is not None
-    return _edits_by_rows(a, b, most) is not None
+    return edits_within(a, b, most) is not None
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,10 +206,10 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Members:
     """Texts of one group, with the classes they are known to belong to.
 
-    The shingles of each text are counted in ``CELLS`` cells by their hashes.
-    Counts never differ by more than the shingles do, so one numpy step finds
-    all texts that may share ``MIN_SIMILARITY`` of their shingles with a new
-    one; only those are aligned with it, and only until their class is joined.
+    The words of each text are counted in ``CELLS`` cells by their hashes. An
+    edit takes at most one word from each side, so one numpy step finds all
+    texts that few enough edits may turn into a new one; only those are
+    aligned with it, and only until their class is joined.
     """
 
     CELLS = 1024
@@ -248,31 +217,31 @@ class _Members:
     def __init__(self) -> None:
         self.texts: list[tuple[int, np.ndarray]] = []
         self.counts = np.zeros((4, self.CELLS), np.int16)
-        #: Number of shingles, class and block of each text.
+        #: Number of words, class and block of each text.
         self.facts = np.zeros((3, 4), np.int64)
 
-    def matched(self, doc: int, own_class: int, block: int, within: bool, words: np.ndarray,
-                shingles: np.ndarray) -> list[int]:
+    def matched(self, doc: int, own_class: int, block: int, within: bool, words: np.ndarray) -> list[int]:
         """Ids of texts that a new one is a near copy of, at least one for each class that it joins.
 
         Only texts of other blocks count, unless the group is one block (``within``).
         """
-        cells = np.bincount((shingles % np.uint64(self.CELLS)).astype(np.int64), minlength=self.CELLS)
+        cells = np.bincount((words % np.uint64(self.CELLS)).astype(np.int64), minlength=self.CELLS)
         own, found, at = np.minimum(cells, np.iinfo(np.int16).max // 2).astype(np.int16), [], len(self.texts)
         sizes, classes, blocks = self.facts[:, :at]
-        near = np.minimum(sizes, len(shingles)) >= MIN_SIMILARITY * np.maximum(sizes, len(shingles)) - 1e-9
+        most = (1 - MIN_SIMILARITY) * np.maximum(sizes, len(words)) + 1e-9
+        near = np.abs(sizes - len(words)) <= most
         others = np.flatnonzero(near & (classes != own_class) & (within | (blocks != block)))
         for some in np.split(others, range(256, len(others), 256)):
             apart = np.abs(self.counts[some] - own).sum(axis=1, dtype=np.int64)
-            either = (sizes[some] + len(shingles) + apart) / 2
-            for i in some[apart <= (1 - MIN_SIMILARITY) * either + 1e-9]:
+            lacking = (apart + np.abs(sizes[some] - len(words))) / 2  # words that one side has beyond the other
+            for i in some[lacking <= most[some]]:
                 if classes[i] != own_class and near_copies(words, self.texts[i][1]):
                     found.append(self.texts[i][0])
                     classes[classes == classes[i]] = own_class
         if at == len(self.counts):
             self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
             self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)], axis=1)
-        self.counts[at], self.facts[:, at] = own, (len(shingles), own_class, block)
+        self.counts[at], self.facts[:, at] = own, (len(words), own_class, block)
         self.texts.append((doc, words.copy()))
         return found
 
@@ -288,13 +257,12 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last in slices(batch.column(2)):
             part = batch.slice(first, last - first)
             words, at = word_hashes(part.column(2))
-            shingles, starts = _shingles(words, at)
             rows = zip(*(part.column(i).to_pylist() for i in (0, 1, 3, 4, 5)), strict=True)
             for i, (own_group, doc, own_class, block, within) in enumerate(rows):
                 if own_group != group:
                     group, members = own_group, _Members()
                 links += [(doc, other) for other in members.matched(
-                    doc, own_class, block, within, words[at[i]: at[i + 1]], shingles[starts[i]: starts[i + 1]])]
+                    doc, own_class, block, within, words[at[i]: at[i + 1]])]
         docs, found = zip(*links, strict=True) if links else ([], [])
         yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(found, pa.int64())], names=["id", "leader"])
 

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from beatgrid.llm import near_copies as module
-from beatgrid.llm.near_copies import _edits_by_rows, _links, _sketch, classes_of_links, copy_classes, near_copies
+from beatgrid.llm.near_copies import _links, _sketch, classes_of_links, copy_classes, edits_within, near_copies
 
 
 def edits(a, b):
@@ -36,8 +36,8 @@ def test_alignment_counts_edits(vocabulary):
         most, apart = int(0.2 * max(len(a), len(b)) + 1e-9), edits(a, b)
         x, y = np.array(a, np.uint64), np.array(b, np.uint64)
         assert near_copies(x, y) == (apart <= most)
-        if abs(len(a) - len(b)) <= most:
-            assert _edits_by_rows(x, y, most) == (apart if apart <= most else None)
+        for allowed in (most, 2 * most + 1):
+            assert edits_within(x, y, allowed) == (apart if apart <= allowed else None)
 
 
 def test_classes_of_copies_edited_copies_and_a_common_line(spark):
@@ -83,6 +83,38 @@ def test_chain_of_edits_in_one_bucket(spark):
     assert classes_in_one_bucket(spark, dict(enumerate([other, *chain]))) == {0: 0} | dict.fromkeys(range(1, 13), 1)
 
 
+@pytest.mark.parametrize("block_texts", [512, 8])
+def test_scattered_edits_beside_unrelated_leaders_equal_all_pairs(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(module, "BLOCK_TEXTS", block_texts)
+    draw = random.Random(5)
+    word = lambda: f"w{draw.randrange(400)}"
+    texts = [[word() for _ in range(60)] for _ in range(4)]
+    for _ in range(8):
+        base = [word() for _ in range(60)]
+        texts += [changed(base, draw.choice([0, 4, 8, 12]), draw, word) for _ in range(4)]
+    expected = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if expected[i] != expected[j] and edits(a, b) <= int(0.2 * max(len(a), len(b)) + 1e-9):
+                both = {expected[i], expected[j]}
+                expected = [min(both) if c in both else c for c in expected]
+    assert classes_in_one_bucket(spark, dict(enumerate(texts))) == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("share, least", [(0.05, 0.99), (0.1, 0.95), (0.15, 0.85), (0.19, 0.65)])
+def test_share_of_edited_copies_that_meet(share, least):
+    draw = np.random.default_rng(7)
+    words = lambda n: draw.integers(1, 1 << 60, n, dtype=np.uint64)
+    met = 0
+    for _ in range(300):
+        text = words(200)
+        edited = text.copy()
+        edited[draw.choice(200, int(200 * share), replace=False)] = words(int(200 * share))
+        keys = _sketch(np.concatenate([text, edited]), np.array([0, 200, 400]))
+        met += bool((keys[0] == keys[1]).any())
+    assert met / 300 >= least
+
+
 def test_lengths_that_similar_texts_can_have_share_a_bucket():
     texts = [np.arange(n, dtype=np.uint64) for n in range(20, 400)]
     for shorter in texts:
