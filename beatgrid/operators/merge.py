@@ -206,11 +206,13 @@ def _survivor_order_sql(columns: tuple[str, ...]) -> str:
     return f"ingestion_time DESC, {rest}"
 
 
+SURVIVING_CRIMES_SQL = _survivor_order_sql(CRIME_COLUMNS)
+
 SILVER_CRIMES_SQL = f"""
 SELECT * FROM ({CLEAN_CRIMES_SQL})
 QUALIFY row_number() OVER (
   PARTITION BY persistent_id, CASE WHEN persistent_id = '{MISSING_ID}' THEN id END
-  ORDER BY {_survivor_order_sql(CRIME_COLUMNS)}) = 1
+  ORDER BY {SURVIVING_CRIMES_SQL}) = 1
 """
 
 SILVER_STOPS_SQL = f"""
