@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from beatgrid import schemas
 from beatgrid.operators import cities as city_ops
 from beatgrid.operators import clean as clean_ops
-from beatgrid.operators import crime_marts, drift, effectiveness, forecast, merge, places, quality, revisions, search_marts
+from beatgrid.operators import crime_marts, drift, effectiveness, forecast, hot_spots, merge, places, quality, revisions, search_marts
 from beatgrid.operators import requests as request_ops
 from beatgrid.plans import bronze as bronze_plan
 from beatgrid.plans import corrections as corrections_plan
@@ -156,6 +156,10 @@ def crime_trend_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.crime_trend_revisions(landed)
 
 
+def crime_hot_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_spots.crime_hot_spots(silver_crimes(spark, tables_dir))
+
+
 def crimes_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.crimes_by_city(silver_crimes(spark, tables_dir), read_table(spark, tables_dir, "areas"))
 
