@@ -1,10 +1,12 @@
-"""Intermediate results in the shared folder, so that lost executors never cost a whole plan."""
+"""Helpers for tables between two steps: storing them, and names that clash with none of theirs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from beatgrid.sources.tables import new_work_dir
+from beatgrid.sources.tables import stored
+
+__all__ = ["stored", "unused"]
 
 
 def unused(df: DataFrame, name: str) -> str:
@@ -13,15 +15,3 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once under ``spark.checkpoint.dir`` and read back.
-
-    Later steps read the files: they neither repeat the work that made them
-    nor depend on the executors that did it.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -7,7 +7,8 @@ import pytest
 
 import corpus_pipeline
 from beatgrid.llm import near_copies as module
-from beatgrid.llm.near_copies import _links, _sketch, classes_of_links, copy_classes, edits_within, near_copies
+from beatgrid.llm.near_copies import _links, _sketch, copy_classes, edits_within, near_copies
+from beatgrid.operators.links import classes_of_links
 
 
 def edits(a, b):
