@@ -104,3 +104,12 @@ def test_merging_a_small_batch_does_not_shuffle_existing_silver(spark, scratch):
     merged.collect()
     final = _plan(merged, "simple")
     assert re.search(r"BroadcastHashJoin .*LeftAnti", final)
+
+
+def test_first_merge_shuffles_whole_rows_once(spark):
+    """Survivors are found in the shuffle that also deals them out by month."""
+    spec = merge.dataset(schemas.CRIMES)
+    lines = _plan(spec.merge_in_months(spec.clean(jobs.landed_crimes(spark, tables_dir(SCALE)))), "simple").splitlines()
+    dealt = next(i for i, line in enumerate(lines) if "Exchange rangepartitioning(stored_month" in line)
+    assert any("functions=[min(struct(" in line for line in lines[:dealt])
+    assert not any("Exchange" in line for line in lines[:dealt])

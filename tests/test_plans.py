@@ -176,6 +176,23 @@ def test_refresh_rewrites_only_months_that_change(spark, scratch):
     assert silver.merge_rows(spark, schemas.CRIMES, root, clean.clean_crimes(late)) == second
 
 
+def test_first_merge_of_keys_in_several_months_or_with_many_rows(spark):
+    from tests.fixtures import T0, T1, crime
+
+    # Made-up crimes: p1 lies in two months, p2 lands very often, p3 and p4 are ordinary.
+    rows = [crime(1, "p1", "drugs", "2024-03", "51.5", "-0.1", "High St", None, ts=T0),
+            crime(1, "p1", "drugs", "2024-04", "51.5", "-0.1", "High St", None, ts=T1),
+            crime(3, "p3", "drugs", "2024-03", "51.5", "-0.1", "High St", None, ts=T0),
+            crime(4, "p4", "drugs", None, "51.5", "-0.1", "High St", None, ts=T0)]
+    rows += [crime(2, "p2", "drugs", "2024-03", "51.5", "-0.1", f"Road {i}", None, ts=T0) for i in range(merge.MANY_ROWS + 1)]
+    spec = merge.dataset(schemas.CRIMES)
+    cleaned = clean.clean_crimes(spark.createDataFrame(rows, schemas.landed(schemas.CRIME)))
+    got = spec.merge_in_months(cleaned)
+    assert {(r.persistent_id, r.stored_month) for r in got.collect()} == {
+        ("p1", "2024-04"), ("p2", "2024-03"), ("p3", "2024-03"), ("p4", "none")}
+    assert spark_rows(got.drop("stored_month")) == spark_rows(spec.merge(cleaned))
+
+
 def _stored_versions(root: str) -> list[int]:
     return sorted(int(n.split("=")[1]) for n in os.listdir(root) if os.path.exists(f"{root}/{n}/_DONE"))
 
