@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from beatgrid.functions.columns import utc_date
 from beatgrid.sources.raw import read_raw
-from beatgrid.sources.tables import committed_versions, version_note, version_path, write_version
+from beatgrid.sources.tables import committed_versions, stored, version_note, version_path, write_version
 
 BATCH_COLUMN = "batch_id"
 NAME_COLUMN = "batch_name"
@@ -64,8 +64,10 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
     ``collapse_repeats`` removes rows repeated with every column equal within
     a batch: for crimes such a repeat is one batch landed twice. Stops keep
     repeats, since identical stop rows can be different people searched
-    together. The ``rebalance`` hint clusters rows by landing month before
-    the write, and adaptive execution splits a month that exceeds the
+    together. Rows are dealt out by ranges of landing month, batch and their
+    other columns, which brings repeats together and lays out the files in one
+    shuffle. Where repeats stay, the ``rebalance`` hint clusters rows by
+    landing month, and adaptive execution splits a month that exceeds the
     advisory partition size over several writers and merges small ones.
     """
     name = F.col("file_name") if "file_name" in landed.columns else F.lit(None)
@@ -76,16 +78,19 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
                         F.max(BATCH_COLUMN).alias("last")).first()
         if not span["months"]:
             return
-        stored = (read_loads(spark, bronze_path, loads).where(F.col(MONTH_COLUMN).isin(span["months"]))
+        loaded = (read_loads(spark, bronze_path, loads).where(F.col(MONTH_COLUMN).isin(span["months"]))
                   .where(F.col(BATCH_COLUMN).between(span["first"], span["last"])))
-        held = stored.select(F.col(BATCH_COLUMN).alias("_id"), F.col(NAME_COLUMN).alias("_name")).distinct()
+        # Stored, so that Spark knows how short the list is and does not shuffle the rows to join it.
+        held = stored(loaded.select(F.col(BATCH_COLUMN).alias("_id"), F.col(NAME_COLUMN).alias("_name")).distinct(), "bronze")
         same = (F.col(BATCH_COLUMN) == F.col("_id")) & F.col(NAME_COLUMN).eqNullSafe(F.col("_name"))
         rows = rows.join(held, same, "left_anti")
         if rows.isEmpty():
             return
     if collapse_repeats:
-        rows = rows.distinct()
-    write_version(spark, rows.hint("rebalance", MONTH_COLUMN), bronze_path, loads[-1] + 1 if loads else 1,
+        rows = rows.repartitionByRange(MONTH_COLUMN, BATCH_COLUMN, *[c for c in landed.columns if c != "file_name"]).distinct()
+    else:
+        rows = rows.hint("rebalance", MONTH_COLUMN)
+    write_version(spark, rows, bronze_path, loads[-1] + 1 if loads else 1,
                   note=rows.schema.json(), by=(MONTH_COLUMN,))
 
 
