@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.operators import crime_marts
-from beatgrid.operators.clean import MISSING_ID
+from beatgrid.operators.merge import crime_key
 from beatgrid.sources.tables import overwrite_partitioned
 
 MONTH_LAYOUT = ["year", "month_num"]
@@ -28,19 +28,17 @@ TREND_COLUMNS = ["year", "month_num", "category", "crime_count"]
 
 
 def crime_keys(rows: DataFrame) -> DataFrame:
-    """Distinct silver merge keys of crime rows (``_pid``, ``_id``)."""
-    pid = F.col("persistent_id")
-    return rows.select(
-        pid.alias("_pid"), F.when(pid == MISSING_ID, F.col("id")).alias("_id")
-    ).distinct()
+    """Distinct hashes of the silver merge keys of crime rows (``_key``).
+
+    A hash is an eighth of a key's size. Should two keys ever share one, a
+    month more is recomputed.
+    """
+    return rows.select(F.xxhash64(*crime_key()).alias("_key")).distinct()
 
 
 def _with_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    pid = F.col("persistent_id")
-    keyed = rows.select("year", "month_num", pid.alias("_rpid"),
-                        F.when(pid == MISSING_ID, F.col("id")).alias("_rid"))
-    cond = [keyed["_rpid"].eqNullSafe(keys["_pid"]), keyed["_rid"].eqNullSafe(keys["_id"])]
-    return keyed.join(keys, cond, "left_semi").select("year", "month_num")
+    keyed = rows.select("year", "month_num", F.xxhash64(*crime_key()).alias("_key"))
+    return keyed.join(keys, "_key", "left_semi").select("year", "month_num")
 
 
 def touched_months(before: DataFrame | None, after: DataFrame, incoming: DataFrame) -> DataFrame:

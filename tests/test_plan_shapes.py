@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from beatgrid import jobs, schemas
 from beatgrid.operators import merge
+from beatgrid.plans import incremental
 from tests.conftest import tables_dir
 
 SCALE = "sf0.001"
@@ -113,3 +114,11 @@ def test_first_merge_shuffles_whole_rows_once(spark):
     dealt = next(i for i, line in enumerate(lines) if "Exchange rangepartitioning(stored_month" in line)
     assert any("functions=[min(struct(" in line for line in lines[:dealt])
     assert not any("Exchange" in line for line in lines[:dealt])
+
+
+def test_touched_months_shuffle_no_whole_keys(spark):
+    """Months with re-landed crimes are found by short hashes, not by the long ids."""
+    crimes = jobs.clean_crimes(spark, tables_dir(SCALE))
+    plan = _plan(incremental.touched_months(crimes, crimes, crimes), "simple")
+    assert "Exchange" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(persistent_id|_pid)", plan)
