@@ -35,10 +35,11 @@ from beatgrid.operators.clean import (
     clean_stops,
 )
 from beatgrid.sources.monthly import LAYOUT, NO_MONTH, month_text
-from beatgrid.sources.tables import stored
+from beatgrid.sources.tables import stored, stored_size
 
 ORDER_FIELD = "_newest_first"
 MANY_ROWS = 1000
+SENT_BYTES = 24_000_000
 
 
 def keep_newest(rows: DataFrame, keys: list[Column]) -> DataFrame:
@@ -120,7 +121,7 @@ class Dataset:
         key has in a month. Keys with rows in several months, or with very
         many, are merged beforehand.
         """
-        hashed = rows.select(key_hash(self.key).alias("_hash"), F.xxhash64(*self.key()).alias("_long_hash"), F.xxhash64(self.month()).alias("_month"))
+        hashed = rows.select(key_hash(self.key).alias("_hash"), F.xxhash64(*self.key()).alias("_long_hash"), F.hash(self.month()).alias("_month"))
         months = hashed.groupBy("_hash", "_long_hash").agg(F.count(F.lit(1)).alias("n"), F.min("_month").alias("first"), F.max("_month").alias("last"))
         spread = stored(months.where((F.col("first") != F.col("last")) | (F.col("n") > MANY_ROWS)).select("_hash"), "merge")
         rows = rows_by_hash(rows, spread, self.key, "left_anti").unionByName(
@@ -151,6 +152,12 @@ class Dataset:
             F.when(F.col("_before").isNotNull(), unpacked("_before")).alias("before"), unpacked("_after").alias("after"))
 
 
+def additions(rows: DataFrame) -> DataFrame:
+    """``Dataset.changes`` for rows of new keys, each of which has one row."""
+    whole = F.struct(*rows.columns)
+    return rows.select(F.when(F.lit(False), whole).alias("before"), whole.alias("after"))
+
+
 def rows_by_key(rows: DataFrame, incoming: DataFrame, key: Callable[[], list[Column]],
                 how: str) -> DataFrame:
     """Rows of ``rows`` whose merge key occurs (``left_semi``) or does not occur
@@ -168,6 +175,16 @@ def key_hash(key: Callable[[], list[Column]]) -> Column:
     return F.hash(*key())
 
 
+def hash_list(hashes: DataFrame, path: str) -> DataFrame:
+    """The column ``_hash`` of ``hashes``, stored under ``path`` without repeats.
+
+    Up to a few million hashes are sent to every task that looks them up, so
+    that the rows they select are not shuffled.
+    """
+    found = stored(hashes.select("_hash").distinct(), "hashes", path)
+    return F.broadcast(found) if stored_size(found.sparkSession, path)[1] <= SENT_BYTES else found
+
+
 def rows_by_hash(rows: DataFrame, hashes: DataFrame, key: Callable[[], list[Column]], how: str) -> DataFrame:
     """Rows whose key's hash is (``left_semi``) or is not (``left_anti``) in the column ``_hash`` of ``hashes``."""
     return rows.join(hashes, key_hash(key) == hashes["_hash"], how)

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid import schemas
-from beatgrid.operators.merge import dataset, key_hash, rows_by_hash, rows_by_key
-from beatgrid.plans.bronze import BATCH_COLUMN, MONTH_COLUMN, NAME_COLUMN, batch_id, finished_loads, load_bronze, read_loads
+from beatgrid.operators.merge import additions, dataset, hash_list, key_hash, rows_by_hash, rows_by_key
+from beatgrid.plans.bronze import BATCH_COLUMN, NAME_COLUMN, batch_id, finished_loads, load_bronze, read_loads
 from beatgrid.sources import monthly
 from beatgrid.sources.tables import COMPRESSION, new_work_dir, path_exists, remove_path, stored
 
@@ -66,11 +66,11 @@ def merge_rows(spark: SparkSession, data_type: str, silver_root: str, incoming:
     """Merge cleaned rows into stored silver and return the version that holds the result.
 
     Only the key columns of silver are scanned to find the rows that may
-    compete with ``incoming``, by short hashes of the keys. Lists of hashes
-    are stored, so that Spark knows their size and can send a small one to
-    every task instead of shuffling silver. Without any change there is no
-    new version, unless ``notes`` differ from those stored; by default these
-    stay.
+    compete with ``incoming``, by short hashes of the keys. Only rows whose
+    hash occurs more than once are brought together to choose survivors; the
+    others have new keys and are added as they are. Without any change there
+    is no new version, unless ``notes`` differ from those stored; by default
+    these stay.
     """
     spec = dataset(data_type)
     previous = monthly.newest(spark, silver_root)
@@ -78,23 +78,26 @@ def merge_rows(spark: SparkSession, data_type: str, silver_root: str, incoming:
         return monthly.write_months(spark, silver_root, spec.merge_in_months(incoming), notes=notes)
     notes = previous.notes if notes is None else notes
     lists = new_work_dir(spark, "merge")
-    arriving = incoming.select(key_hash(spec.key).alias("_hash")).distinct()
+    arriving = stored(incoming.groupBy(key_hash(spec.key).alias("_hash")).agg((F.count(F.lit(1)) > 1).alias("again")), "arriving", f"{lists}/arriving")
     hashed = previous.read(spark).select(key_hash(spec.key).alias("_hash"), spec.month().alias("month"))
     met = stored(hashed.join(arriving, "_hash", "left_semi").distinct(), "met", f"{lists}/met")
-    competing = rows_by_hash(previous.read(spark, _months(met.select("month"))), met, spec.key, "left_semi")
+    contested = hash_list(met.select("_hash").unionByName(arriving.where("again").select("_hash")), f"{lists}/contested")
+    competing = rows_by_hash(previous.read(spark, _months(met.select("month"))), contested, spec.key, "left_semi")
+    changes = spec.changes(competing, rows_by_hash(incoming, contested, spec.key, "left_semi")).unionByName(
+        additions(rows_by_hash(incoming, contested, spec.key, "left_anti")))
     path = changes_path(silver_root, previous.number + 1)
-    spec.changes(competing, incoming).write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
+    changes.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
     remove_path(spark, lists)
     changes = spark.read.parquet(path)
     after, before = changes.select("after.*"), changes.where("before is not null").select("before.*")
     touched = _months(after.select(spec.month().alias("month")).unionByName(before.select(spec.month().alias("month"))))
     if not touched:
         return previous if notes == previous.notes else monthly.note(spark, previous, notes)
-    replaced = stored(before.select(key_hash(spec.key).alias("_hash")).distinct(), "replaced", f"{lists}/replaced")
+    replaced = hash_list(before.select(key_hash(spec.key).alias("_hash")), f"{lists}/replaced")
     rows = previous.read(spark, touched)
     alike = rows_by_hash(rows, replaced, spec.key, "left_semi")
     kept = rows_by_hash(rows, replaced, spec.key, "left_anti").unionByName(rows_by_key(alike, before, spec.key, "left_anti"))
-    merged = monthly.write_months(spark, silver_root, kept.unionByName(after), spec.month(), previous, touched, notes)
+    merged = monthly.write_months(spark, silver_root, after, spec.month(), previous, touched, notes, kept)
     remove_path(spark, lists)
     return merged
 
@@ -111,7 +114,7 @@ def merge_bronze_into_silver(spark: SparkSession, data_type: str, bronze_path: s
         return latest_silver(spark, silver_root)
 
     row_wise = ROW_WISE_CLEANING[data_type]
-    rows = read_loads(spark, bronze_path, new if row_wise else loads).drop(BATCH_COLUMN, NAME_COLUMN, MONTH_COLUMN)
+    rows = read_loads(spark, bronze_path, new if row_wise else loads).drop(BATCH_COLUMN, NAME_COLUMN)
     notes = {LAST_LOAD: loads[-1]}
     if row_wise:
         return merge_rows(spark, data_type, silver_root, spec.clean(rows), notes).read(spark)

@@ -23,6 +23,7 @@ from beatgrid.sources.tables import (
     committed_versions,
     folder_names,
     remove_path,
+    stored_size,
     version_note,
     version_path,
     write_marker,
@@ -30,6 +31,8 @@ from beatgrid.sources.tables import (
 
 LAYOUT = "stored_month"
 NO_MONTH = "none"
+MANY_FILES = 8
+SMALL_FILE = 32_000_000
 
 
 @dataclass(frozen=True)
@@ -44,10 +47,19 @@ class Version:
 
     def read(self, spark: SparkSession, months: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given months; only their files are opened."""
-        wanted = self.months if months is None else sorted(set(months) & set(self.months))
-        paths = [f"{version_path(self.root, self.months[m])}/{LAYOUT}={m}" for m in wanted]
+        paths = self.folders(months)
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
+    def folders(self, months: Iterable[str] | None = None) -> list[str]:
+        wanted = self.months if months is None else sorted(set(months) & set(self.months))
+        return [f"{version_path(self.root, self.months[m])}/{LAYOUT}={m}" for m in wanted]
+
+    def crowded(self, spark: SparkSession, months: Iterable[str]) -> bool:
+        """Whether the given months lie in many small files."""
+        folders = self.folders(months)
+        files, size = stored_size(spark, *folders)
+        return files > MANY_FILES * len(folders) and size < SMALL_FILE * files
+
 
 def month_text(year: Column, month: Column) -> Column:
     """``yyyy-MM``, or ``NO_MONTH`` where either part is null."""
@@ -67,21 +79,29 @@ def newest(spark: SparkSession, root: str) -> Version | None:
 
 
 def write_months(spark: SparkSession, root: str, rows: DataFrame, month: Column | None = None, previous: Version | None = None,
-                 touched: Iterable[str] | None = None, notes: dict | None = None) -> Version:
+                 touched: Iterable[str] | None = None, notes: dict | None = None, kept: DataFrame | None = None) -> Version:
     """Store ``rows`` as the new content of the ``touched`` months and keep the others of ``previous``.
 
     ``month`` gives each row's month as text; without it, the rows have a
     column ``LAYOUT`` and are already dealt out by it. Without ``touched``,
     they replace the whole table. A touched month without rows leaves the list.
+
+    ``kept`` are further rows, read from the touched months of ``previous``.
+    They lie together by month already and are written without a shuffle,
+    unless many small files have gathered there.
     """
     number = previous.number + 1 if previous else 1
     path = version_path(root, number)
+    if kept is not None and previous.crowded(spark, touched):
+        rows, kept = rows.unionByName(kept), None
     dealt = rows if month is None else rows.withColumn(LAYOUT, month).hint("rebalance", LAYOUT)
+    if kept is not None:
+        dealt = dealt.unionByName(kept.withColumn(LAYOUT, month))
     (dealt.write.mode("overwrite").option("compression", COMPRESSION)
           .option("partitionOverwriteMode", "static").partitionBy(LAYOUT).parquet(path))
     written = {name.partition("=")[2]: number for name in folder_names(spark, path, f"{LAYOUT}=*")}
-    kept = previous.months if previous and touched is not None else {}
-    months = {m: v for m, v in kept.items() if m not in set(touched or ())} | written
+    before = previous.months if previous and touched is not None else {}
+    months = {m: v for m, v in before.items() if m not in set(touched or ())} | written
     return _finish(spark, Version(root, number, rows.drop(LAYOUT).schema, months, notes or {}))
 
 

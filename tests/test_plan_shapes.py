@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from beatgrid import jobs, schemas
 from beatgrid.operators import merge
 from beatgrid.plans import incremental
-from tests.conftest import tables_dir
+from beatgrid.sources import monthly
+from tests.conftest import spark_rows, tables_dir
 
 SCALE = "sf0.001"
 
@@ -122,3 +123,21 @@ def test_touched_months_shuffle_no_whole_keys(spark):
     plan = _plan(incremental.touched_months(crimes, crimes, crimes), "simple")
     assert "Exchange" in plan
     assert not re.search(r"Exchange hashpartitioning\([^)]*(persistent_id|_pid)", plan)
+
+
+def test_a_merge_shuffles_no_kept_rows(spark, scratch):
+    """Rows that stay in a rewritten month are copied, until many small files have gathered there."""
+    rows = merge.silver_crimes(jobs.landed_crimes(spark, tables_dir(SCALE)))
+    month = merge.dataset(schemas.CRIMES).month()
+    version = monthly.write_months(spark, f"{scratch}/silver", rows, month)
+    assert not version.crowded(spark, version.months)
+    none = rows.where("false")
+    for _ in range(2):
+        version = monthly.write_months(spark, f"{scratch}/silver", none, month, version, version.months, kept=version.read(spark))
+        assert spark_rows(version.read(spark)) == spark_rows(rows)
+    small = version.read(spark).repartition(monthly.MANY_FILES + 5).withColumn(monthly.LAYOUT, month)
+    crowded = monthly.write_months(spark, f"{scratch}/silver", small, None, version)
+    assert crowded.crowded(spark, crowded.months)
+    tidy = monthly.write_months(spark, f"{scratch}/silver", none, month, crowded, crowded.months, kept=crowded.read(spark))
+    assert not tidy.crowded(spark, tidy.months)
+    assert spark_rows(tidy.read(spark)) == spark_rows(rows)
