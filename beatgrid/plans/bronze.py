@@ -4,8 +4,8 @@ A batch is every landed row sharing one ``ingestion_time``; its id is that
 time in UTC microseconds, kept in a ``batch_id`` column. Batches landed as
 raw files also have the file's name, which keeps apart those fetched at the
 same moment. Every load is a
-numbered folder of its own, laid out by landing month (``landed_month``), so
-a month gets a few files and not one per fetch.
+numbered folder of its own, whose files hold rows as they landed: many fetches
+share a file, and writing them moves no rows between executors.
 
 Spark moves a job's files into place one by one, so a load that is stopped
 may leave some of them. It has no finish marker then: readers ignore its
@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatgrid.functions.columns import utc_date
 from beatgrid.sources.raw import read_raw
 from beatgrid.sources.tables import committed_versions, stored, version_note, version_path, write_version
 
 BATCH_COLUMN = "batch_id"
 NAME_COLUMN = "batch_name"
-MONTH_COLUMN = "landed_month"
 
 
 def batch_id(ts_col: str = "ingestion_time"):
@@ -35,11 +33,6 @@ def batch_id(ts_col: str = "ingestion_time"):
     return F.unix_micros(F.col(ts_col))
 
 
-def landed_month(ts_col: str = "ingestion_time"):
-    """UTC ``yyyy-MM`` of the landing, the bronze folder layout."""
-    return F.date_format(utc_date(ts_col), "yyyy-MM")
-
-
 def finished_loads(spark: SparkSession, bronze_path: str) -> list[int]:
     """Numbers of the loads that finished, oldest first."""
     return committed_versions(spark, bronze_path)
@@ -56,30 +49,24 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
                 collapse_repeats: bool) -> None:
     """Add the batches of ``landed`` that bronze lacks, as one more load.
 
-    Which batches bronze holds is read only from the landing months and
-    batch-id range of the incoming rows, so a load scans what it adds to, not
-    all of bronze. A first load without rows still notes the schema; later
-    ones that add nothing leave no load.
+    Which batches bronze holds is read only from the batch-id range of the
+    incoming rows, so a load scans what it adds to, not all of bronze. A first
+    load without rows still notes the schema; later ones that add nothing leave
+    no load.
 
     ``collapse_repeats`` removes rows repeated with every column equal within
     a batch: for crimes such a repeat is one batch landed twice. Stops keep
     repeats, since identical stop rows can be different people searched
-    together. Rows are dealt out by ranges of landing month, batch and their
-    other columns, which brings repeats together and lays out the files in one
-    shuffle. Where repeats stay, the ``rebalance`` hint clusters rows by
-    landing month, and adaptive execution splits a month that exceeds the
-    advisory partition size over several writers and merges small ones.
+    together.
     """
     name = F.col("file_name") if "file_name" in landed.columns else F.lit(None)
-    rows = landed.withColumns({BATCH_COLUMN: batch_id(), NAME_COLUMN: name.cast("string"), MONTH_COLUMN: landed_month()}).drop("file_name")
+    rows = landed.withColumns({BATCH_COLUMN: batch_id(), NAME_COLUMN: name.cast("string")}).drop("file_name")
     loads = finished_loads(spark, bronze_path)
     if loads:
-        span = rows.agg(F.collect_set(MONTH_COLUMN).alias("months"), F.min(BATCH_COLUMN).alias("first"),
-                        F.max(BATCH_COLUMN).alias("last")).first()
-        if not span["months"]:
+        span = rows.agg(F.min(BATCH_COLUMN).alias("first"), F.max(BATCH_COLUMN).alias("last")).first()
+        if span["first"] is None:
             return
-        loaded = (read_loads(spark, bronze_path, loads).where(F.col(MONTH_COLUMN).isin(span["months"]))
-                  .where(F.col(BATCH_COLUMN).between(span["first"], span["last"])))
+        loaded = read_loads(spark, bronze_path, loads).where(F.col(BATCH_COLUMN).between(span["first"], span["last"]))
         # Stored, so that Spark knows how short the list is and does not shuffle the rows to join it.
         held = stored(loaded.select(F.col(BATCH_COLUMN).alias("_id"), F.col(NAME_COLUMN).alias("_name")).distinct(), "bronze")
         same = (F.col(BATCH_COLUMN) == F.col("_id")) & F.col(NAME_COLUMN).eqNullSafe(F.col("_name"))
@@ -87,11 +74,19 @@ def load_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
         if rows.isEmpty():
             return
     if collapse_repeats:
-        rows = rows.repartitionByRange(MONTH_COLUMN, BATCH_COLUMN, *[c for c in landed.columns if c != "file_name"]).distinct()
-    else:
-        rows = rows.hint("rebalance", MONTH_COLUMN)
-    write_version(spark, rows, bronze_path, loads[-1] + 1 if loads else 1,
-                  note=rows.schema.json(), by=(MONTH_COLUMN,))
+        rows = without_repeats(rows)
+    write_version(spark, rows, bronze_path, loads[-1] + 1 if loads else 1, note=rows.schema.json())
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Rows that are equal in every column, once.
+
+    Short hashes tell which batches hold repeats; only their rows are compared whole.
+    """
+    hashed = rows.select(F.col(BATCH_COLUMN).alias("_batch"), F.hash(*rows.columns).alias("_hash"))
+    again = stored(hashed.groupBy("_batch", "_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_batch").distinct(), "repeats")
+    same = F.col(BATCH_COLUMN).eqNullSafe(F.col("_batch"))
+    return rows.join(again, same, "left_anti").unionByName(rows.join(again, same, "left_semi").distinct())
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from beatgrid import jobs, schemas
 from beatgrid.operators import merge
-from beatgrid.plans import incremental
+from beatgrid.plans import bronze, incremental
 from beatgrid.sources import monthly
 from tests.conftest import spark_rows, tables_dir
 
@@ -125,6 +125,19 @@ def test_touched_months_shuffle_no_whole_keys(spark):
     assert not re.search(r"Exchange hashpartitioning\([^)]*(persistent_id|_pid)", plan)
 
 
+def test_bronze_compares_whole_rows_only_in_batches_with_repeats(spark):
+    """Other rows reach the bronze files without a shuffle, and repeats are removed all the same."""
+    landed = jobs.landed_crimes(spark, tables_dir(SCALE)).withColumn(bronze.BATCH_COLUMN, bronze.batch_id())
+    first = landed.select(F.min("ingestion_time")).first()[0]
+    twice = landed.unionByName(landed.where(F.col("ingestion_time") == first))
+    got = bronze.without_repeats(twice)
+    assert spark_rows(got) == spark_rows(twice.distinct())
+    lines = _plan(got, "simple").splitlines()
+    others = lines[:next(i for i, line in enumerate(lines) if "HashAggregate" in line)]
+    assert any("LeftAnti" in line for line in others)
+    assert not any("Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line for line in others)
+
+
 def test_a_merge_shuffles_no_kept_rows(spark, scratch):
     """Rows that stay in a rewritten month are copied, until many small files have gathered there."""
     rows = merge.silver_crimes(jobs.landed_crimes(spark, tables_dir(SCALE)))

@@ -100,8 +100,8 @@ def test_bronze_load_replaces_what_a_stopped_load_left(spark, scratch):
     path = os.path.join(scratch, "bronze")
     for number, part in ((1, landed.limit(20)), (2, landed)):
         left = f"{path}/version={number:010d}"
-        (part.withColumns({bronze.BATCH_COLUMN: bronze.batch_id(), bronze.MONTH_COLUMN: bronze.landed_month()})
-             .write.partitionBy(bronze.MONTH_COLUMN).parquet(left))
+        (part.withColumns({bronze.BATCH_COLUMN: bronze.batch_id(), "landed_month": F.date_format("ingestion_time", "yyyy-MM")})
+             .write.partitionBy("landed_month").parquet(left))
     os.makedirs(f"{path}/version=0000000003/_temporary/0")
     bronze.load_bronze(spark, landed, path, collapse_repeats=False)
     bronze.load_bronze(spark, landed, path, collapse_repeats=False)
