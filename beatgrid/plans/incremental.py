@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.operators import crime_marts
 from beatgrid.operators.merge import crime_key
-from beatgrid.sources.tables import overwrite_partitioned
+from beatgrid.sources.tables import overwrite_partitioned, stored
 
 MONTH_LAYOUT = ["year", "month_num"]
 TREND_COLUMNS = ["year", "month_num", "category", "crime_count"]
@@ -43,7 +43,7 @@ def _with_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def touched_months(before: DataFrame | None, after: DataFrame, incoming: DataFrame) -> DataFrame:
     """(year, month_num) of every silver row whose key received new rows, old or new."""
-    keys = crime_keys(incoming)
+    keys = stored(crime_keys(incoming), "touched")  # its size is known then, so a short list does not shuffle silver
     months = _with_key(after, keys)
     if before is not None:
         months = months.unionByName(_with_key(before, keys))
