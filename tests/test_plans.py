@@ -157,6 +157,21 @@ def test_replay_resumes_after_a_stop(spark, scratch):
     assert _stored_versions(f"{root}/silver") == [2, 3, 5, 6]
 
 
+def test_replay_runs_few_jobs_per_batch(spark, scratch):
+    """A small batch is merged without storing lists of its keys, so a long replay is not spent on starting jobs."""
+    landed = read_table(spark, tables_dir("sf0.001"), "crime_records")
+    first = sorted({r[0] for r in landed.select("ingestion_time").distinct().collect()})[:5]
+    args = schemas.CRIMES, f"{scratch}/bronze", f"{scratch}/silver"
+    silver.replay_batches(spark, landed.where(F.col("ingestion_time") == first[0]), *args)
+    rest = landed.where(F.col("ingestion_time").isin(first[1:]))
+    spark.sparkContext.setJobGroup(scratch, "replay")
+    got = silver.replay_batches(spark, rest, *args)
+    jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs_run <= 10 * len(first)
+    assert spark_rows(got) == spark_rows(merge.silver_crimes(landed.where(F.col("ingestion_time").isin(first))))
+
+
 def test_refresh_rewrites_only_months_that_change(spark, scratch):
     from tests.fixtures import T0, T1, crime
 
