@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid import schemas
-from beatgrid.functions.columns import newest_first
+from beatgrid.functions.columns import long_id, newest_first, short_id
 from beatgrid.operators.clean import (
     CLEAN_CATEGORIES_SQL,
     CLEAN_CRIMES_SQL,
@@ -83,12 +83,13 @@ def category_key() -> list[Column]:
 
 @dataclass(frozen=True)
 class Dataset:
-    """How one landed dataset kind becomes silver."""
+    """How one landed dataset kind becomes silver. ``ids`` are its columns of long hexadecimal text."""
 
     data_type: str
     clean: Callable[[DataFrame], DataFrame]
     key: Callable[[], list[Column]]
     month: Callable[[], Column] = lambda: F.lit(NO_MONTH)
+    ids: tuple[str, ...] = ()
 
     def merge(self, *parts: DataFrame) -> DataFrame:
         """Union cleaned parts by name and keep one survivor per key."""
@@ -119,16 +120,19 @@ class Dataset:
 
         Rows are dealt out by month and key, so each task sees all rows that a
         key has in a month. Keys with rows in several months, or with very
-        many, are merged beforehand.
+        many, are merged beforehand. Whole rows are the bulk of what a first
+        load moves, so only a hash of the key goes with them and ids are
+        shortened on the way.
         """
         hashed = rows.select(key_hash(self.key).alias("_hash"), F.xxhash64(*self.key()).alias("_long_hash"), F.hash(self.month()).alias("_month"))
         months = hashed.groupBy("_hash", "_long_hash").agg(F.count(F.lit(1)).alias("n"), F.min("_month").alias("first"), F.max("_month").alias("last"))
         spread = stored(months.where((F.col("first") != F.col("last")) | (F.col("n") > MANY_ROWS)).select("_hash"), "merge")
         rows = rows_by_hash(rows, spread, self.key, "left_anti").unionByName(
             self.merge(rows_by_hash(rows, spread, self.key, "left_semi")))
-        keys = {LAYOUT: self.month(), **{f"_key{i}": k for i, k in enumerate(self.key())}}
-        best = (rows.withColumns(keys).repartitionByRange(*keys).groupBy(*keys)
-                .agg(F.min(_packed(rows.columns)).alias("_best")))
+        dealt = (rows.withColumns({LAYOUT: self.month(), "_hash": key_hash(self.key)}).withColumns({c: short_id(c) for c in self.ids})
+                 .repartitionByRange(LAYOUT, "_hash").withColumns({c: long_id(c) for c in self.ids}))
+        named_keys = [k.alias(f"_key{i}") for i, k in enumerate(self.key())]
+        best = dealt.groupBy(LAYOUT, *named_keys, "_hash").agg(F.min(_packed(rows.columns)).alias("_best"))
         return best.select(*[F.col(f"_best.{c}").alias(c) for c in rows.columns], LAYOUT)
 
     def changes(self, competing: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -192,7 +196,7 @@ def rows_by_hash(rows: DataFrame, hashes: DataFrame, key: Callable[[], list[Colu
 
 DATASETS = {
     schemas.CRIMES: Dataset(schemas.CRIMES, clean_crimes, crime_key,
-                            lambda: month_text(F.col("year"), F.col("month_num"))),
+                            lambda: month_text(F.col("year"), F.col("month_num")), ("persistent_id",)),
     schemas.STOPS: Dataset(schemas.STOPS, lambda df: clean_stops(df, keep_datetime=True), stop_key,
                            lambda: month_text(F.year("date"), F.month("date"))),
     schemas.FORCES: Dataset(schemas.FORCES, clean_forces, force_key),

@@ -100,7 +100,7 @@ def merge_rows(spark: SparkSession, data_type: str, silver_root: str, incoming:
         replaced = hash_list(before.select(key_hash(spec.key).alias("_hash")), f"{lists}/replaced")
         alike = rows_by_hash(rows, replaced, spec.key, "left_semi")
         kept = rows_by_hash(rows, replaced, spec.key, "left_anti").unionByName(rows_by_key(alike, before, spec.key, "left_anti"))
-    merged = monthly.write_months(spark, silver_root, after, spec.month(), previous, touched, notes, kept, together=few)
+    merged = monthly.write_months(spark, silver_root, after, spec.month(), previous, touched, notes, kept, few, spec.ids)
     remove_path(spark, lists)
     return merged
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beatgrid.functions.columns import long_id, short_id
 from beatgrid.sources.tables import (
     COMPRESSION,
     DONE_MARKER,
@@ -80,7 +81,7 @@ def newest(spark: SparkSession, root: str) -> Version | None:
 
 def write_months(spark: SparkSession, root: str, rows: DataFrame, month: Column | None = None, previous: Version | None = None,
                  touched: Iterable[str] | None = None, notes: dict | None = None, kept: DataFrame | None = None,
-                 together: bool = False) -> Version:
+                 together: bool = False, ids: Iterable[str] = ()) -> Version:
     """Store ``rows`` as the new content of the ``touched`` months and keep the others of ``previous``.
 
     ``month`` gives each row's month as text; without it, the rows have a
@@ -91,6 +92,8 @@ def write_months(spark: SparkSession, root: str, rows: DataFrame, month: Column
     They lie together by month already and are written without a shuffle,
     unless many small files have gathered there. ``together`` tells that
     ``rows`` are few and in one partition, so they need no shuffle either.
+    ``ids`` are columns of long hexadecimal text, which a shuffle moves in half
+    the space.
     """
     number = previous.number + 1 if previous else 1
     path = version_path(root, number)
@@ -98,7 +101,8 @@ def write_months(spark: SparkSession, root: str, rows: DataFrame, month: Column
         rows, kept, together = rows.unionByName(kept), None, False
     dealt = rows if month is None else rows.withColumn(LAYOUT, month)
     if month is not None and not together:
-        dealt = dealt.hint("rebalance", LAYOUT)
+        dealt = (dealt.withColumns({c: short_id(c) for c in ids}).hint("rebalance", LAYOUT)
+                 .withColumns({c: long_id(c) for c in ids}))
     if kept is not None:
         dealt = dealt.unionByName(kept.withColumn(LAYOUT, month))
     (dealt.write.mode("overwrite").option("compression", COMPRESSION)

@@ -13,6 +13,7 @@ import re
 from pyspark.sql import functions as F
 
 from beatgrid import jobs, schemas
+from beatgrid.functions.columns import long_id, short_id
 from beatgrid.operators import merge
 from beatgrid.plans import bronze, incremental
 from beatgrid.sources import monthly
@@ -117,6 +118,25 @@ def test_first_merge_shuffles_whole_rows_once(spark):
     assert not any("Exchange" in line for line in lines[:dealt])
 
 
+def test_first_merge_shuffles_each_value_once_and_short_ids(spark):
+    """Besides the silver columns only the month and a hash of the key are dealt out, and ids go as bytes."""
+    spec = merge.dataset(schemas.CRIMES)
+    cleaned = spec.clean(jobs.landed_crimes(spark, tables_dir(SCALE)))
+    plan = _plan(spec.merge_in_months(cleaned))
+    moved = re.search(r"Exchange\nInput \[(\d+)\]: .*\nArguments: rangepartitioning\(stored_month", plan)
+    assert int(moved[1]) == len(cleaned.columns) + 2
+    assert "unhex(persistent_id" in plan
+
+
+def test_short_ids_give_back_the_same_text(spark):
+    # Made-up ids: hexadecimal ones take half the bytes, others keep theirs.
+    ids = ["0a" * 32, "0A" * 32, "abc", "", " 0a", "MISSING", "Tŷ", "01ff", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("short", short_id("id"))
+    got = rows.select("id", long_id("short").alias("again"), F.length("short").alias("n")).collect()
+    assert [r.again for r in got] == ids
+    assert [r.n for r in got] == [33, 65, 4, 1, 4, 8, 4, 3, None]
+
+
 def test_touched_months_shuffle_no_whole_keys(spark):
     """Months with re-landed crimes are found by short hashes, not by the long ids."""
     crimes = jobs.clean_crimes(spark, tables_dir(SCALE))
